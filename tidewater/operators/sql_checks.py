@@ -1,0 +1 @@
+REPORT_SQL = {}
