@@ -18,7 +18,11 @@ from tidewater.operators import subscriptions as subs
 from tidewater.plans import catalog_loads, event_publish, medallion, review_job
 from tidewater.session import new_run_dir
 from tidewater.sources.sinks import overwrite_sink
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, table_path
+from tidewater.streaming import enrichment as stream_enrichment
+from tidewater.streaming import topics as stream_topics
+from tidewater.streaming.schemas import DEDUP_SCHEMA, LANDING_PAIRS_SCHEMA, WIDE_REVIEW_SCHEMA
+from tidewater.streaming.sources import table_stream
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -348,3 +352,74 @@ def catalog_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_database_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     dbs, tbls, sds, cols = _meta(spark, tables_dir)
     return catalog.catalog_database_summary(dbs, tbls, sds, cols)
+
+
+# ---------------------------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, name: str) -> dict[str, str]:
+    root = new_run_dir(spark, name)
+    return {"out": f"{root}/out", "quarantine": f"{root}/quarantine",
+            "checkpoint": f"{root}/checkpoint", "root": root}
+
+
+def event_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic copy into a typed events table (exactly once per message)."""
+    dirs = _stream_dirs(spark, "event_ingest")
+    stream_topics.ingest_events(spark, table_path(tables_dir, "topic_log"), dirs["out"],
+                                dirs["quarantine"], dirs["checkpoint"])
+    return stream_topics.read_events(spark, dirs["out"])
+
+
+def stream_bounded_ingest(spark: SparkSession, tables_dir: str,
+                          deadline_seconds: float = 100.0) -> DataFrame:
+    """Ingest until the input present at start is processed or the deadline passes."""
+    dirs = _stream_dirs(spark, "bounded_ingest")
+    stream_topics.ingest_events(spark, table_path(tables_dir, "topic_log"), dirs["out"],
+                                dirs["quarantine"], dirs["checkpoint"],
+                                deadline_seconds=deadline_seconds)
+    return stream_topics.read_events(spark, dirs["out"])
+
+
+def stream_latest_per_key(spark: SparkSession, tables_dir: str,
+                          topic: str = topics.COMPACTED_TOPIC) -> DataFrame:
+    """The compacted view maintained by a stream over the topic copy."""
+    dirs = _stream_dirs(spark, "compacted_view")
+    stream_topics.compacted_view(spark, table_path(tables_dir, "topic_log"), dirs["out"],
+                                 dirs["checkpoint"], topic)
+    return stream_topics.read_compacted_view(spark, dirs["out"])
+
+
+def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with re-sends dropped on the stream, each (topic, uuid) once."""
+    dirs = _stream_dirs(spark, "event_dedup")
+    stream_topics.dedup_events(spark, table_path(tables_dir, "topic_log"), dirs["out"],
+                               dirs["checkpoint"])
+    return spark.read.schema(DEDUP_SCHEMA).parquet(dirs["out"])
+
+
+def stream_topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute message counts from the stream: final minutes plus those still open."""
+    dirs = _stream_dirs(spark, "throughput")
+    stream_topics.topic_throughput(spark, table_path(tables_dir, "topic_log"), dirs["out"],
+                                   dirs["checkpoint"])
+    final = spark.read.schema(stream_topics.THROUGHPUT_SCHEMA).parquet(dirs["out"])
+    return final.unionByName(stream_topics.open_minutes(spark, dirs["checkpoint"]))
+
+
+def stream_review_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide review table built by a stream of reviews against static dimensions."""
+    business, reviewer = _tables(spark, tables_dir, "business", "reviewer")
+    dirs = _stream_dirs(spark, "review_enrich")
+    stream_enrichment.review_enrich(table_stream(spark, tables_dir, "review"), business,
+                                    reviewer, dirs["out"], dirs["checkpoint"])
+    return spark.read.schema(WIDE_REVIEW_SCHEMA).parquet(dirs["out"])
+
+
+def stream_landing_enrich(spark: SparkSession, tables_dir: str,
+                          pair_within: str = "24 hours") -> DataFrame:
+    """Priced subscriber-device pairs appended as landing rows stream in."""
+    dirs = _stream_dirs(spark, "landing_enrich")
+    stream_enrichment.landing_enrich(table_stream(spark, tables_dir, "device"),
+                                     table_stream(spark, tables_dir, "subscription"),
+                                     dirs["out"], dirs["checkpoint"], pair_within)
+    return spark.read.schema(LANDING_PAIRS_SCHEMA).parquet(dirs["out"])
