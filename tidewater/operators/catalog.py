@@ -50,3 +50,27 @@ def catalog_database_summary(dbs: DataFrame, tbls: DataFrame, sds: DataFrame,
                       F.coalesce("table_count", F.lit(0)).cast("bigint").alias("table_count"),
                       F.coalesce("view_count", F.lit(0)).cast("bigint").alias("view_count"),
                       F.coalesce("column_count", F.lit(0)).cast("bigint").alias("column_count"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+CATALOG_TABLES_SQL = """
+SELECT t.* FROM meta_tbls t JOIN meta_dbs d ON t.db_id = d.db_id WHERE d.name = 'default'"""
+
+CATALOG_LOCATIONS_SQL = f"""
+SELECT s.* FROM ({CATALOG_TABLES_SQL}) t JOIN meta_sds s ON t.sd_id = s.sd_id"""
+
+CATALOG_COLUMNS_SQL = f"""
+SELECT c.* FROM ({CATALOG_LOCATIONS_SQL}) s JOIN meta_columns c ON s.cd_id = c.cd_id
+ORDER BY c.integer_idx"""
+
+CATALOG_DATABASE_SUMMARY_SQL = """
+SELECT d.db_id, d.name,
+       CAST((SELECT count(*) FROM meta_tbls t WHERE t.db_id = d.db_id
+               AND t.tbl_type IS DISTINCT FROM 'VIRTUAL_VIEW') AS BIGINT) AS table_count,
+       CAST((SELECT count(*) FROM meta_tbls t WHERE t.db_id = d.db_id
+               AND t.tbl_type = 'VIRTUAL_VIEW') AS BIGINT) AS view_count,
+       CAST((SELECT count(*) FROM meta_tbls t JOIN meta_sds s ON t.sd_id = s.sd_id
+               JOIN meta_columns c ON c.cd_id = s.cd_id WHERE t.db_id = d.db_id) AS BIGINT)
+           AS column_count
+FROM meta_dbs d"""

@@ -96,3 +96,64 @@ def send_failure_report(send_attempts: DataFrame, events: DataFrame) -> DataFram
         F.countDistinct(F.when(~is_delivered, F.col("event_uuid"))).alias("failed"),
         F.countDistinct(F.when(F.col("attempts_total") > 1, F.col("event_uuid")))
         .alias("resent"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+CONSUMER_LAG_SQL = """
+WITH ends AS (SELECT topic, part_id, max(log_offset) + 1 AS log_end FROM topic_log
+              GROUP BY topic, part_id),
+pos AS (SELECT group_id, topic, part_id,
+               arg_max(committed_offset, (committed_at, committed_offset)) AS committed_position
+        FROM consumer_offsets GROUP BY ALL),
+gt AS (SELECT DISTINCT group_id, topic FROM consumer_offsets)
+SELECT gt.group_id, gt.topic, ends.part_id, pos.committed_position, ends.log_end,
+       ends.log_end - pos.committed_position AS lag
+FROM gt JOIN ends ON gt.topic = ends.topic
+LEFT JOIN pos ON pos.group_id = gt.group_id AND pos.topic = gt.topic
+             AND pos.part_id = ends.part_id"""
+
+CONSUMER_GROUP_LAG_TOTALS_SQL = f"""
+SELECT group_id, topic, CAST(count(*) AS BIGINT) AS partition_count,
+       CAST(count(*) - count(committed_position) AS BIGINT) AS uncommitted,
+       CAST(coalesce(sum(lag), 0) AS BIGINT) AS total_lag, max(lag) AS max_lag,
+       CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS negative_lag
+FROM ({CONSUMER_LAG_SQL}) l GROUP BY group_id, topic"""
+
+CONSUMER_COMMIT_REWINDS_SQL = """
+SELECT group_id, topic, part_id, committed_at, previous_offset, committed_offset,
+       previous_offset - committed_offset AS rewound_by
+FROM (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, part_id
+                                            ORDER BY committed_at, committed_offset)
+                   AS previous_offset
+      FROM (SELECT DISTINCT * FROM consumer_offsets) d) t
+WHERE committed_offset < previous_offset"""
+
+
+def _with_events(select: str) -> str:
+    from tidewater.operators.topics import EVENTS_CTE
+    return f"{EVENTS_CTE},\n{select}"
+
+
+DELIVERY_REPORT_SQL = _with_events("""
+found AS (SELECT topic, uuid, min((part_id, log_offset)) AS at FROM events
+          WHERE uuid IS NOT NULL GROUP BY topic, uuid)
+SELECT s.send_id, s.event_uuid, s.queued_at,
+       CASE WHEN f.at IS NULL THEN 'failed' ELSE 'delivered' END AS status,
+       f.at[1] AS part_id, f.at[2] AS log_offset
+FROM send_attempts s LEFT JOIN found f ON f.topic = s.topic AND f.uuid = s.event_uuid""")
+
+SEND_FAILURE_REPORT_SQL = _with_events("""
+found AS (SELECT DISTINCT topic, uuid FROM events WHERE uuid IS NOT NULL),
+tot AS (SELECT topic, event_uuid, count(*) AS n FROM send_attempts GROUP BY ALL),
+s AS (SELECT a.*, CAST(a.queued_at AT TIME ZONE 'UTC' AS DATE) AS send_day,
+             f.uuid IS NOT NULL AS delivered, tot.n AS total
+      FROM send_attempts a
+      JOIN tot ON tot.topic = a.topic AND tot.event_uuid = a.event_uuid
+      LEFT JOIN found f ON f.topic = a.topic AND f.uuid = a.event_uuid)
+SELECT send_day, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(DISTINCT event_uuid) AS BIGINT) AS events,
+       CAST(count(DISTINCT event_uuid) FILTER (WHERE delivered) AS BIGINT) AS delivered,
+       CAST(count(DISTINCT event_uuid) FILTER (WHERE NOT delivered) AS BIGINT) AS failed,
+       CAST(count(DISTINCT event_uuid) FILTER (WHERE total > 1) AS BIGINT) AS resent
+FROM s GROUP BY send_day""")

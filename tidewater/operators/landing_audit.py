@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.timetext import (epoch_millis_to_timestamp, landed_at, utc_hour_start,
-                                          whole_seconds_between)
+from tidewater.functions.timetext import (LANDING_FILE_PATTERN, epoch_millis_to_timestamp,
+                                          landed_at, utc_hour_start, whole_seconds_between)
 from tidewater.operators.sequence import ordered_scan
 from tidewater.operators.subscriptions import DEVICE_KEY, SUBSCRIPTION_KEY
 
@@ -120,3 +120,75 @@ def landing_late_files(tables: dict[str, DataFrame], max_delay_hours: int = 1) -
     return out.where(late).select(
         "table_name", "source_file", "produced_at", "landed_at",
         whole_seconds_between("produced_at", "landed_at").alias("delay_seconds"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+LANDING_FILE_SQL_PATTERN = LANDING_FILE_PATTERN
+_LANDED_AT = ("make_timestamp(" + ", ".join(
+    f"CAST(regexp_extract(source_file, '{LANDING_FILE_SQL_PATTERN}', {i}) AS BIGINT)"
+    for i in range(1, 7)) + ") AT TIME ZONE 'UTC'")
+_TAGGED = """(SELECT 'device' AS table_name, * EXCLUDE (build_number, manufacturer, model, platform,
+                serial_number, version) FROM device
+         UNION ALL BY NAME
+         SELECT 'subscription' AS table_name, * EXCLUDE (payment_method, payment_term, plan, status,
+                subscription_term) FROM subscription)"""
+
+SCAN_PROFILE_SQL = """
+SELECT 'device' AS table_name, source_file, CAST(count(*) AS BIGINT) AS row_count
+FROM device GROUP BY source_file
+UNION ALL
+SELECT 'subscription', source_file, CAST(count(*) AS BIGINT) FROM subscription
+GROUP BY source_file"""
+
+
+def _file_audit_sql(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, source_file, CAST(sum(copies) AS BIGINT) AS row_count,
+       CAST(count(*) AS BIGINT) AS distinct_rows, CAST(count(DISTINCT uid) AS BIGINT) AS distinct_uids,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
+       CAST(coalesce(sum(CASE WHEN user_id IS NULL THEN copies END), 0) AS BIGINT) AS null_user_rows,
+       CAST(count(DISTINCT dt_current_timestamp) AS BIGINT) AS distinct_times,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table} t2
+                                    WHERE t2.source_file = g.source_file)) AS BIGINT)
+           AS distinct_keys
+FROM (SELECT *, count(*) AS copies FROM {table} GROUP BY ALL) g
+GROUP BY source_file"""
+
+
+LANDING_FILE_AUDIT_SQL = (_file_audit_sql("device", "user_id, model, dt_current_timestamp")
+                          + "\nUNION ALL" +
+                          _file_audit_sql("subscription",
+                                          "user_id, plan, status, dt_current_timestamp"))
+
+_LOADS = f"""loads AS (
+    SELECT table_name, source_file, {_LANDED_AT} AS landed_at, count(*) AS rows_added
+    FROM {_TAGGED} GROUP BY table_name, source_file)"""
+
+LOAD_HISTORY_SQL = f"""WITH {_LOADS}
+SELECT table_name, source_file, landed_at,
+       lag(source_file) OVER w AS previous_file, CAST(rows_added AS BIGINT) AS rows_added,
+       CAST(sum(rows_added) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+           AS total_rows,
+       CAST(row_number() OVER w AS BIGINT) AS load_number
+FROM loads
+WINDOW w AS (PARTITION BY table_name ORDER BY landed_at, source_file)"""
+
+LANDING_LATE_FILES_SQL = f"""
+SELECT table_name, source_file, produced_at, landed_at,
+       CAST(floor(epoch_us(landed_at) / 1e6 - epoch_us(produced_at) / 1e6) AS BIGINT)
+           AS delay_seconds
+FROM (SELECT table_name, source_file, make_timestamp(min(dt_current_timestamp) * 1000)
+                 AT TIME ZONE 'UTC' AS produced_at,
+             {_LANDED_AT} AS landed_at
+      FROM {_TAGGED} GROUP BY table_name, source_file) t
+WHERE landed_at > produced_at + INTERVAL 1 HOUR"""
+
+LOAD_RETENTION_SQL = f"""WITH {_LOADS.replace(_TAGGED, "(SELECT 'device' AS table_name, * FROM device)")},
+seq AS (SELECT source_file, landed_at,
+               lead(landed_at) OVER (ORDER BY landed_at, source_file) AS next_landed_at
+        FROM loads),
+kept AS (SELECT source_file FROM seq
+         WHERE next_landed_at IS NULL
+            OR next_landed_at >= (SELECT max(landed_at) FROM seq) - INTERVAL 168 HOUR)
+SELECT * FROM device WHERE source_file IN (SELECT source_file FROM kept)"""

@@ -210,3 +210,101 @@ def category_review_stats(review: DataFrame, business: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("businesses"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"),
         (F.sum("stars_sum") / F.sum("stars_n")).alias("avg_stars"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_REVIEW_TIME = ("(CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}"
+                "(\\.\\d{1,6})?') THEN TRY_CAST(replace(date, 'T', ' ') AS TIMESTAMP) END)")
+_DISTINCT_REVIEWS = "(SELECT DISTINCT * FROM review)"
+
+REVIEW_DENORMALISE_SQL = """
+SELECT u.user_id, u.name AS "user", u.average_stars AS user_avg_stars, u.useful AS user_useful,
+       u.review_count AS user_review_count, u.yelping_since, b.business_id,
+       b.name AS business, b.city, b.state, b.stars AS business_stars,
+       b.review_count AS business_review_count, r.useful AS review_useful,
+       r.stars AS review_stars, r.date
+FROM review r JOIN business b ON r.business_id = b.business_id
+JOIN reviewer u ON r.user_id = u.user_id"""
+
+BUSINESS_REVIEW_STATS_SQL = f"""
+SELECT b.business_id, b.name, CAST(count(r.review_id) AS BIGINT) AS reviews,
+       avg(r.stars) AS avg_stars, CAST(coalesce(sum(r.useful), 0) AS BIGINT) AS useful_total,
+       min({_REVIEW_TIME}) AS first_review, max({_REVIEW_TIME}) AS last_review
+FROM business b LEFT JOIN {_DISTINCT_REVIEWS} r ON r.business_id = b.business_id
+GROUP BY b.business_id, b.name"""
+
+BUSINESS_REVIEW_COUNT_DRIFT_SQL = f"""
+SELECT b.business_id, b.review_count AS stored_review_count,
+       CAST(count(r.review_id) AS BIGINT) AS observed_reviews,
+       b.review_count - count(r.review_id) AS difference
+FROM business b LEFT JOIN {_DISTINCT_REVIEWS} r ON r.business_id = b.business_id
+GROUP BY b.business_id, b.review_count"""
+
+REVIEWER_REVIEW_STATS_SQL = f"""
+SELECT u.user_id, u.review_count AS stored_review_count,
+       CAST(count(r.review_id) AS BIGINT) AS observed_reviews,
+       u.average_stars AS stored_average_stars, avg(r.stars) AS observed_average_stars,
+       CAST(count(DISTINCT r.business_id) AS BIGINT) AS businesses
+FROM reviewer u LEFT JOIN {_DISTINCT_REVIEWS} r ON r.user_id = u.user_id
+GROUP BY u.user_id, u.review_count, u.average_stars"""
+
+REVIEW_ORPHANS_SQL = f"""
+SELECT review_id, business_id, user_id,
+       CASE WHEN nb AND nu THEN 'both' WHEN nb THEN 'business' ELSE 'user' END AS missing
+FROM (SELECT r.review_id, r.business_id, r.user_id,
+             r.business_id NOT IN (SELECT business_id FROM business WHERE business_id IS NOT NULL) AS nb,
+             r.user_id NOT IN (SELECT user_id FROM reviewer WHERE user_id IS NOT NULL) AS nu
+      FROM {_DISTINCT_REVIEWS} r) t
+WHERE nb OR nu"""
+
+REVIEW_EXACT_DUPLICATES_SQL = """
+SELECT review_id, any_value(business_id) AS business_id, CAST(count(*) AS BIGINT) AS copies
+FROM review GROUP BY review_id HAVING count(*) > 1"""
+
+STATE_MONTHLY_REVIEWS_SQL = f"""
+SELECT b.state, CAST(date_trunc('month', {_REVIEW_TIME}) AS DATE) AS review_month,
+       CAST(count(*) AS BIGINT) AS reviews, avg(r.stars) AS avg_stars,
+       CAST(count(DISTINCT r.business_id) AS BIGINT) AS businesses
+FROM {_DISTINCT_REVIEWS} r JOIN business b ON r.business_id = b.business_id
+GROUP BY 1, 2"""
+
+TOP_BUSINESSES_PER_STATE_SQL = f"""
+SELECT state, CAST(review_rank AS INTEGER) AS review_rank, business_id, name, reviews
+FROM (SELECT b.state, b.business_id, b.name, CAST(count(*) AS BIGINT) AS reviews,
+             row_number() OVER (PARTITION BY b.state ORDER BY count(*) DESC,
+                                b.business_id COLLATE "C") AS review_rank
+      FROM {_DISTINCT_REVIEWS} r JOIN business b ON r.business_id = b.business_id
+      GROUP BY b.state, b.business_id, b.name) t
+WHERE review_rank <= 10"""
+
+REPEAT_REVIEWS_SAME_BUSINESS_SQL = f"""
+SELECT user_id, business_id, CAST(count(*) AS BIGINT) AS reviews,
+       min({_REVIEW_TIME}) AS first_date, max({_REVIEW_TIME}) AS last_date,
+       max(stars) - min(stars) AS star_spread
+FROM {_DISTINCT_REVIEWS} r GROUP BY user_id, business_id HAVING count(*) >= 2"""
+
+REVIEWER_TENURE_COHORTS_SQL = f"""
+SELECT TRY_CAST(substr(u.yelping_since, 1, 4) AS INTEGER) AS cohort_year,
+       CAST(count(DISTINCT u.user_id) AS BIGINT) AS reviewers,
+       CAST(count(DISTINCT r.user_id) AS BIGINT) AS active_reviewers,
+       CAST(count(r.review_id) AS BIGINT) AS reviews, avg(r.stars) AS avg_stars
+FROM reviewer u LEFT JOIN {_DISTINCT_REVIEWS} r ON r.user_id = u.user_id
+GROUP BY 1"""
+
+CITY_SPELLING_VARIANTS_SQL = """
+WITH v AS (SELECT lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city_normal, city,
+                  CAST(count(*) AS BIGINT) AS businesses
+           FROM business WHERE city IS NOT NULL GROUP BY 1, 2)
+SELECT city_normal, city, businesses FROM v
+WHERE city_normal IN (SELECT city_normal FROM v GROUP BY 1 HAVING count(*) >= 2)"""
+
+CATEGORY_REVIEW_STATS_SQL = f"""
+WITH listed AS (SELECT DISTINCT business_id, trim(c) AS category
+                FROM (SELECT business_id, unnest(string_split(categories, ',')) AS c
+                      FROM business) t
+                WHERE trim(c) <> '')
+SELECT l.category, CAST(count(DISTINCT l.business_id) AS BIGINT) AS businesses,
+       CAST(count(r.review_id) AS BIGINT) AS reviews, avg(r.stars) AS avg_stars
+FROM listed l LEFT JOIN {_DISTINCT_REVIEWS} r ON r.business_id = l.business_id
+GROUP BY l.category"""

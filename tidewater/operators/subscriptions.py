@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.plans import (PRICE_TYPE, is_known_plan, plan_importance, plan_price)
+from tidewater.functions.plans import (KNOWN_PLANS, PRICE_TYPE, is_known_plan, plan_importance,
+                                       plan_importance_sql, plan_price, plan_price_sql)
 from tidewater.functions.timetext import utc_date
 
 DEVICE_KEY = ("user_id", "model", "dt_current_timestamp")
@@ -189,3 +190,76 @@ def payment_method_revenue(subscription: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("subscriptions"),
         F.sum(plan_price("plan")).cast("decimal(18,2)").alias("list_value"),
         F.countDistinct("user_id").alias("users"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement states a report's result over views named after the raw tables; the tests
+# compare the report with it.
+
+_PRICE = plan_price_sql("plan")
+_TIER = plan_importance_sql("plan")
+_DISTINCT = """
+WITH d AS (SELECT DISTINCT user_id, model, dt_current_timestamp FROM device),
+     s AS (SELECT DISTINCT user_id, plan, status, dt_current_timestamp FROM subscription)"""
+
+PLAN_TIER_REVENUE_SQL = f"""{_DISTINCT}
+SELECT {_TIER} AS importance, CAST(count(*) AS BIGINT) AS gold_rows,
+       CAST(sum({_PRICE}) AS DECIMAL(14,2)) AS revenue
+FROM s JOIN d ON s.user_id = d.user_id
+GROUP BY 1"""
+
+SUBSCRIBER_DEVICE_MODELS_SQL = f"""{_DISTINCT}
+SELECT s.plan AS plan, d.model AS model, {plan_importance_sql("s.plan")} AS importance,
+       {plan_price_sql("s.plan")} AS price, CAST(count(*) AS BIGINT) AS gold_rows,
+       CAST(count(DISTINCT s.user_id) AS BIGINT) AS users
+FROM s JOIN d ON s.user_id = d.user_id
+GROUP BY s.plan, d.model"""
+
+SUBSCRIBER_FANOUT_SQL = f"""{_DISTINCT},
+     sc AS (SELECT user_id, count(*) AS subscriptions, sum({_PRICE}) AS price_sum
+            FROM s WHERE user_id IS NOT NULL GROUP BY user_id),
+     dc AS (SELECT user_id, count(*) AS devices FROM d WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT sc.user_id, CAST(subscriptions AS BIGINT) AS subscriptions,
+       CAST(devices AS BIGINT) AS devices, CAST(subscriptions * devices AS BIGINT) AS gold_rows,
+       CAST(price_sum * devices AS DECIMAL(18,2)) AS revenue
+FROM sc JOIN dc ON sc.user_id = dc.user_id"""
+
+ENRICHMENT_UNMATCHED_SQL = f"""{_DISTINCT}
+SELECT 'subscription' AS side, user_id, plan, status, CAST(NULL AS VARCHAR) AS model,
+       dt_current_timestamp,
+       CASE WHEN user_id IS NULL THEN 'null_user' ELSE 'no_match' END AS reason
+FROM s WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM d WHERE user_id IS NOT NULL)
+UNION ALL
+SELECT 'device', user_id, NULL, NULL, model, dt_current_timestamp,
+       CASE WHEN user_id IS NULL THEN 'null_user' ELSE 'no_match' END
+FROM d WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM s WHERE user_id IS NOT NULL)"""
+
+PLAN_VALUE_AUDIT_SQL = f"""
+SELECT plan, CAST(sum(n) AS BIGINT) AS raw_rows,
+       CAST(count(*) AS BIGINT) AS distinct_subscriptions, {_PRICE} AS price,
+       {_TIER} AS importance, coalesce(plan IN ({", ".join("'" + p + "'" for p in KNOWN_PLANS)}),
+                                      false) AS known
+FROM (SELECT user_id, plan, status, dt_current_timestamp, count(*) AS n
+      FROM subscription GROUP BY ALL) t
+GROUP BY plan"""
+
+SUBSCRIPTION_STATUS_BY_PLAN_SQL = f"""{_DISTINCT}
+SELECT plan, status, {_TIER} AS importance, CAST(count(*) AS BIGINT) AS subscriptions,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM s GROUP BY plan, status"""
+
+DEVICE_MODEL_REACH_SQL = f"""{_DISTINCT},
+     r AS (SELECT model, count(*) AS devices, count(DISTINCT user_id) AS users
+           FROM d GROUP BY model),
+     p AS (SELECT model, count(DISTINCT platform) AS platforms FROM device GROUP BY model)
+SELECT r.model, CAST(devices AS BIGINT) AS devices, CAST(users AS BIGINT) AS users,
+       CAST(coalesce(platforms, 0) AS BIGINT) AS platforms
+FROM r LEFT JOIN p ON r.model IS NOT DISTINCT FROM p.model"""
+
+PAYMENT_METHOD_REVENUE_SQL = f"""
+SELECT payment_method, payment_term, CAST(count(*) AS BIGINT) AS subscriptions,
+       CAST(sum({_PRICE}) AS DECIMAL(18,2)) AS list_value,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM (SELECT DISTINCT user_id, plan, status, dt_current_timestamp, payment_method,
+                      payment_term FROM subscription) t
+GROUP BY payment_method, payment_term"""

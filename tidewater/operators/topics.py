@@ -197,3 +197,134 @@ def publish_messages(events: DataFrame, topic: str, partitions: int,
 
 def message_text(messages: DataFrame) -> Column:
     return value_text("msg_value")
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_TS_TEXT = ("(CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:"
+            "\\d{{2}}(\\.\\d{{1,6}})?') THEN TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) END)")
+_DATE_TEXT = ("(CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+              "THEN TRY_CAST({x} AS DATE) END)")
+
+
+def _field_sql(field: str) -> str:
+    raw = f"json_extract_string(txt, '$.{field}')"
+    if field == "user_id":
+        return (f"(CASE WHEN json_type(txt, '$.user_id') IN ('UBIGINT', 'BIGINT') "
+                f"THEN TRY_CAST(json_extract(txt, '$.user_id') AS INTEGER) END) AS user_id")
+    if field == "date_birth":
+        return _DATE_TEXT.format(x=raw) + " AS date_birth"
+    if field in ("last_access_time", "dt_current_timestamp"):
+        return _TS_TEXT.format(x=raw) + f" AS {field}"
+    return f"{raw} AS {field}"
+
+
+_MESSAGES_SQL = """messages AS (
+    SELECT topic, part_id, log_offset, any_value(msg_key) AS msg_key,
+           any_value(msg_value) AS msg_value, any_value(ts) AS ts
+    FROM topic_log GROUP BY topic, part_id, log_offset),
+texts AS (
+    SELECT *, CASE WHEN json_valid(try(decode(msg_value))) THEN try(decode(msg_value)) END
+                  AS json_txt
+    FROM messages),
+classified AS (
+    SELECT * EXCLUDE (json_txt),
+           CASE WHEN json_type(json_txt) = 'OBJECT' THEN json_txt END AS txt,
+           coalesce(json_type(json_txt) = 'OBJECT', false) AS valid
+    FROM texts)"""
+
+EVENTS_CTE = f"""WITH {_MESSAGES_SQL},
+events AS (
+    SELECT topic, part_id, log_offset, ts, {", ".join(_field_sql(f) for f in EVENT_FIELDS)}
+    FROM classified WHERE valid)"""
+
+EVENT_DECODE_SQL = f"""{EVENTS_CTE}
+SELECT * FROM events"""
+
+EVENT_QUARANTINE_SQL = f"""WITH {_MESSAGES_SQL}
+SELECT topic, part_id, log_offset, ts, msg_value FROM classified
+WHERE msg_value IS NOT NULL AND NOT valid"""
+
+EVENT_TIME_TEXT_SQL = f"""{EVENTS_CTE}
+SELECT topic, part_id, log_offset, strftime(date_birth, '%Y-%m-%d') AS date_birth_text,
+       regexp_replace(strftime(last_access_time, '%Y-%m-%dT%H:%M:%S.%f'), '\\.000000$', '')
+           AS last_access_time_text,
+       regexp_replace(strftime(dt_current_timestamp, '%Y-%m-%d %H:%M:%S.%f'), '\\.000000$', '')
+           AS dt_current_timestamp_text
+FROM events"""
+
+_DEDUP_COLUMNS = ", ".join(c for c in EVENT_COLUMNS if c not in ("topic", "uuid"))
+
+EVENT_DEDUP_BY_UUID_SQL = f"""{EVENTS_CTE}
+SELECT topic, uuid, {_DEDUP_COLUMNS}, copies
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, uuid ORDER BY ts, part_id, log_offset) AS rn,
+             CAST(count(*) OVER (PARTITION BY topic, uuid) AS BIGINT) AS copies
+      FROM events WHERE uuid IS NOT NULL) t
+WHERE rn = 1"""
+
+EVENT_USER_ACTIVITY_SQL = f"""{EVENTS_CTE},
+first_copy AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, uuid
+                                        ORDER BY ts, part_id, log_offset) AS rn
+                              FROM events WHERE uuid IS NOT NULL) t WHERE rn = 1)
+SELECT user_id, CAST(count(*) AS BIGINT) AS events, min(ts) AS first_ts, max(ts) AS last_ts,
+       CAST(count(DISTINCT country) AS BIGINT) AS countries
+FROM first_copy WHERE topic = 'user-events' AND user_id IS NOT NULL GROUP BY user_id"""
+
+EVENT_FIELD_NULLS_SQL = f"""{EVENTS_CTE}
+SELECT topic, field, CAST(events AS BIGINT) AS events, CAST(null_values AS BIGINT) AS null_values,
+       null_values / events AS null_share
+FROM (SELECT topic, count(*) AS events,
+             {", ".join(f"count(*) - count({f}) AS {f}" for f in EVENT_FIELDS)}
+      FROM events GROUP BY topic) t
+UNPIVOT (null_values FOR field IN ({", ".join(EVENT_FIELDS)}))"""
+
+LATEST_PER_KEY_SQL = """
+SELECT topic, part_id, decode(msg_key) AS msg_key, log_offset, ts, msg_value
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, part_id, msg_key
+                                   ORDER BY log_offset DESC) AS rn
+      FROM topic_log WHERE topic = 'user-events-compacted' AND msg_key IS NOT NULL) t
+WHERE rn = 1 AND msg_value IS NOT NULL"""
+
+TOPIC_PROFILE_SQL = f"""WITH {_MESSAGES_SQL}
+SELECT topic, part_id, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(msg_key) AS BIGINT) AS keyed,
+       CAST(count(*) - count(msg_value) AS BIGINT) AS deletes,
+       CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE msg_value IS NOT NULL AND NOT valid) AS BIGINT) AS invalid,
+       CAST(coalesce(sum(octet_length(msg_value)), 0) AS BIGINT) AS value_bytes,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM classified GROUP BY topic, part_id"""
+
+PARTITION_OFFSET_AUDIT_SQL = """
+SELECT topic, part_id, min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       CAST(count(DISTINCT log_offset) AS BIGINT) AS messages,
+       CAST(max(log_offset) - min(log_offset) + 1 - count(DISTINCT log_offset) AS BIGINT)
+           AS missing_offsets,
+       CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) - count(DISTINCT log_offset) AS BIGINT) AS copied_rows
+FROM topic_log GROUP BY topic, part_id"""
+
+EVENT_LATENESS_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT topic, part_id, log_offset, ts FROM topic_log),
+s AS (SELECT *, max(ts) OVER (PARTITION BY topic, part_id ORDER BY log_offset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM m)
+SELECT topic, part_id, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE before > ts) AS BIGINT) AS regressions,
+       coalesce(max(CASE WHEN before > ts THEN (epoch_us(before) - epoch_us(ts)) / 1e6 END), 0.0)
+           AS max_regression_seconds
+FROM s GROUP BY topic, part_id"""
+
+COMPACTION_SUMMARY_SQL = f"""
+WITH k AS (SELECT DISTINCT topic, part_id, log_offset, msg_key, msg_value FROM topic_log
+           WHERE topic = 'user-events-compacted' AND msg_key IS NOT NULL),
+live AS (SELECT topic, part_id, count(*) AS live_keys FROM ({LATEST_PER_KEY_SQL}) l
+         GROUP BY topic, part_id)
+SELECT k.topic, k.part_id, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(DISTINCT msg_key) AS BIGINT) AS keys,
+       CAST(coalesce(any_value(live.live_keys), 0) AS BIGINT) AS live_keys,
+       CAST(count(DISTINCT msg_key) - coalesce(any_value(live.live_keys), 0) AS BIGINT)
+           AS deleted_keys,
+       CAST(count(*) - count(msg_value) AS BIGINT) AS delete_markers
+FROM k LEFT JOIN live ON k.topic = live.topic AND k.part_id = live.part_id
+GROUP BY k.topic, k.part_id"""

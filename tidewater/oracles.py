@@ -1,12 +1,24 @@
-"""Reference SQL (DuckDB dialect) for the reports whose result SQL can state exactly.
+"""Reference SQL (DuckDB dialect) collected from the report modules.
 
-Each statement runs over views named after the raw tables.  The SQL lives beside the query's
-code as a module constant; this module only collects them by report name.
+Report modules keep a report's SQL beside its code as a module constant named
+``<REPORT_NAME>_SQL``; the statement runs over views named after the raw tables.
 """
 
 from __future__ import annotations
 
+from importlib import import_module
+
+_MODULES = ("operators.subscriptions", "operators.landing_audit", "operators.reviews",
+            "operators.topics", "operators.consumers", "operators.catalog",
+            "plans.medallion", "plans.catalog_loads", "streaming.topics",
+            "streaming.enrichment")
+
 
 def oracle_queries() -> dict[str, str]:
-    from tidewater.operators import sql_checks
-    return dict(sql_checks.REPORT_SQL)
+    found: dict[str, str] = {}
+    for name in _MODULES:
+        module = import_module(f"tidewater.{name}")
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and isinstance(value, str) and not attr.startswith("_"):
+                found[attr[:-4].lower()] = value
+    return found

@@ -92,3 +92,12 @@ def catalog_enrich_append(spark: SparkSession, device: DataFrame, subscription:
                                          with_date=False)
         append_sink(enriched, f"`{database}`.plans", PLANS_TABLE_SCHEMA)
     return catalog_table_scan(spark, f"`{database}`.plans")
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+# One run against absent tables: each table holds exactly its landing rows.
+
+CATALOG_INGEST_SQL = """
+SELECT 'device' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM device
+UNION ALL
+SELECT 'subscription', CAST(count(*) AS BIGINT) FROM subscription"""

@@ -153,3 +153,30 @@ def hourly_refresh_replay(spark: SparkSession, device: DataFrame, subscription:
     if last is None:
         return spark.createDataFrame([], GOLD_SCHEMA)
     return gold_of_run(spark, zone_root, last, fmt)
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _hourly_sql() -> str:
+    from tidewater.functions.plans import plan_importance_sql, plan_price_sql
+    from tidewater.operators.landing_audit import LANDING_FILE_SQL_PATTERN
+    hour = ("floor(epoch(make_timestamp(" + ", ".join(
+        f"CAST(regexp_extract(source_file, '{LANDING_FILE_SQL_PATTERN}', {i}) AS BIGINT)"
+        for i in range(1, 7)) + ")) / 3600)")
+    return f"""
+WITH dh AS (SELECT *, {hour} AS h FROM device),
+     sh AS (SELECT *, {hour} AS h FROM subscription),
+     last AS (SELECT max(h) AS h FROM (SELECT h FROM dh UNION ALL SELECT h FROM sh) t),
+     d AS (SELECT DISTINCT user_id, model, dt_current_timestamp FROM dh
+           WHERE h = (SELECT h FROM last)),
+     s AS (SELECT DISTINCT user_id, plan, status, dt_current_timestamp FROM sh
+           WHERE h = (SELECT h FROM last))
+SELECT s.plan, {plan_price_sql("s.plan")} AS price, {plan_importance_sql("s.plan")} AS importance,
+       d.model, make_timestamp(CAST(((SELECT h FROM last) + 1) * 3600000000 AS BIGINT))
+           AT TIME ZONE 'UTC' AS event_time,
+       CAST(make_timestamp(CAST(((SELECT h FROM last) + 1) * 3600000000 AS BIGINT)) AS DATE)
+           AS date
+FROM s JOIN d ON s.user_id = d.user_id"""
+
+
+HOURLY_REFRESH_REPLAY_SQL = _hourly_sql()

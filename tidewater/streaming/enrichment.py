@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.plans import plan_importance, plan_price
+from tidewater.operators import reviews as _reviews
 from tidewater.operators.reviews import review_denormalise
 from tidewater.operators.subscriptions import DEVICE_KEY, SUBSCRIPTION_KEY
 from tidewater.streaming.runner import run
@@ -57,3 +58,9 @@ def landing_enrich(devices: DataFrame, subscriptions: DataFrame, out_path: str,
         F.current_timestamp().alias("event_time"))
     writer = pairs.writeStream.format("parquet").option("path", out_path).outputMode("append")
     return run(writer, checkpoint, deadline_seconds, available_now)
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+# After the whole review table has streamed through, the output equals the batch wide table.
+
+STREAM_REVIEW_ENRICH_SQL = _reviews.REVIEW_DENORMALISE_SQL

@@ -21,6 +21,7 @@ from tidewater.functions.events import EVENT_SCHEMA, MESSAGE_KEY, value_text
 from tidewater.operators.consumers import log_ends
 from tidewater.operators.topics import (COMPACTED_TOPIC, classify_messages, decode_events)
 from tidewater.sources.tables import ENVELOPE_SCHEMA
+from tidewater.operators import topics as _batch_sql
 from tidewater.streaming.runner import run
 from tidewater.streaming.sources import topic_stream
 from tidewater.streaming.tables import (append_new, ensure_table, list_subdirs,
@@ -257,3 +258,16 @@ def open_minutes(spark: SparkSession, checkpoint: str) -> DataFrame:
                                 F.col(f"key.{wcol}.start").alias("ts_minute"),
                                 F.col("value.count").alias("messages"))
     return spark.createDataFrame([], THROUGHPUT_SCHEMA)
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Once the whole topic copy has been processed, the streams equal these batch statements.
+
+EVENT_STREAM_INGEST_SQL = _batch_sql.EVENT_DECODE_SQL
+STREAM_BOUNDED_INGEST_SQL = _batch_sql.EVENT_DECODE_SQL
+STREAM_LATEST_PER_KEY_SQL = _batch_sql.LATEST_PER_KEY_SQL
+STREAM_TOPIC_THROUGHPUT_SQL = """
+SELECT topic, part_id, time_bucket(INTERVAL 1 MINUTE, ts) AS ts_minute,
+       CAST(count(*) AS BIGINT) AS messages
+FROM (SELECT DISTINCT topic, part_id, log_offset, ts FROM topic_log) m
+GROUP BY 1, 2, 3"""
