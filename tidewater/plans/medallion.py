@@ -75,29 +75,31 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     return spark.read.format(fmt).schema(schema).load(path)
 
 
-def _write_runs(df: DataFrame, path: str, fmt: str) -> None:
-    # One shuffle by run hour so each run's partition is written by one task (few files).
-    (df.repartition("run_hour").write.format(fmt).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_hour").save(path))
+def _write_runs(df: DataFrame, path: str, fmt: str, replace_all: bool = False) -> None:
+    """Write run partitions: only those present (dynamic), or the whole zone (static)."""
+    # One shuffle by run hour so each run's partition is written by one task (few files).  The
+    # explicit count keeps adaptive execution from folding many small runs into one writer.
+    mode = "static" if replace_all else "dynamic"
+    writers = max(df.sparkSession.sparkContext.defaultParallelism,
+                  int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    (df.repartition(writers, "run_hour").write.format(fmt).mode("overwrite")
+     .option("partitionOverwriteMode", mode).partitionBy("run_hour").save(path))
 
 
 def refresh_runs(spark: SparkSession, device: DataFrame, subscription: DataFrame,
-                 zone_root: str, fmt: str = "parquet") -> None:
+                 zone_root: str, fmt: str = "parquet", replace_all: bool = False) -> None:
     """Run the hourly refresh for every run hour present in the landing rows.
 
     Each run sees only the files landed in its hour and stamps gold with the end of that hour.
-    Only the partitions of the run hours present are rewritten.
+    Only the partitions of the run hours present are rewritten, unless ``replace_all`` (a full
+    replay) replaces each zone as a whole, which skips the per-partition commit.
     """
     paths = zone_paths(zone_root)
-    _write_runs(_with_run_hour(device), paths["bronze_device"], fmt)
-    _write_runs(_with_run_hour(subscription), paths["bronze_subscription"], fmt)
-    bronze_dev = _read(spark, paths["bronze_device"], _with_run_hour(device).schema, fmt)
-    bronze_sub = _read(spark, paths["bronze_subscription"],
-                       _with_run_hour(subscription).schema, fmt)
-    hours_present = (_with_run_hour(device).select("run_hour")
-                     .unionByName(_with_run_hour(subscription).select("run_hour")).distinct())
-    bronze_dev = bronze_dev.join(hours_present, "run_hour", "left_semi")
-    bronze_sub = bronze_sub.join(hours_present, "run_hour", "left_semi")
+    _write_runs(_with_run_hour(device), paths["bronze_device"], fmt, replace_all)
+    _write_runs(_with_run_hour(subscription), paths["bronze_subscription"], fmt, replace_all)
+    # Bronze of a run holds exactly the run's landing rows, so the runs are enriched straight
+    # from the landing frames (no listing of one folder per run hour).
+    bronze_dev, bronze_sub = _with_run_hour(device), _with_run_hour(subscription)
     devices = bronze_dev.select("run_hour", *subs.DEVICE_KEY).distinct()
     subscriptions = bronze_sub.select("run_hour", *subs.SUBSCRIPTION_KEY).distinct()
     silver = subscriptions.alias("s").join(
@@ -114,9 +116,12 @@ def refresh_runs(spark: SparkSession, device: DataFrame, subscription: DataFrame
         F.col("d.model").alias("device_model"),
         F.col("d.dt_current_timestamp").alias("device_event_time"),
         F.col("s.run_hour").alias("run_hour"))
-    _write_runs(silver, paths["silver"], fmt)
-    silver_back = _read(spark, paths["silver"], silver.schema, fmt).join(
-        hours_present, "run_hour", "left_semi")
+    _write_runs(silver, paths["silver"], fmt, replace_all)
+    silver_back = _read(spark, paths["silver"], silver.schema, fmt)
+    if not replace_all:
+        hours_present = (bronze_dev.select("run_hour").unionByName(bronze_sub.select("run_hour"))
+                         .distinct())
+        silver_back = silver_back.join(hours_present, "run_hour", "left_semi")
     run_end = F.timestamp_micros((F.col("run_hour") + 1) * _HOUR_MICROS)
     gold = silver_back.select(
         F.col("subscription_plan").alias("plan"),
@@ -126,7 +131,7 @@ def refresh_runs(spark: SparkSession, device: DataFrame, subscription: DataFrame
         run_end.alias("event_time"),
         utc_date(run_end).alias("date"),
         "run_hour")
-    _write_runs(gold, paths["gold"], fmt)
+    _write_runs(gold, paths["gold"], fmt, replace_all)
 
 
 def gold_of_run(spark: SparkSession, zone_root: str, run_hour: int,
@@ -148,7 +153,7 @@ def last_run_hour(device: DataFrame, subscription: DataFrame) -> int | None:
 def hourly_refresh_replay(spark: SparkSession, device: DataFrame, subscription: DataFrame,
                           zone_root: str, fmt: str = "parquet") -> DataFrame:
     """Replay every hourly run; return gold as the last run leaves it."""
-    refresh_runs(spark, device, subscription, zone_root, fmt)
+    refresh_runs(spark, device, subscription, zone_root, fmt, replace_all=True)
     last = last_run_hour(device, subscription)
     if last is None:
         return spark.createDataFrame([], GOLD_SCHEMA)
