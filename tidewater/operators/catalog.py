@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.relational import filter_equals, order_rows
+
 VIEW_TYPE = "VIRTUAL_VIEW"
 
 
 def catalog_tables(dbs: DataFrame, tbls: DataFrame, database: str = "default") -> DataFrame:
     """The meta_tbls rows of the database with exactly this name."""
-    wanted = dbs.where(F.col("name") == F.lit(database)).select("db_id")
+    wanted = filter_equals(dbs, "name", database).select("db_id")
     return tbls.join(wanted, "db_id", "left_semi").select(*tbls.columns)
 
 
@@ -30,8 +32,8 @@ def catalog_columns(dbs: DataFrame, tbls: DataFrame, sds: DataFrame, columns: Da
                     database: str = "default") -> DataFrame:
     """Columns of the database's tables, ordered by position."""
     descriptors = catalog_locations(dbs, tbls, sds, database).select("cd_id")
-    return (columns.join(descriptors, "cd_id", "inner").select(*columns.columns)
-            .orderBy("integer_idx"))
+    return order_rows(columns.join(descriptors, "cd_id", "inner").select(*columns.columns),
+                      ["integer_idx"])
 
 
 def catalog_database_summary(dbs: DataFrame, tbls: DataFrame, sds: DataFrame,

@@ -23,6 +23,16 @@ def prefix_columns(df: DataFrame, prefix: str, names: Sequence[str] | None = Non
     return df.select(*[F.col(n).alias(f"{prefix}{n}") for n in names])
 
 
+def sql_over_views(spark, views: Mapping[str, DataFrame], query: str) -> DataFrame:
+    """Register frames as temporary views (a later name replaces an earlier one) and run SQL.
+
+    Catalyst plans the SQL exactly as it would the equivalent DataFrame calls.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose column equals a literal exactly (pushed to the scan as an equality filter)."""
     return df.where(F.col(column) == F.lit(value))

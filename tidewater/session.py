@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables (zones, catalog tables, stream checkpoints) put them under
 the folder the cluster names in ``spark.checkpoint.dir``.  On a cluster that setting must point at
-shared storage (HDFS, object store); it is only filled in here when it is unset, which is the
-case for local runs and tests.
+shared storage (HDFS, object store); a local folder is only filled in when it is unset and the
+session runs in local mode (tests, single-machine runs).
 """
 
 from __future__ import annotations
@@ -41,6 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage: jobs keep "
+                           "intermediate tables and stream positions there")
     local = tempfile.mkdtemp(prefix="tidewater-")
     sc.setCheckpointDir(local)
     return local

@@ -3,8 +3,8 @@
 ``foreachBatch`` is at-least-once: after a failure a batch may run again, and a topic copy may
 hold the same message twice in different files.  ``append_new`` therefore appends only rows whose
 address (topic, part_id, log_offset) is not yet in the table.  The check reads only the offset
-range the batch spans (Parquet statistics skip the rest), so its cost follows the batch, not the
-table.
+range the batch spans in each topic partition (Parquet statistics skip the rest), so its cost
+follows the batch, not the table.
 """
 
 from __future__ import annotations
@@ -26,15 +26,27 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def append_new(rows: DataFrame, path: str, key: list[str] | None = None) -> None:
-    """Append the rows whose key is not yet present at ``path`` (rows already distinct by key)."""
+    """Append the rows whose key is not yet present at ``path`` (rows already distinct by key).
+
+    Existing rows are read only within each topic partition's offset range in the batch: one
+    bound per partition (so the filter is bounded by the partition count), which Parquet
+    row-group statistics turn into skipped files when batches cover narrow offset ranges.
+    """
     key = key or ADDRESS
     spark = rows.sparkSession
-    bounds = rows.agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    bounds = (rows.groupBy("topic", "part_id")
+              .agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")).collect())
+    if not bounds:
         return
-    existing = (read_appended(spark, path, rows.schema)
-                .where(F.col("log_offset").between(bounds["lo"], bounds["hi"]))
-                .select(*key))
+    ranges = [((F.col("topic") == b["topic"]) if b["topic"] is not None
+               else F.col("topic").isNull())
+              & ((F.col("part_id") == b["part_id"]) if b["part_id"] is not None
+                 else F.col("part_id").isNull())
+              & F.col("log_offset").between(b["lo"], b["hi"]) for b in bounds]
+    in_range = ranges[0]
+    for r in ranges[1:]:
+        in_range = in_range | r
+    existing = read_appended(spark, path, rows.schema).where(in_range).select(*key)
     rows.join(existing, key, "left_anti").write.mode("append").parquet(path)
 
 
