@@ -114,3 +114,24 @@ def test_delivery_and_lag_edge_cases(spark):
                                     "committed_offset long, committed_at timestamp")
     lag = {r.part_id: r for r in consumers.consumer_lag(commits, log).collect()}
     assert lag[0].lag == 0 and lag[1].committed_position is None and lag[1].log_end == 1
+
+
+def test_generated_events_are_repeatable_and_round_trip(spark, scratch):
+    import re
+
+    from tidewater.operators.event_generator import user_events
+    at = dt.datetime(2024, 2, 3, 4, 5, 6, 700000)
+    a = user_events(spark, 300, seed=5, max_user_id=100, produced_at=at)
+    b = user_events(spark, 300, seed=5, max_user_id=100, produced_at=at)
+    rows = a.collect()
+    assert rows == b.collect() and len(rows) == 300
+    assert all(0 <= r.user_id <= 100 for r in rows)
+    pattern = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+    assert all(pattern.match(r.uuid) for r in rows) and len({r.uuid for r in rows}) == 300
+    staged = a.select(F.lit("user-events").alias("topic"), F.lit(0).alias("part_id"),
+                      F.monotonically_increasing_id().alias("log_offset"), F.lit(TS).alias("ts"),
+                      *a.columns)
+    back = event_publish.publish_and_read_back(staged, scratch, "generated", 2, keyed=True)
+    fields = list(EVENT_FIELDS)
+    assert sorted(tuple(r[f] for f in fields) for r in back.collect()) == \
+        sorted(tuple(r[f] for f in fields) for r in rows)

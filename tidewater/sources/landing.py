@@ -40,6 +40,14 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 def landing_scan(spark: SparkSession, path: str, table: str, mode: str = "FAILFAST",
                  multi_line: bool = False) -> DataFrame:
-    """Landing rows of ``device`` or ``subscription`` with their declared types and file name."""
+    """Landing rows of ``device`` or ``subscription`` with their declared types and file name.
+
+    ``source_file`` is the landing file's name, or the value of a ``source_file=`` folder when
+    landing files are laid out one folder per original file.
+    """
     df = json_scan(spark, path, LANDING_SCHEMAS[table], mode, multi_line)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    if "source_file" in df.columns:
+        name = F.coalesce(F.col("source_file").cast("string"), F.col("_metadata.file_name"))
+    else:
+        name = F.col("_metadata.file_name")
+    return df.withColumn("source_file", name)
