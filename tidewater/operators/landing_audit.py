@@ -93,9 +93,13 @@ def retained_loads(table: DataFrame, table_name: str, as_of=None,
     """
     seq = sequenced_loads({table_name: table})
     if as_of is None:
-        # A single aggregated value: the latest landing time.
-        as_of = seq.agg(F.max("landed_at").alias("as_of")).first()["as_of"]
-    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(keep_hours)} HOURS")
+        # A single aggregated value: the latest landing time, as epoch microseconds so that no
+        # time zone is involved on its way through the driver.
+        latest = seq.agg(F.max(F.unix_micros("landed_at")).alias("m")).first()["m"]
+        as_of_col = F.timestamp_micros(F.lit(latest))
+    else:
+        as_of_col = F.lit(as_of).cast("timestamp")
+    cutoff = as_of_col - F.expr(f"INTERVAL {int(keep_hours)} HOURS")
     kept = seq.where(F.col("next_landed_at").isNull() | (F.col("next_landed_at") >= cutoff))
     return kept.select("source_file")
 
