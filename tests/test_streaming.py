@@ -144,3 +144,16 @@ def test_landing_pairs_equal_a_batch_join_within_the_window(spark, scratch, data
     want = s.join(d, (F.col("s.user_id") == F.col("d.user_id"))
                   & (gap <= 24 * 3600 * 1000)).count()
     assert got == want
+
+
+def test_kafka_columns_map_to_the_envelope_and_back(spark):
+    from tidewater.streaming.sources import envelope_from_kafka, kafka_from_envelope
+    # Rows shaped like Spark's Kafka source, made up for the test.
+    kafka = spark.createDataFrame(
+        [(b"7", b"{}", "user-events", 2, 41, T0, 0)],
+        "key binary, value binary, topic string, partition int, offset long, "
+        "timestamp timestamp, timestampType int")
+    env = envelope_from_kafka(kafka)
+    assert env.schema == ENVELOPE_SCHEMA
+    assert [tuple(r) for r in kafka_from_envelope(env).collect()] == [
+        ("user-events", 2, b"7", b"{}")]

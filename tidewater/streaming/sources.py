@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.sources.tables import ENVELOPE_SCHEMA, TABLE_SCHEMAS, table_path
@@ -37,3 +38,19 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
     """A raw table read as a stream with its declared schema."""
     return file_stream(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name], "parquet",
                        max_files_per_trigger)
+
+
+# Spark's Kafka source columns and the envelope columns they map to.
+KAFKA_TO_ENVELOPE = {"topic": "topic", "partition": "part_id", "offset": "log_offset",
+                     "key": "msg_key", "value": "msg_value", "timestamp": "ts"}
+
+
+def envelope_from_kafka(df: DataFrame) -> DataFrame:
+    """Rename the columns of ``spark.readStream.format("kafka")`` to the message envelope."""
+    return df.select(*[F.col(k).alias(v) for k, v in KAFKA_TO_ENVELOPE.items()])
+
+
+def kafka_from_envelope(df: DataFrame) -> DataFrame:
+    """Columns a Kafka sink takes (topic, partition, key, value) from envelope rows."""
+    return df.select(F.col("topic"), F.col("part_id").alias("partition"),
+                     F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
