@@ -46,41 +46,49 @@ def hourly_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plan_tier_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows and summed price per importance tier: the enrichment's check figures."""
     device, subscription = _tables(spark, tables_dir, "device", "subscription")
     return subs.plan_tier_revenue(subscription, device)
 
 
 def subscriber_device_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which device models subscribers use: gold rows and distinct users per plan and model."""
     device, subscription = _tables(spark, tables_dir, "device", "subscription")
     return subs.subscriber_device_models(subscription, device)
 
 
 def subscriber_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user with both sides: subscriptions, devices and the gold rows their product makes."""
     device, subscription = _tables(spark, tables_dir, "device", "subscription")
     return subs.subscriber_fanout(subscription, device)
 
 
 def enrichment_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct subscriptions and devices the enrichment join drops, with the reason."""
     device, subscription = _tables(spark, tables_dir, "device", "subscription")
     return subs.enrichment_unmatched(subscription, device)
 
 
 def plan_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw plan value with its rows, distinct subscriptions, price, tier and whether known."""
     (subscription,) = _tables(spark, tables_dir, "subscription")
     return subs.plan_value_audit(subscription)
 
 
 def subscription_status_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct subscriptions and users per plan and status (blocked ones reach gold too)."""
     (subscription,) = _tables(spark, tables_dir, "subscription")
     return subs.subscription_status_by_plan(subscription)
 
 
 def device_model_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device model: distinct devices, owners and platforms."""
     (device,) = _tables(spark, tables_dir, "device")
     return subs.device_model_reach(device)
 
 
 def payment_method_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List value of distinct subscriptions per payment method and term."""
     (subscription,) = _tables(spark, tables_dir, "subscription")
     return subs.payment_method_revenue(subscription)
 
@@ -110,18 +118,22 @@ def _landing(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def scan_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the landing input is split: rows per landing file of each table."""
     return landing_audit.scan_profile(_landing(spark, tables_dir))
 
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: rows, exact repeats, uid-only copies, null users and times."""
     return landing_audit.landing_file_audit(_landing(spark, tables_dir))
 
 
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landing load: time, previous load, rows added, running total."""
     return landing_audit.load_history(_landing(spark, tables_dir))
 
 
 def landing_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files that arrived more than an hour after their objects were produced."""
     return landing_audit.landing_late_files(_landing(spark, tables_dir))
 
 
@@ -143,81 +155,97 @@ def review_denormalise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business: distinct reviews, mean stars, useful votes, first and last review."""
     review, business = _tables(spark, tables_dir, "review", "business")
     return reviews.business_review_stats(review, business)
 
 
 def business_review_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored business review counts against the distinct reviews present."""
     review, business = _tables(spark, tables_dir, "review", "business")
     return reviews.business_review_count_drift(review, business)
 
 
 def reviewer_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer: stored counts and average next to recomputed ones."""
     review, reviewer = _tables(spark, tables_dir, "review", "reviewer")
     return reviews.reviewer_review_stats(review, reviewer)
 
 
 def review_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews the wide table loses because their business or reviewer is missing."""
     review, business, reviewer = _tables(spark, tables_dir, "review", "business", "reviewer")
     return reviews.review_orphans(review, business, reviewer)
 
 
 def review_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews delivered more than once, with the number of copies."""
     (review,) = _tables(spark, tables_dir, "review")
     return reviews.review_exact_duplicates(review)
 
 
 def state_monthly_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reviews, mean stars and businesses per state and month."""
     review, business = _tables(spark, tables_dir, "review", "business")
     return reviews.state_monthly_reviews(review, business)
 
 
 def top_businesses_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most reviewed businesses in each state."""
     review, business = _tables(spark, tables_dir, "review", "business")
     return reviews.top_businesses_per_state(review, business)
 
 
 def repeat_reviews_same_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who reviewed the same business more than once."""
     (review,) = _tables(spark, tables_dir, "review")
     return reviews.repeat_reviews_same_business(review)
 
 
 def reviewer_tenure_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewer cohorts by joining year: size, activity, reviews and ratings."""
     review, reviewer = _tables(spark, tables_dir, "review", "reviewer")
     return reviews.reviewer_tenure_cohorts(review, reviewer)
 
 
 def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City values that differ only in case or surrounding white space."""
     (business,) = _tables(spark, tables_dir, "business")
     return reviews.city_spelling_variants(business)
 
 
 def category_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business category: businesses, distinct reviews and mean stars."""
     review, business = _tables(spark, tables_dir, "review", "business")
     return reviews.category_review_stats(review, business)
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Any ten review rows, for a quick look."""
     (review,) = _tables(spark, tables_dir, "review")
     return relational.preview_rows(review, n)
 
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HLL estimate of distinct reviewers per business."""
     (review,) = _tables(spark, tables_dir, "review")
     return review_sketches.approx_distinct_reviewers_per_business(review)
 
 
 def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50/90/99th percentile review length per star rating."""
     (review,) = _tables(spark, tables_dir, "review")
     return review_sketches.approx_review_length_quantiles(review)
 
 
 def approx_heavy_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses holding at least 1% of all reviews, for skew planning."""
     (review,) = _tables(spark, tables_dir, "review")
     return review_sketches.approx_heavy_businesses(review)
 
 
 def review_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of reviewers and businesses linked by reviews."""
     (review,) = _tables(spark, tables_dir, "review")
     return review_graph.review_graph_components(review)
 
@@ -229,6 +257,7 @@ def review_stars_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_text_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Theme clusters of review text, with each theme's strongest words."""
     (review,) = _tables(spark, tables_dir, "review")
     return review_text.review_text_clusters(review)
 
@@ -241,81 +270,98 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed thirteen-field user events, one per valid message of the topic copy."""
     return _events(spark, tables_dir)
 
 
 def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that are not valid UTF-8 JSON objects, with their raw values."""
     (topic_log,) = _tables(spark, tables_dir, "topic_log")
     return topics.event_quarantine(topic_log)
 
 
 def event_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded events' dates and times in their wire text form."""
     return topics.event_time_text(_events(spark, tables_dir))
 
 
 def event_dedup_by_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One event per topic and uuid, dropping producer re-sends."""
     return topics.event_dedup_by_uuid(_events(spark, tables_dir))
 
 
 def event_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user on the main topic: events, first and last time, countries."""
     return topics.event_user_activity(topics.event_dedup_by_uuid(_events(spark, tables_dir)))
 
 
 def event_field_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and event field: how many decoded events lack it."""
     return topics.event_field_nulls(_events(spark, tables_dir))
 
 
 def approx_distinct_event_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact events and estimated distinct users per topic and day."""
     return topics.approx_distinct_event_users(_events(spark, tables_dir))
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str,
                    topic: str = topics.COMPACTED_TOPIC) -> DataFrame:
+    """Compacted view of the keyed topic: newest message per key, deletes removing keys."""
     (topic_log,) = _tables(spark, tables_dir, "topic_log")
     return topics.latest_per_key(topic_log, topic)
 
 
 def compaction_summary(spark: SparkSession, tables_dir: str,
                        topic: str = topics.COMPACTED_TOPIC) -> DataFrame:
+    """Per partition of the keyed topic: messages, keys, live and deleted keys."""
     (topic_log,) = _tables(spark, tables_dir, "topic_log")
     return topics.compaction_summary(topic_log, topic)
 
 
 def topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: messages, keyed, deletes, valid, invalid, bytes, time range."""
     (topic_log,) = _tables(spark, tables_dir, "topic_log")
     return topics.topic_profile(topic_log)
 
 
 def partition_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: offset range, gaps and copied rows."""
     (topic_log,) = _tables(spark, tables_dir, "topic_log")
     return topics.partition_offset_audit(topic_log)
 
 
 def event_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: how often and how far broker time runs backwards."""
     (topic_log,) = _tables(spark, tables_dir, "topic_log")
     return topics.event_lateness_profile(topic_log)
 
 
 def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each producer send as delivered (with its position) or failed."""
     (send_attempts,) = _tables(spark, tables_dir, "send_attempts")
     return consumers.delivery_report(send_attempts, _events(spark, tables_dir))
 
 
 def send_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of sending: attempts, events, delivered, failed and re-sent."""
     (send_attempts,) = _tables(spark, tables_dir, "send_attempts")
     return consumers.send_failure_report(send_attempts, _events(spark, tables_dir))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group and partition: committed position, log end and lag."""
     offsets, topic_log = _tables(spark, tables_dir, "consumer_offsets", "topic_log")
     return consumers.consumer_lag(offsets, topic_log)
 
 
 def consumer_group_lag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group and topic: partitions, never committed, total and max lag."""
     return consumers.consumer_group_lag_totals(consumer_lag(spark, tables_dir))
 
 
 def consumer_commit_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits that moved a consumer group's position backwards."""
     (offsets,) = _tables(spark, tables_dir, "consumer_offsets")
     return consumers.consumer_commit_rewinds(offsets)
 
@@ -335,21 +381,25 @@ def _meta(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
 
 
 def catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables of the database named default, from metastore extracts."""
     dbs, tbls, _, _ = _meta(spark, tables_dir)
     return catalog.catalog_tables(dbs, tbls)
 
 
 def catalog_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage descriptors of the default database's tables."""
     dbs, tbls, sds, _ = _meta(spark, tables_dir)
     return catalog.catalog_locations(dbs, tbls, sds)
 
 
 def catalog_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the default database's tables, in position order."""
     dbs, tbls, sds, cols = _meta(spark, tables_dir)
     return catalog.catalog_columns(dbs, tbls, sds, cols)
 
 
 def catalog_database_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per metastore database: tables, views and declared columns."""
     dbs, tbls, sds, cols = _meta(spark, tables_dir)
     return catalog.catalog_database_summary(dbs, tbls, sds, cols)
 

@@ -7,6 +7,7 @@ gathered by an observation while the caller's own action computes it, so no extr
 from __future__ import annotations
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, Observation
 
@@ -32,7 +33,14 @@ def review_denormalise_counted(review: DataFrame, business: DataFrame,
     return wide, counts, observation
 
 
+def _report_when_computed(observation: Observation) -> None:
+    # Observation.get blocks until an action on the observed frame has completed.
+    log.info("result wide_review: %d rows", observation.get["rows"])
+
+
 def review_denormalise(review: DataFrame, business: DataFrame,
                        reviewer: DataFrame) -> DataFrame:
-    wide, _, _ = review_denormalise_counted(review, business, reviewer)
+    """The wide table; input counts are logged now, the result's once a caller computes it."""
+    wide, _, observation = review_denormalise_counted(review, business, reviewer)
+    threading.Thread(target=_report_when_computed, args=(observation,), daemon=True).start()
     return wide
