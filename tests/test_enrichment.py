@@ -147,3 +147,22 @@ def test_conform_schema_rejects_values_that_do_not_fit(spark):
     narrow = T.StructType([T.StructField("id", T.IntegerType())])
     with pytest.raises(Exception):
         conform_schema(df, narrow).collect()
+
+
+def test_rerunning_one_hourly_run_leaves_every_run_unchanged(spark, scratch):
+    files = [("device_2024_3_5_9_10_0-s0.json", "subscription_2024_3_5_9_20_0-s0.json"),
+             ("device_2024_3_5_10_10_0-s1.json", "subscription_2024_3_5_10_20_0-s1.json")]
+    dev = device_rows(spark, [{"source_file": d, "model": f"M{i}", "user_id": 1}
+                              for i, (d, _) in enumerate(files)])
+    sub = subscription_rows(spark, [{"source_file": s, "plan": "Gold", "user_id": 1}
+                                    for _, s in files])
+    medallion.refresh_runs(spark, dev, sub, scratch, replace_all=True)
+    hours = [int(dt.datetime(2024, 3, 5, h, tzinfo=dt.timezone.utc).timestamp()) // 3600
+             for h in (9, 10)]
+    before = {h: sorted(medallion.gold_of_run(spark, scratch, h).collect(), key=str)
+              for h in hours}
+    last_only = "source_file LIKE '%10_%-s1.json'"
+    medallion.refresh_runs(spark, dev.where(last_only), sub.where(last_only), scratch)
+    after = {h: sorted(medallion.gold_of_run(spark, scratch, h).collect(), key=str)
+             for h in hours}
+    assert after == before and all(len(v) == 1 for v in after.values())
