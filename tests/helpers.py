@@ -1,7 +1,5 @@
 """Builders of small raw-table frames for tests (every row is made up for the test)."""
 
-from pyspark.sql import functions as F
-
 from tidewater.sources.tables import TABLE_SCHEMAS
 
 
@@ -41,5 +39,3 @@ def sorted_rows(df, *cols):
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
-
-__all__ = ["device_rows", "subscription_rows", "sorted_rows", "plan_text", "F"]

@@ -18,11 +18,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
 
 
-def prefix_columns(df: DataFrame, prefix: str, names: Sequence[str] | None = None) -> DataFrame:
-    names = list(names or df.columns)
-    return df.select(*[F.col(n).alias(f"{prefix}{n}") for n in names])
-
-
 def sql_over_views(spark, views: Mapping[str, DataFrame], query: str) -> DataFrame:
     """Register frames as temporary views (a later name replaces an earlier one) and run SQL.
 
