@@ -75,14 +75,22 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     return spark.read.format(fmt).schema(schema).load(path)
 
 
-def _write_runs(df: DataFrame, path: str, fmt: str, replace_all: bool = False) -> None:
-    """Write run partitions: only those present (dynamic), or the whole zone (static)."""
-    # One shuffle by run hour so each run's partition is written by one task (few files).  The
-    # explicit count keeps adaptive execution from folding many small runs into one writer.
+def _write_runs(df: DataFrame, path: str, fmt: str, replace_all: bool = False,
+                spread_by: tuple[str, ...] = ()) -> None:
+    """Write run partitions: only those present (dynamic), or the whole zone (static).
+
+    With ``spread_by`` (landing file name for bronze) a run's rows go to writers by run and
+    file, so a run is split along its landing files; otherwise the rebalance hint lets adaptive
+    execution split large runs and merge small ones into files of the advisory size.
+    """
     mode = "static" if replace_all else "dynamic"
-    writers = max(df.sparkSession.sparkContext.defaultParallelism,
-                  int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    (df.repartition(writers, "run_hour").write.format(fmt).mode("overwrite")
+    if spread_by:
+        writers = max(df.sparkSession.sparkContext.defaultParallelism,
+                      int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        laid_out = df.repartition(writers, "run_hour", *spread_by)
+    else:
+        laid_out = df.hint("rebalance", "run_hour")
+    (laid_out.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", mode).partitionBy("run_hour").save(path))
 
 
@@ -95,8 +103,10 @@ def refresh_runs(spark: SparkSession, device: DataFrame, subscription: DataFrame
     replay) replaces each zone as a whole, which skips the per-partition commit.
     """
     paths = zone_paths(zone_root)
-    _write_runs(_with_run_hour(device), paths["bronze_device"], fmt, replace_all)
-    _write_runs(_with_run_hour(subscription), paths["bronze_subscription"], fmt, replace_all)
+    _write_runs(_with_run_hour(device), paths["bronze_device"], fmt, replace_all,
+                ("source_file",))
+    _write_runs(_with_run_hour(subscription), paths["bronze_subscription"], fmt, replace_all,
+                ("source_file",))
     # Bronze of a run holds exactly the run's landing rows, so the runs are enriched straight
     # from the landing frames (no listing of one folder per run hour).
     bronze_dev, bronze_sub = _with_run_hour(device), _with_run_hour(subscription)
