@@ -157,3 +157,39 @@ def test_kafka_columns_map_to_the_envelope_and_back(spark):
     assert env.schema == ENVELOPE_SCHEMA
     assert [tuple(r) for r in kafka_from_envelope(env).collect()] == [
         ("user-events", 2, b"7", b"{}")]
+
+
+def test_multi_batch_streams_keep_their_laws(spark, scratch):
+    src = f"{scratch}/src"
+    batches = [
+        # copies of "a" 30 minutes apart (one row expected), "b" 3 hours apart (may repeat)
+        [("user-events", 0, 0, None, _value("a"), T0),
+         ("user-events", 0, 1, None, _value("b"), T0)],
+        [("user-events", 1, 0, None, _value("a"), T0 + dt.timedelta(minutes=30)),
+         ("user-events", 0, 2, None, _value("c"), T0 + dt.timedelta(minutes=40))],
+        [("user-events", 0, 3, None, _value("b"), T0 + dt.timedelta(hours=3)),
+         ("user-events", 0, 2, None, _value("c"), T0 + dt.timedelta(minutes=40))],
+        # far behind the greatest ts seen: may be left out of the minute counts
+        [("user-events", 1, 1, None, _value("late"), T0 + dt.timedelta(minutes=1))],
+    ]
+    for rows in batches:
+        _land(spark, src, rows)
+    stream_topics.dedup_events(spark, src, f"{scratch}/dedup", f"{scratch}/ck1",
+                               max_files_per_trigger=1)
+    uuids = [r.uuid for r in spark.read.parquet(f"{scratch}/dedup").collect()]
+    assert uuids.count("a") == 1 and uuids.count("c") == 1 and 1 <= uuids.count("b") <= 2
+
+    stream_topics.topic_throughput(spark, src, f"{scratch}/tp", f"{scratch}/ck2",
+                                   max_files_per_trigger=1)
+    final = spark.read.schema(stream_topics.THROUGHPUT_SCHEMA).parquet(f"{scratch}/tp")
+    rows = final.unionByName(stream_topics.open_minutes(spark, f"{scratch}/ck2")).collect()
+    counts = {(r.part_id, r.ts_minute): r.messages for r in rows}
+    assert len(rows) == len(counts)          # each minute emitted once
+    assert counts[(0, T0)] == 2 and counts[(1, T0 + dt.timedelta(minutes=30))] == 1
+    assert counts[(0, T0 + dt.timedelta(minutes=40))] == 1    # the copy counted once
+    assert counts[(0, T0 + dt.timedelta(hours=3))] == 1
+    assert counts.get((1, T0 + dt.timedelta(minutes=1)), 0) in (0, 1)
+
+    stream_topics.compacted_view(spark, src, f"{scratch}/view", f"{scratch}/ck3",
+                                 topic="user-events", max_files_per_trigger=1)
+    assert stream_topics.read_compacted_view(spark, f"{scratch}/view").count() == 0

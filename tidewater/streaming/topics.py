@@ -164,14 +164,15 @@ VIEW_SCHEMA = T.StructType([
 
 def compacted_view(spark: SparkSession, source: str, view_root: str, checkpoint: str,
                    topic: str = COMPACTED_TOPIC, available_now: bool = True,
-                   deadline_seconds: float | None = None) -> StreamingQuery:
+                   deadline_seconds: float | None = None,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the latest message per (topic, part_id, key) and rewrite the view every batch.
 
     The state store holds one row per key (delete markers included, so an older message that
     arrives late cannot bring a deleted key back); each batch writes a new view version and
     drops the version before the previous one that this query wrote.
     """
-    keyed = topic_stream(spark, source).where(
+    keyed = topic_stream(spark, source, max_files_per_trigger).where(
         (F.col("topic") == topic) & F.col("msg_key").isNotNull())
     latest = keyed.groupBy("topic", "part_id", "msg_key").agg(
         F.max_by(F.struct("log_offset", "ts", "msg_value"), F.col("log_offset")).alias("m"))
@@ -203,12 +204,14 @@ def read_compacted_view(spark: SparkSession, view_root: str) -> DataFrame:
 
 def dedup_events(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                  horizon: str = "1 hour", available_now: bool = True,
-                 deadline_seconds: float | None = None) -> StreamingQuery:
+                 deadline_seconds: float | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit each (topic, uuid) once; copies more than ``horizon`` apart in ts may repeat.
 
     State is kept per (topic, uuid) only within the event-time horizon, so it stays bounded.
     """
-    events = decode_events(classify_messages(topic_stream(spark, source)))
+    events = decode_events(classify_messages(topic_stream(spark, source,
+                                                          max_files_per_trigger)))
     deduped = (events.where(F.col("uuid").isNotNull()).withWatermark("ts", horizon)
                .dropDuplicatesWithinWatermark(["topic", "uuid"]))
     cols = ["topic", "uuid", "part_id", "log_offset", "ts"] + [
@@ -227,13 +230,14 @@ THROUGHPUT_SCHEMA = T.StructType([
 
 def topic_throughput(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                      lateness: str = "15 minutes", available_now: bool = True,
-                     deadline_seconds: float | None = None) -> StreamingQuery:
+                     deadline_seconds: float | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Messages per (topic, partition, minute of ts), each minute emitted once it is final.
 
     The watermark trails the greatest ts seen by ``lateness``; copies of a message are dropped
     by address within that horizon, and messages later than it are left out.
     """
-    messages = (topic_stream(spark, source).withWatermark("ts", lateness)
+    messages = (topic_stream(spark, source, max_files_per_trigger).withWatermark("ts", lateness)
                 .dropDuplicates(["topic", "part_id", "log_offset", "ts"]))
     counts = messages.groupBy("topic", "part_id", F.window("ts", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"))
