@@ -149,9 +149,11 @@ GROUP BY source_file"""
 def _file_audit_sql(table: str, key: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, source_file, CAST(sum(copies) AS BIGINT) AS row_count,
-       CAST(count(*) AS BIGINT) AS distinct_rows, CAST(count(DISTINCT uid) AS BIGINT) AS distinct_uids,
+       CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(count(DISTINCT uid) AS BIGINT) AS distinct_uids,
        CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
-       CAST(coalesce(sum(CASE WHEN user_id IS NULL THEN copies END), 0) AS BIGINT) AS null_user_rows,
+       CAST(coalesce(sum(CASE WHEN user_id IS NULL THEN copies END), 0) AS BIGINT)
+           AS null_user_rows,
        CAST(count(DISTINCT dt_current_timestamp) AS BIGINT) AS distinct_times,
        CAST((SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table} t2
                                     WHERE t2.source_file = g.source_file)) AS BIGINT)
@@ -188,7 +190,8 @@ FROM (SELECT table_name, source_file, make_timestamp(min(dt_current_timestamp) *
       FROM {_TAGGED} GROUP BY table_name, source_file) t
 WHERE landed_at > produced_at + INTERVAL 1 HOUR"""
 
-LOAD_RETENTION_SQL = f"""WITH {_LOADS.replace(_TAGGED, "(SELECT 'device' AS table_name, * FROM device)")},
+_DEVICE_LOADS = _LOADS.replace(_TAGGED, "(SELECT 'device' AS table_name, * FROM device)")
+LOAD_RETENTION_SQL = f"""WITH {_DEVICE_LOADS},
 seq AS (SELECT source_file, landed_at,
                lead(landed_at) OVER (ORDER BY landed_at, source_file) AS next_landed_at
         FROM loads),

@@ -272,7 +272,8 @@ REVIEW_ORPHANS_SQL = f"""
 SELECT review_id, business_id, user_id,
        CASE WHEN nb AND nu THEN 'both' WHEN nb THEN 'business' ELSE 'user' END AS missing
 FROM (SELECT r.review_id, r.business_id, r.user_id,
-             r.business_id NOT IN (SELECT business_id FROM business WHERE business_id IS NOT NULL) AS nb,
+             r.business_id NOT IN (SELECT business_id FROM business
+                                   WHERE business_id IS NOT NULL) AS nb,
              r.user_id NOT IN (SELECT user_id FROM reviewer WHERE user_id IS NOT NULL) AS nu
       FROM {_DISTINCT_REVIEWS} r) t
 WHERE nb OR nu"""
