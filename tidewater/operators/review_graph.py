@@ -57,16 +57,30 @@ def _changed(old: DataFrame, new: DataFrame) -> bool:
     return not diff.where(F.col("__old").isNull() | F.col("__new").isNull()).isEmpty()
 
 
+def _fingerprint(edges: DataFrame) -> tuple[int, int]:
+    """Row count and sum of row hashes: equal sets give equal fingerprints."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+    return int(row["n"]), int(row["h"] or 0)
+
+
 def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label): label is the least node of the node's component."""
+    """(node, label): label is the least node of the node's component.
+
+    A round that leaves the edge set unchanged ends the loop.  Each round compares a
+    fingerprint (a cheap scan of the checkpointed edges); only when fingerprints match is the
+    exact comparison (a join of the two edge sets) run.
+    """
     checkpoint_root(edges.sparkSession)
     current = edges.select("a", "b").checkpoint()
+    current_print = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        if not _changed(current, nxt):
+        nxt_print = _fingerprint(nxt)
+        if nxt_print == current_print and not _changed(current, nxt):
             current = nxt
             break
-        current = nxt
+        current, current_print = nxt, nxt_print
     else:
         raise RuntimeError("connected components did not converge")
     adj = _both_ways(current)
