@@ -166,3 +166,39 @@ def test_rerunning_one_hourly_run_leaves_every_run_unchanged(spark, scratch):
     after = {h: sorted(medallion.gold_of_run(spark, scratch, h).collect(), key=str)
              for h in hours}
     assert after == before and all(len(v) == 1 for v in after.values())
+
+
+def test_flagship_gold_and_catalog_plans_match_sql(spark, data_dir, scratch):
+    import os
+
+    from tidewater.plans import catalog_loads
+    from tidewater.sources.tables import read_table
+    from tidewater.testing import compare
+    tables = os.path.join(data_dir, "sf0.01")
+    dev, sub = read_table(spark, tables, "device"), read_table(spark, tables, "subscription")
+    stamp = dt.datetime(2024, 6, 30, 23, 30, tzinfo=dt.timezone.utc)
+    micros = int(stamp.timestamp()) * 1_000_000
+    sql = medallion.medallion_gold_sql(micros)
+    gold = medallion.medallion_refresh(spark, dev, sub, f"{scratch}/zones", stamp)
+    only_spark, only_sql = compare(gold, sql, tables)
+    assert not only_spark and not only_sql
+    plans = catalog_loads.catalog_enrich_append(
+        spark, dev, sub, f"t_plans_{abs(hash(scratch)) % 10**8}", runs=2,
+        as_of=[stamp] * 2, location=f"{scratch}/db")
+    doubled = f"SELECT plan, price, importance, model, event_time FROM ({sql}) UNION ALL " \
+              f"SELECT plan, price, importance, model, event_time FROM ({sql})"
+    only_spark, only_sql = compare(plans, doubled, tables)
+    assert not only_spark and not only_sql
+
+
+def test_preview_is_a_sub_multiset_of_the_review_table(spark, data_dir):
+    import os
+    from collections import Counter
+
+    from tidewater import jobs
+    from tidewater.sources.tables import read_table
+    tables = os.path.join(data_dir, "sf0.001")
+    preview = jobs.preview_rows(spark, tables).collect()
+    table = Counter(tuple(r) for r in read_table(spark, tables, "review").collect())
+    assert len(preview) == min(10, sum(table.values()))
+    assert not Counter(tuple(r) for r in preview) - table

@@ -195,3 +195,18 @@ FROM s JOIN d ON s.user_id = d.user_id"""
 
 
 HOURLY_REFRESH_REPLAY_SQL = _hourly_sql()
+
+
+def medallion_gold_sql(as_of_micros: int) -> str:
+    """Gold of a full refresh stamped at ``as_of_micros`` (epoch microseconds, UTC), in DuckDB SQL.
+
+    A function rather than a constant because gold carries the processing time.
+    """
+    from tidewater.functions.plans import plan_importance_sql, plan_price_sql
+    stamp = f"make_timestamp(CAST({int(as_of_micros)} AS BIGINT))"
+    return f"""
+WITH d AS (SELECT DISTINCT user_id, model, dt_current_timestamp FROM device),
+     s AS (SELECT DISTINCT user_id, plan, status, dt_current_timestamp FROM subscription)
+SELECT s.plan, {plan_price_sql("s.plan")} AS price, {plan_importance_sql("s.plan")} AS importance,
+       d.model, {stamp} AT TIME ZONE 'UTC' AS event_time, CAST({stamp} AS DATE) AS date
+FROM s JOIN d ON s.user_id = d.user_id"""
