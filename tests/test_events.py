@@ -41,17 +41,19 @@ def test_decode_types_fields_and_quarantines_bad_values(spark):
         ("user-events", 0, 6, None, None),                           # delete marker
         ("user-events", 0, 7, None, _event(dt_current_timestamp="2024-05-02T20:40:10",
                                            uuid="u-4", extra_field=1)),
+        ("user-events", 0, 8, None, _event(uuid="u-5") + b" junk"),   # text after the object
+        ("user-events", 0, 10, None, b" " + _event(uuid="u-6") + b"\n"),
     ]
     log = _topic(spark, rows)
     events = {r.log_offset: r for r in topics.event_decode(log).collect()}
-    assert sorted(events) == [0, 1, 2, 7]
+    assert sorted(events) == [0, 1, 2, 7, 10]
     assert events[0].user_id == 1 and events[0].date_birth == dt.date(1990, 2, 3)
     assert events[0].dt_current_timestamp == dt.datetime(2024, 5, 2, 20, 40, 10, 652698)
     assert events[1].user_id is None and events[1].uuid == "u-2"
     assert events[2].user_id is None and events[2].date_birth is None
     assert events[7].dt_current_timestamp == dt.datetime(2024, 5, 2, 20, 40, 10)
     bad = sorted(r.log_offset for r in topics.event_quarantine(log).collect())
-    assert bad == [3, 4, 5]
+    assert bad == [3, 4, 5, 8]
 
 
 def test_wire_text_parses_back_to_the_same_values(spark):

@@ -55,9 +55,14 @@ def value_text(value: Column | str = "msg_value") -> Column:
 
 
 def is_valid_event_text(text: Column) -> Column:
-    """Non-null, valid UTF-8 and a JSON object."""
+    """Non-null, valid UTF-8 and a JSON object.
+
+    The JSON parser stops after the first complete value, so text after the closing brace is
+    rejected separately: only JSON white space may follow it.
+    """
     return (text.isNotNull() & F.is_valid_utf8(text)
-            & F.json_object_keys(text).isNotNull())
+            & F.json_object_keys(text).isNotNull()
+            & text.rlike(r"\}[ \t\r\n]*$"))
 
 
 def typed_event_columns(text: Column) -> list[Column]:
