@@ -137,3 +137,16 @@ def test_generated_events_are_repeatable_and_round_trip(spark, scratch):
     fields = list(EVENT_FIELDS)
     assert sorted(tuple(r[f] for f in fields) for r in back.collect()) == \
         sorted(tuple(r[f] for f in fields) for r in rows)
+
+
+def test_round_trip_through_a_topic_copy_and_a_stream(spark, data_dir):
+    import os
+
+    from tidewater import jobs
+    tables = os.path.join(data_dir, "sf0.001")
+    back = jobs.event_round_trip(spark, tables, partitions=3).collect()
+    sent = jobs.event_decode(spark, tables).where(F.col("topic") == "user-events").collect()
+    fields = list(EVENT_FIELDS)
+    assert sorted((tuple(r[f] for f in fields) for r in back), key=repr) == \
+        sorted((tuple(r[f] for f in fields) for r in sent), key=repr)
+    assert {r.part_id for r in back} <= {0, 1, 2}

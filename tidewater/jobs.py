@@ -473,3 +473,14 @@ def stream_landing_enrich(spark: SparkSession, tables_dir: str,
                                      table_stream(spark, tables_dir, "subscription"),
                                      dirs["out"], dirs["checkpoint"], pair_within)
     return spark.read.schema(LANDING_PAIRS_SCHEMA).parquet(dirs["out"])
+
+
+def event_round_trip(spark: SparkSession, tables_dir: str, topic: str = "user-events-replay",
+                     partitions: int = 4) -> DataFrame:
+    """Publish the main topic's events to a topic copy, then consume that copy as a stream."""
+    events = _events(spark, tables_dir).where(F.col("topic") == topics.MAIN_TOPIC)
+    root = new_run_dir(spark, "round_trip")
+    event_publish.publish(events, f"{root}/topic", topic, partitions)
+    stream_topics.ingest_events(spark, f"{root}/topic", f"{root}/events", f"{root}/quarantine",
+                                f"{root}/checkpoint")
+    return stream_topics.read_events(spark, f"{root}/events")
