@@ -193,3 +193,19 @@ def test_multi_batch_streams_keep_their_laws(spark, scratch):
     stream_topics.compacted_view(spark, src, f"{scratch}/view", f"{scratch}/ck3",
                                  topic="user-events", max_files_per_trigger=1)
     assert stream_topics.read_compacted_view(spark, f"{scratch}/view").count() == 0
+
+
+def test_published_stream_has_contiguous_offsets_across_batches(spark, scratch):
+    src = f"{scratch}/src"
+    for start in (0, 4, 9):
+        _land(spark, src, _msgs(range(start, start + 4)))
+    events = topics.decode_events(topics.classify_messages(
+        file_stream(spark, src, ENVELOPE_SCHEMA, max_files_per_trigger=1)))
+    stream_topics.publish_stream(events, f"{scratch}/copy", "copy", 2, f"{scratch}/ck")
+    copy = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{scratch}/copy").collect()
+    assert len(copy) == 12
+    for part in {r.part_id for r in copy}:
+        offsets = sorted(r.log_offset for r in copy if r.part_id == part)
+        assert offsets == list(range(len(offsets)))
+    sent = sorted(json.loads(r.msg_value)["uuid"] for r in copy)
+    assert sent == sorted(f"e0-{o}" for o in list(range(0, 8)) + list(range(9, 13)))

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.events import EVENT_SCHEMA, MESSAGE_KEY, value_text
 from tidewater.operators.consumers import log_ends
-from tidewater.operators.topics import (COMPACTED_TOPIC, classify_messages, decode_events)
+from tidewater.operators.topics import (COMPACTED_TOPIC, classify_messages, decode_events,
+                                        publish_messages)
 from tidewater.sources.tables import ENVELOPE_SCHEMA
 from tidewater.operators import topics as _batch_sql
 from tidewater.streaming.runner import run
@@ -275,3 +276,41 @@ SELECT topic, part_id, time_bucket(INTERVAL 1 MINUTE, ts) AS ts_minute,
        CAST(count(*) AS BIGINT) AS messages
 FROM (SELECT DISTINCT topic, part_id, log_offset, ts FROM topic_log) m
 GROUP BY 1, 2, 3"""
+
+
+# -------------------------------------------------------------------------------- publishing
+
+def publish_stream(events: DataFrame, topic_path: str, topic: str, partitions: int,
+                   checkpoint: str, keyed: bool = False, available_now: bool = True,
+                   deadline_seconds: float | None = None) -> StreamingQuery:
+    """Publish a stream of decoded events to the topic copy at ``topic_path``.
+
+    Each micro-batch continues every partition's offsets from the copy's current log end (one
+    row per partition, so reading it is bounded), and records a marker once its messages are
+    written; a batch replayed after a failure finds its marker and writes nothing.  A failure
+    between the append and the marker can repeat that batch's messages, as with a broker's
+    at-least-once sink.
+    """
+    spark = events.sparkSession
+    ensure_table(spark, topic_path, ENVELOPE_SCHEMA)
+    markers = f"{checkpoint}/published"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if f"batch={batch_id}" in list_subdirs(spark, markers):
+            return
+        current = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic_path).where(
+            F.col("topic") == topic)
+        ends = {(r["part_id"]): r["end"] for r in current.groupBy("part_id")
+                .agg((F.max("log_offset") + 1).alias("end")).collect()}
+        base = F.create_map(*[x for p, e in ends.items() for x in (F.lit(p), F.lit(e))]) \
+            if ends else None
+        messages = publish_messages(batch, topic, partitions, keyed)
+        if base is not None:
+            start = F.coalesce(F.element_at(base, F.col("part_id")), F.lit(0))
+            messages = messages.withColumn("log_offset", F.col("log_offset") + start)
+        messages.write.mode("append").partitionBy("topic", "part_id").parquet(topic_path)
+        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
+            f"{markers}/batch={batch_id}")
+
+    writer = events.writeStream.foreachBatch(write)
+    return run(writer, checkpoint, deadline_seconds, available_now)
