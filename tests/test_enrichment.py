@@ -202,3 +202,14 @@ def test_preview_is_a_sub_multiset_of_the_review_table(spark, data_dir):
     table = Counter(tuple(r) for r in read_table(spark, tables, "review").collect())
     assert len(preview) == min(10, sum(table.values()))
     assert not Counter(tuple(r) for r in preview) - table
+
+
+def test_existing_catalog_rows_survive_a_new_load(spark, scratch):
+    from tidewater.plans import catalog_loads
+    dev = device_rows(spark, [{"user_id": 1}])
+    sub = subscription_rows(spark, [{"user_id": 1}, {"user_id": 2}])
+    db = f"t_survive_{abs(hash(scratch)) % 10**8}"
+    catalog_loads.catalog_ingest(spark, dev, sub, db, location=scratch).collect()
+    counts = catalog_loads.catalog_ingest(spark, dev, sub, db, location=scratch)
+    assert {r.table_name: r.row_count for r in counts.collect()} == {"device": 2,
+                                                                     "subscription": 4}

@@ -209,3 +209,18 @@ def test_published_stream_has_contiguous_offsets_across_batches(spark, scratch):
         assert offsets == list(range(len(offsets)))
     sent = sorted(json.loads(r.msg_value)["uuid"] for r in copy)
     assert sent == sorted(f"e0-{o}" for o in list(range(0, 8)) + list(range(9, 13)))
+
+
+def test_continuous_ingest_stops_cleanly_at_its_deadline(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/e", f"{scratch}/ck"
+    _land(spark, src, _msgs(range(6)))
+    start = time.time()
+    query = stream_topics.ingest_events(spark, src, out, f"{scratch}/q", ck,
+                                        deadline_seconds=6, available_now=False)
+    assert not query.isActive and time.time() - start >= 6
+    assert sorted(r.log_offset for r in stream_topics.read_events(spark, out).collect()) == \
+        list(range(6))
+    # the saved position means a restart has nothing left to do
+    _land(spark, src, _msgs(range(6, 8)))
+    stream_topics.ingest_events(spark, src, out, f"{scratch}/q", ck)
+    assert stream_topics.read_events(spark, out).count() == 8
