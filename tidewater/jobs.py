@@ -160,6 +160,12 @@ def business_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.business_review_stats(review, business)
 
 
+def business_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business: distinct reviews at each star rating and without stars."""
+    review, business = _tables(spark, tables_dir, "review", "business")
+    return reviews.business_star_histogram(review, business)
+
+
 def business_review_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored business review counts against the distinct reviews present."""
     review, business = _tables(spark, tables_dir, "review", "business")

@@ -91,6 +91,24 @@ def business_review_stats(review: DataFrame, business: DataFrame) -> DataFrame:
         "first_review", "last_review")
 
 
+def business_star_histogram(review: DataFrame, business: DataFrame) -> DataFrame:
+    """Per business row: distinct reviews at each star rating 1-5 and without stars.
+
+    The pivot values are fixed, so Spark needs no extra pass to find them; ratings outside 1-5
+    count in no column but in ``reviews``.
+    """
+    reviews = distinct_reviews(review.select("review_id", "business_id", "stars"))
+    counts = reviews.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[F.count(F.when(F.col("stars") == k, F.lit(1))).alias(f"stars_{k}")
+          for k in range(1, 6)],
+        F.count(F.when(F.col("stars").isNull(), F.lit(1))).alias("no_stars"))
+    joined = business.select("business_id", "name").join(counts, "business_id", "left")
+    cols = ["reviews"] + [f"stars_{k}" for k in range(1, 6)] + ["no_stars"]
+    return joined.select("business_id", "name",
+                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
 def business_review_count_drift(review: DataFrame, business: DataFrame) -> DataFrame:
     """Stored review_count against the distinct reviews present, per business row."""
     counts = (distinct_reviews(review.select("review_id", "business_id"))
@@ -328,3 +346,12 @@ SELECT l.category, CAST(count(DISTINCT l.business_id) AS BIGINT) AS businesses,
        CAST(count(r.review_id) AS BIGINT) AS reviews, avg(r.stars) AS avg_stars
 FROM listed l LEFT JOIN {_DISTINCT_REVIEWS} r ON r.business_id = l.business_id
 GROUP BY l.category"""
+
+BUSINESS_STAR_HISTOGRAM_SQL = f"""
+SELECT b.business_id, b.name, CAST(count(r.review_id) AS BIGINT) AS reviews,
+       {", ".join(f"CAST(count(*) FILTER (WHERE r.stars = {k}) AS BIGINT) AS stars_{k}"
+                  for k in range(1, 6))},
+       CAST(count(*) FILTER (WHERE r.review_id IS NOT NULL AND r.stars IS NULL) AS BIGINT)
+           AS no_stars
+FROM business b LEFT JOIN {_DISTINCT_REVIEWS} r ON r.business_id = b.business_id
+GROUP BY b.business_id, b.name"""
