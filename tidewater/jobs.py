@@ -366,6 +366,12 @@ def consumer_group_lag_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     return consumers.consumer_group_lag_totals(consumer_lag(spark, tables_dir))
 
 
+def consumer_commit_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group and partition: commits and the gaps between them."""
+    (offsets,) = _tables(spark, tables_dir, "consumer_offsets")
+    return consumers.consumer_commit_cadence(offsets)
+
+
 def consumer_commit_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits that moved a consumer group's position backwards."""
     (offsets,) = _tables(spark, tables_dir, "consumer_offsets")

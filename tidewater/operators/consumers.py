@@ -59,6 +59,23 @@ def consumer_commit_rewinds(consumer_offsets: DataFrame) -> DataFrame:
                           .alias("rewound_by"))
 
 
+def consumer_commit_cadence(consumer_offsets: DataFrame) -> DataFrame:
+    """Per group and partition: distinct commits, first and last, and gaps between commits.
+
+    Gaps are seconds between consecutive distinct commits in (committed_at, committed_offset)
+    order; a partition with one commit has no gap (NULL).
+    """
+    commits = consumer_offsets.distinct().withColumn("at_us", F.unix_micros("committed_at"))
+    scanned = ordered_scan(commits, ["group_id", "topic", "part_id"],
+                           ["committed_at", "committed_offset"], utc_hour_start("committed_at"),
+                           lag={"at_us": "previous_us"})
+    gap = (F.col("at_us") - F.col("previous_us")) / 1_000_000.0
+    return scanned.groupBy("group_id", "topic", "part_id").agg(
+        F.count(F.lit(1)).alias("commits"), F.min("committed_at").alias("first_commit"),
+        F.max("committed_at").alias("last_commit"), F.avg(gap).alias("avg_gap_seconds"),
+        F.max(gap).alias("max_gap_seconds"))
+
+
 def delivered_events(events: DataFrame) -> DataFrame:
     """Per (topic, uuid) found in the topic: the least (part_id, log_offset) holding it."""
     first = F.min(F.struct("part_id", "log_offset"))
@@ -120,6 +137,16 @@ SELECT group_id, topic, CAST(count(*) AS BIGINT) AS partition_count,
        CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS negative_lag
 FROM ({CONSUMER_LAG_SQL}) l GROUP BY group_id, topic"""
 
+CONSUMER_COMMIT_CADENCE_SQL = """
+SELECT group_id, topic, part_id, CAST(count(*) AS BIGINT) AS commits,
+       min(committed_at) AS first_commit, max(committed_at) AS last_commit,
+       avg(gap) AS avg_gap_seconds, max(gap) AS max_gap_seconds
+FROM (SELECT *, (epoch_us(committed_at) - epoch_us(lag(committed_at) OVER (
+                     PARTITION BY group_id, topic, part_id
+                     ORDER BY committed_at, committed_offset))) / 1e6 AS gap
+      FROM (SELECT DISTINCT * FROM consumer_offsets) d) t
+GROUP BY group_id, topic, part_id"""
+
 CONSUMER_COMMIT_REWINDS_SQL = """
 SELECT group_id, topic, part_id, committed_at, previous_offset, committed_offset,
        previous_offset - committed_offset AS rewound_by
