@@ -224,3 +224,23 @@ def test_continuous_ingest_stops_cleanly_at_its_deadline(spark, scratch):
     _land(spark, src, _msgs(range(6, 8)))
     stream_topics.ingest_events(spark, src, out, f"{scratch}/q", ck)
     assert stream_topics.read_events(spark, out).count() == 8
+
+
+def test_ingest_equals_batch_decode_however_split_and_restarted(spark, scratch, data_dir):
+    import os
+
+    from tidewater.sources.tables import read_table
+    log = read_table(spark, os.path.join(data_dir, "sf0.001"), "topic_log")
+    src, out, ck = f"{scratch}/src", f"{scratch}/e", f"{scratch}/ck"
+    slices = [log.where(F.pmod(F.xxhash64("topic", "part_id", "log_offset"), F.lit(4)) == i)
+              for i in (2, 0, 3, 1)]
+    copies = log.where(F.col("log_offset") % 7 == 0)       # at-least-once copies, later files
+    for part in slices[:2]:
+        part.write.mode("append").parquet(src)
+    stream_topics.ingest_events(spark, src, out, f"{scratch}/q", ck, max_files_per_trigger=1)
+    for part in slices[2:] + [copies]:
+        part.write.mode("append").parquet(src)
+    stream_topics.ingest_events(spark, src, out, f"{scratch}/q", ck, max_files_per_trigger=1)
+    got = sorted(map(tuple, stream_topics.read_events(spark, out).collect()), key=repr)
+    want = sorted(map(tuple, topics.event_decode(log).collect()), key=repr)
+    assert got == want
