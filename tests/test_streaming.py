@@ -244,3 +244,20 @@ def test_ingest_equals_batch_decode_however_split_and_restarted(spark, scratch,
     got = sorted(map(tuple, stream_topics.read_events(spark, out).collect()), key=repr)
     want = sorted(map(tuple, topics.event_decode(log).collect()), key=repr)
     assert got == want
+
+
+def test_compacted_view_equals_batch_whatever_the_arrival_order(spark, scratch, data_dir):
+    import os
+
+    from tidewater.sources.tables import read_table
+    log = read_table(spark, os.path.join(data_dir, "sf0.01"), "topic_log")
+    src = f"{scratch}/src"
+    for i in (1, 2, 0):
+        log.where(F.pmod(F.xxhash64("log_offset"), F.lit(3)) == i).write.mode("append") \
+            .parquet(src)
+    stream_topics.compacted_view(spark, src, f"{scratch}/view", f"{scratch}/ck",
+                                 max_files_per_trigger=1)
+    got = stream_topics.read_compacted_view(spark, f"{scratch}/view").collect()
+    want = topics.latest_per_key(log).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert len(got) > 0
