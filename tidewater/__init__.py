@@ -7,7 +7,8 @@ Subpackages:
 * ``operators`` -- DataFrame -> DataFrame building blocks and reports.
 * ``plans``     -- end-to-end batch pipelines (medallion refresh, catalog loads, review table).
 * ``streaming`` -- Structured Streaming jobs over topic copies and landing folders.
-* ``jobs``      -- one function per report, taking ``(spark, tables_dir)``.
+* ``jobs``      -- one function per report, taking ``(spark, tables_dir)``;
+  ``python -m tidewater`` lists and runs them.
 """
 
 __version__ = "0.1.0"
