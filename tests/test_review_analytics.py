@@ -98,3 +98,15 @@ def test_wide_table_as_sql_over_views_equals_the_dataframe_form(spark, data_dir)
     assert as_sql.columns == as_df.columns == list(reviews.WIDE_REVIEW_COLUMNS)
     assert sorted(map(tuple, as_sql.collect()), key=str) == \
         sorted(map(tuple, as_df.collect()), key=str)
+
+
+def test_saved_star_model_scores_new_reviews_like_the_fitted_one(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "sf0.001")
+    review = read_table(spark, tables, "review")
+    path = str(tmp_path / "model")
+    scored = review_text.review_stars_from_text(review, path)
+    held = reviews.distinct_reviews(review).where(review_text.holdout_flag(F.col("review_id"))
+                                                  & F.col("stars").isNotNull())
+    again = review_text.score_reviews(path, held)
+    assert {r.review_id: r.predicted_stars for r in again.collect()} == \
+        {r.review_id: r.predicted_stars for r in scored.collect()}
