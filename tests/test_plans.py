@@ -11,7 +11,7 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 EXECUTING = {"event_stream_ingest", "stream_bounded_ingest", "stream_latest_per_key",
              "stream_event_dedup", "stream_topic_throughput", "stream_review_enrich",
              "stream_landing_enrich", "event_round_trip", "review_stars_from_text",
-             "review_text_clusters", "review_graph_components"}
+             "review_text_clusters", "review_graph_components", "business_predicted_stars"}
 
 
 @pytest.mark.parametrize("name", sorted(set(available_jobs()) - EXECUTING))

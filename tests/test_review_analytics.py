@@ -110,3 +110,15 @@ def test_saved_star_model_scores_new_reviews_like_the_fitted_one(spark, data_dir
     again = review_text.score_reviews(path, held)
     assert {r.review_id: r.predicted_stars for r in again.collect()} == \
         {r.review_id: r.predicted_stars for r in scored.collect()}
+
+
+def test_predicted_stars_per_business_cover_every_reviewed_business(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "sf0.001")
+    review = read_table(spark, tables, "review")
+    out = {r.business_id: r for r in
+           review_text.business_predicted_stars(review, str(tmp_path / "m")).collect()}
+    exact = {r.business_id: r["count"] for r in
+             reviews.distinct_reviews(review).groupBy("business_id").count().collect()}
+    assert {b: r.reviews for b, r in out.items()} == exact
+    assert all(1.0 <= r.predicted_avg_stars <= 5.0 for r in out.values())
+    assert all(r.agreement is None or 0.0 <= r.agreement <= 1.0 for r in out.values())

@@ -262,6 +262,12 @@ def review_stars_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_text.review_stars_from_text(review, new_run_dir(spark, "star_model"))
 
 
+def business_predicted_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business: stored against text-predicted mean stars, scored with the saved model."""
+    (review,) = _tables(spark, tables_dir, "review")
+    return review_text.business_predicted_stars(review, new_run_dir(spark, "star_model"))
+
+
 def review_text_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Theme clusters of review text, with each theme's strongest words."""
     (review,) = _tables(spark, tables_dir, "review")
