@@ -166,7 +166,7 @@ def state_monthly_reviews(review: DataFrame, business: DataFrame) -> DataFrame:
     joined = per_bm.join(business.select("business_id", "state"), "business_id", "inner")
     return joined.groupBy("state", "review_month").agg(
         F.sum("n").cast("bigint").alias("reviews"),
-        (F.sum("stars_sum") / F.sum("stars_n")).alias("avg_stars"),
+        F.try_divide(F.sum("stars_sum"), F.sum("stars_n")).alias("avg_stars"),
         F.count(F.lit(1)).alias("businesses"))
 
 
@@ -217,7 +217,7 @@ def reviewer_tenure_cohorts(review: DataFrame, reviewer: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("reviewers"),
         F.count(F.when(F.col("n") > 0, F.lit(1))).alias("active_reviewers"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"),
-        (F.sum("stars_sum") / F.sum("stars_n")).alias("avg_stars"))
+        F.try_divide(F.sum("stars_sum"), F.sum("stars_n")).alias("avg_stars"))
 
 
 def city_spelling_variants(business: DataFrame) -> DataFrame:
@@ -246,7 +246,7 @@ def category_review_stats(review: DataFrame, business: DataFrame) -> DataFrame:
     return joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("businesses"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("reviews"),
-        (F.sum("stars_sum") / F.sum("stars_n")).alias("avg_stars"))
+        F.try_divide(F.sum("stars_sum"), F.sum("stars_n")).alias("avg_stars"))
 
 
 # ------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -158,7 +158,7 @@ def event_field_nulls(events: DataFrame) -> DataFrame:
                             F.expr(f"stack({len(EVENT_FIELDS)}, {pairs}) AS (field, null_values)"))
     return long.select("topic", "field", "events",
                        F.col("null_values").cast("bigint").alias("null_values"),
-                       (F.col("null_values") / F.col("events")).alias("null_share"))
+                       F.try_divide(F.col("null_values"), F.col("events")).alias("null_share"))
 
 
 def approx_distinct_event_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
