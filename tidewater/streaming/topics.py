@@ -8,6 +8,8 @@
 * ``compacted_view``: the latest message per key, rewritten after every batch.
 * ``dedup_events``: each (topic, uuid) once, within a one-hour event-time horizon.
 * ``topic_throughput``: messages per partition and minute, emitted once a minute is final.
+* ``publish_stream``: publish a stream of events to a topic copy, offsets contiguous per
+  partition across micro-batches.
 """
 
 from __future__ import annotations
@@ -18,11 +20,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.events import EVENT_SCHEMA, MESSAGE_KEY, value_text
+from tidewater.operators import topics as _batch_sql
 from tidewater.operators.consumers import log_ends
 from tidewater.operators.topics import (COMPACTED_TOPIC, classify_messages, decode_events,
                                         publish_messages)
 from tidewater.sources.tables import ENVELOPE_SCHEMA
-from tidewater.operators import topics as _batch_sql
 from tidewater.streaming.runner import run
 from tidewater.streaming.sources import topic_stream
 from tidewater.streaming.tables import (append_new, ensure_table, list_subdirs,
