@@ -122,3 +122,13 @@ def test_predicted_stars_per_business_cover_every_reviewed_business(spark, data_
     assert {b: r.reviews for b, r in out.items()} == exact
     assert all(1.0 <= r.predicted_avg_stars <= 5.0 for r in out.values())
     assert all(r.agreement is None or 0.0 <= r.agreement <= 1.0 for r in out.values())
+
+
+def test_sketches_hold_on_tables_with_nulls_and_repeats(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    if not os.path.isdir(tables):
+        pytest.skip("no odd tables")
+    review = read_table(spark, tables, "review")
+    test_distinct_reviewer_estimates_are_exact_when_small_and_close_otherwise(spark, review)
+    test_length_quantiles_are_within_one_percent_of_rank(spark, review)
+    test_heavy_businesses_are_exactly_those_over_the_threshold(spark, review)
