@@ -261,3 +261,16 @@ def test_compacted_view_equals_batch_whatever_the_arrival_order(spark, scratch,
     want = topics.latest_per_key(log).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
     assert len(got) > 0
+
+
+def test_compacted_view_keeps_key_state_across_restarts(spark, scratch):
+    src, view, ck = f"{scratch}/src", f"{scratch}/view", f"{scratch}/ck"
+    _land(spark, src, [("c", 0, 0, b"1", b"one", T0), ("c", 0, 1, b"2", b"two", T0)])
+    stream_topics.compacted_view(spark, src, view, ck, topic="c")
+    first = sorted(r.msg_key for r in stream_topics.read_compacted_view(spark, view).collect())
+    # after the restart: a delete for key 1 and an older message for key 2 arriving late
+    _land(spark, src, [("c", 0, 2, b"1", None, T0), ("c", 0, 0, b"2", b"stale", T0)])
+    stream_topics.compacted_view(spark, src, view, ck, topic="c")
+    after = {r.msg_key: r.msg_value for r in
+             stream_topics.read_compacted_view(spark, view).collect()}
+    assert first == ["1", "2"] and after == {"2": b"two"}
