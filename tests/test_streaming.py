@@ -274,3 +274,25 @@ def test_compacted_view_keeps_key_state_across_restarts(spark, scratch):
     after = {r.msg_key: r.msg_value for r in
              stream_topics.read_compacted_view(spark, view).collect()}
     assert first == ["1", "2"] and after == {"2": b"two"}
+
+
+def test_review_stream_restart_neither_loses_nor_repeats(spark, scratch, data_dir):
+    import os
+
+    from tidewater.operators.reviews import review_denormalise
+    from tidewater.sources.tables import TABLE_SCHEMAS, read_table
+    tables = os.path.join(data_dir, "sf0.001")
+    review = read_table(spark, tables, "review")
+    business, reviewer = read_table(spark, tables, "business"), read_table(spark, tables,
+                                                                           "reviewer")
+    src, out, ck = f"{scratch}/reviews", f"{scratch}/out", f"{scratch}/ck"
+    half = F.pmod(F.xxhash64("review_id"), F.lit(2)) == 0
+    review.where(half).write.mode("append").parquet(src)
+    enrichment.review_enrich(file_stream(spark, src, TABLE_SCHEMAS["review"]), business,
+                             reviewer, out, ck)
+    review.where(~half).write.mode("append").parquet(src)
+    enrichment.review_enrich(file_stream(spark, src, TABLE_SCHEMAS["review"]), business,
+                             reviewer, out, ck)
+    got = spark.read.parquet(out).collect()
+    want = review_denormalise(review, business, reviewer).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
