@@ -213,3 +213,18 @@ def test_existing_catalog_rows_survive_a_new_load(spark, scratch):
     counts = catalog_loads.catalog_ingest(spark, dev, sub, db, location=scratch)
     assert {r.table_name: r.row_count for r in counts.collect()} == {"device": 2,
                                                                      "subscription": 4}
+
+
+def test_refreshing_one_hour_equals_that_run_of_the_replay(spark, scratch):
+    files = [("device_2024_3_5_9_10_0-s0.json", "subscription_2024_3_5_9_20_0-s0.json"),
+             ("device_2024_3_5_10_10_0-s1.json", "subscription_2024_3_5_10_20_0-s1.json")]
+    dev = device_rows(spark, [{"source_file": d, "model": f"M{i}", "user_id": 1}
+                              for i, (d, _) in enumerate(files)])
+    sub = subscription_rows(spark, [{"source_file": s, "plan": p, "user_id": 1}
+                                    for (_, s), p in zip(files, ("Gold", "Basic"))])
+    nine = dt.datetime(2024, 3, 5, 9, tzinfo=dt.timezone.utc)
+    one = medallion.refresh_hour(spark, dev, sub, f"{scratch}/one", nine).collect()
+    medallion.refresh_runs(spark, dev, sub, f"{scratch}/all", replace_all=True)
+    replay = medallion.gold_of_run(spark, f"{scratch}/all", medallion.run_hour_of(nine))
+    assert sorted(one, key=str) == sorted(replay.collect(), key=str)
+    assert [(r.plan, r.model) for r in one] == [("Gold", "M0")]

@@ -144,6 +144,28 @@ def refresh_runs(spark: SparkSession, device: DataFrame, subscription: DataFrame
     _write_runs(gold, paths["gold"], fmt, replace_all)
 
 
+def run_hour_of(instant) -> int:
+    """The run number (hours since the epoch, UTC) of an aware or UTC-naive datetime."""
+    import datetime as dt
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    return int(instant.timestamp()) // 3600
+
+
+def refresh_hour(spark: SparkSession, device: DataFrame, subscription: DataFrame,
+                 zone_root: str, hour, fmt: str = "parquet") -> DataFrame:
+    """One scheduled run: refresh the files landed in the UTC hour starting at ``hour``.
+
+    Only that run's partitions are rewritten; returns the run's gold.
+    """
+    run = run_hour_of(hour)
+    pick = F.col("run_hour") == F.lit(run)
+    dev = _with_run_hour(device).where(pick).drop("run_hour")
+    sub = _with_run_hour(subscription).where(pick).drop("run_hour")
+    refresh_runs(spark, dev, sub, zone_root, fmt)
+    return gold_of_run(spark, zone_root, run, fmt)
+
+
 def gold_of_run(spark: SparkSession, zone_root: str, run_hour: int,
                 fmt: str = "parquet") -> DataFrame:
     """Gold as run ``run_hour`` left it (empty when that run had no gold rows)."""
