@@ -51,6 +51,20 @@ def _sliding_least(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:-rest], h[rest:]) if rest else h
 
 
+def _segments(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Byte ranges of whole texts, or of one long text from its start on.
+
+    So a text gives the same runs wherever it stands in its block: shuffled rows come in any order.
+    """
+    text = 0
+    while text < len(offsets) - 1:
+        limit = np.searchsorted(offsets, offsets[text] + _SEGMENT, side="right") - 1
+        after = max(text + 1, int(limit))
+        for at in range(offsets[text], offsets[after], _SEGMENT):
+            yield at, min(at + _SEGMENT, int(offsets[after]))
+        text = after
+
+
 class Runs:
     """A block's runs of string starts that share their least 50-gram."""
 
@@ -60,7 +74,7 @@ class Runs:
         long = size >= LENGTH
         begins = cover(self.offsets[:-1][long], self.offsets[1:][long] - LENGTH + 1,
                        len(self.data))
-        found = [self._segment(at, begins) for at in range(0, len(self.data), _SEGMENT)]
+        found = [self._segment(at, begins[at:end]) for at, end in _segments(self.offsets)]
         found = [x for x in found if x] or [(np.zeros(0, np.int64),) * 2 +
                                             (np.zeros(0, np.uint64),) * 2]
         self.first, self.last, gram, text = map(np.concatenate, zip(*found, strict=True))
@@ -75,7 +89,6 @@ class Runs:
         self.times = np.bincount(self.which, minlength=len(one))
 
     def _segment(self, at: int, begins: np.ndarray) -> tuple | None:
-        begins = begins[at:at + _SEGMENT]
         if not begins.any():
             return None
         data = self.data[at:at + len(begins) + LENGTH - 1]
