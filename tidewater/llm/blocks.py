@@ -17,28 +17,34 @@ from pyspark.sql import functions as F
 DOCS_PER_BLOCK = 2000
 
 
-def in_blocks(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> tuple[DataFrame, int]:
-    """(doc_id, text, block) shuffled by block, and the number of blocks.
+def with_block(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK,
+               *carry: str) -> tuple[DataFrame, int]:
+    """(doc_id, text, *carry, block), and the number of blocks.
 
     Blocks are consecutive ranges of doc_id: every id of a block is below every id of the next.
     Only their limits, one number per block, reach the driver.  Null ids go to block 0.
     """
-    rows = documents.select("doc_id", "text")
+    rows = documents.select("doc_id", "text", *carry)
     n = max(1, -(-rows.count() // docs_per_block))
+    value = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
     limits: list[float] = []
     if n > 1:
         at = rows.select(F.percentile_approx(F.col("doc_id").cast("double"),
                                              [k / n for k in range(1, n)], 20 * n)).first()[0]
         limits = sorted(set(at or []))
-    rows = rows.withColumn("id_value", F.coalesce(F.col("doc_id").cast("double"),
-                                                  F.lit(float("-inf"))))
-    splits = [float("-inf"), *limits, float("inf")]
-    if limits:
-        rows = Bucketizer(splits=splits, inputCol="id_value", outputCol="range").transform(rows)
-    else:
-        rows = rows.withColumn("range", F.lit(0.0))
-    rows = rows.select("doc_id", "text", F.col("range").cast("int").alias("block"))
-    return rows.repartition("block"), len(limits) + 1
+    if not limits:
+        return rows.withColumn("block", F.lit(0)), 1
+    ranges = Bucketizer(splits=[float("-inf"), *limits, float("inf")], inputCol="id_value",
+                        outputCol="range").transform(rows.withColumn("id_value", value))
+    return ranges.select("doc_id", "text", *carry, F.col("range").cast("int").alias("block")), \
+        len(limits) + 1
+
+
+def in_blocks(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK,
+              *carry: str) -> tuple[DataFrame, int]:
+    """As ``with_block``, shuffled so that a block's rows lie together."""
+    rows, n = with_block(documents, docs_per_block, *carry)
+    return rows.repartition("block"), n
 
 
 def bucket_limits(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -78,13 +78,19 @@ def range_hash(p: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of many texts: byte range and hash of each, and where each text's words begin."""
+    """The words of many texts: byte range and hash of each, and where each text's words begin.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray):
-        inside = is_word[data]
+    ``kinds`` gives each byte value's kind; a word is a run of one kind, and kind 0 (or False)
+    parts words.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray):
+        kind = kinds[data]
+        inside = kind > 0
         first, last = inside.copy(), inside.copy()
-        first[1:] &= ~inside[:-1]
-        last[:-1] &= ~inside[1:]
+        turns = kind[1:] != kind[:-1]
+        first[1:] &= turns
+        last[:-1] &= turns
         filled = offsets[:-1] < offsets[1:]
         edge = offsets[:-1][filled]
         first[edge] = inside[edge]

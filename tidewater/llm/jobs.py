@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import (backoff_scores, decontamination, repeated_windows, suffix_dedup,
-                           token_counts)
+from tidewater.llm import (backoff_scores, decontamination, html_text, importance, jaccard_join,
+                           mixing, repeated_windows, simhash, suffix_dedup, token_counts)
 from tidewater.llm.workers import ship_package
 
 
@@ -22,6 +22,33 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 _table(spark, tables_dir, "benchmark"))
 
 
+def quality_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents importance resampling draws, given the labelled ones as a target."""
+    return importance.importance_report(_table(spark, tables_dir, "documents"),
+                                        _table(spark, tables_dir, "labels"))
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and an edited copy, and their likeness."""
+    return simhash.edit_report(_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-copy class and number of links of each document, at a similarity of 0.8."""
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus drawn anew with flatter source shares: one row for each pass over a document."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return mixing.mix_sources(documents).drop("text")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that repeat 13-word windows of earlier documents, and what is left."""
     return repeated_windows.repeat_report(_table(spark, tables_dir, "documents"))

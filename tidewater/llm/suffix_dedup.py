@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewater.llm.blocks import DOCS_PER_BLOCK, bucket_limits, in_blocks
 from tidewater.llm.hashing import cover, mix, prefix_sums, range_hash, text_bytes
@@ -310,13 +311,13 @@ def _digests(docs: pa.Table, r: Runs, removed: np.ndarray) -> pa.Table:
 def _texts(docs: pa.Table, r: Runs, removed: np.ndarray) -> pa.Table:
     kept = [x.decode("utf-8", "ignore") for x in _kept(r, removed)]
     n = np.diff(np.append(0, np.cumsum(removed))[r.offsets])
-    return pa.table({"doc_id": docs["doc_id"], "text": pa.array(kept, pa.string()),
+    return pa.table({"row": docs["row"], "text": pa.array(kept, pa.string()),
                      "n_removed": pa.array(n, pa.int64())})
 
 
-def _run(documents: DataFrame, docs_per_block: int, common: int, finish: Callable,
-         schema: str) -> DataFrame:
-    docs, n = in_blocks(documents, docs_per_block)
+def _run(documents: DataFrame, docs_per_block: int, common: int, finish: Callable, schema: str,
+         *carry: str) -> DataFrame:
+    docs, n = in_blocks(documents, docs_per_block, *carry)
     sent = docs.groupBy("block").applyInArrow(
         _send_runs(n), "bucket int, block int, grams binary, texts binary, twice binary")
     verdicts = sent.groupBy("bucket").applyInArrow(
@@ -339,5 +340,11 @@ def span_report(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK,
 
 def cut_texts(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK,
               common: int = COMMON) -> DataFrame:
-    """(doc_id, text, n_removed): the texts without their repeated strings."""
-    return _run(documents, docs_per_block, common, _texts, "doc_id long, text string, n_removed long")
+    """The documents with repeated strings cut from ``text``, and ``n_removed``, the bytes cut."""
+    others = [c for c in documents.columns if c not in ("text", "n_removed")]
+    rows = documents.select("doc_id", "text", F.struct(*others).alias("row"))
+    kind = rows.schema["row"].dataType.simpleString()
+    cut = _run(rows, docs_per_block, common, _texts,
+               f"row {kind}, text string, n_removed long", "row")
+    return cut.select(*[F.col("text" if c == "text" else f"row.`{c}`") for c in documents.columns
+                        if c != "n_removed"], "n_removed")
