@@ -1,8 +1,9 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.events import EVENT_FIELDS
+from tidewater.functions.events import EVENT_FIELDS, is_valid_event_text
 from tidewater.functions.timetext import parse_local_datetime
 from tidewater.operators import consumers, topics
 from tidewater.plans import event_publish
@@ -150,3 +151,13 @@ def test_round_trip_through_a_topic_copy_and_a_stream(spark, data_dir):
     assert sorted((tuple(r[f] for f in fields) for r in back), key=repr) == \
         sorted((tuple(r[f] for f in fields) for r in sent), key=repr)
     assert {r.part_id for r in back} <= {0, 1, 2}
+
+
+@pytest.mark.parametrize("text, valid", [
+    ('{"uuid": "a"}', True), ('{"uuid": "a\\n\\u00e9\\"}"} \n', True), ("{}", True),
+    ('{"uuid": "a"} {"uuid": "b"}', False), ('{"uuid": "a"} junk}', False),
+    ("{'uuid': 'a'}", False), ('{"uuid": "a\nb"}', False), ('{"uuid": 1, "uuid": 2}', False),
+    ('{"uuid": "a"}, {"uuid": "b"}', False), ("[{}]", False), ("1", False)])
+def test_only_one_strict_json_object_is_valid(spark, text, valid):
+    row = spark.createDataFrame([(text,)], "t string").select(is_valid_event_text(F.col("t")))
+    assert bool(row.first()[0]) == valid

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import json
 import time
 
@@ -95,6 +96,27 @@ def test_stream_dedup_emits_each_uuid_once(spark, scratch):
     assert sorted(r.uuid for r in got) == ["dup", "solo"]
 
 
+def test_stream_dedup_keeps_events_of_a_lagging_partition(spark, scratch):
+    src = f"{scratch}/src"
+    for rows in ([("user-events", 0, 0, None, _value("new"), T0 + dt.timedelta(hours=5))],
+                 [("user-events", 0, 1, None, _value("newer"), T0 + dt.timedelta(hours=6))],
+                 [("user-events", 1, 0, None, _value("old"), T0),
+                  ("user-events", 1, 1, None, _value("new"), T0 + dt.timedelta(hours=5))]):
+        _land(spark, src, rows)
+    stream_topics.dedup_events(spark, src, f"{scratch}/out", f"{scratch}/ck",
+                               max_files_per_trigger=1)
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted(r.uuid for r in got) == ["new", "newer", "old"]
+
+
+def test_an_unfinished_view_is_passed_over(spark, scratch):
+    src = f"{scratch}/src"
+    _land(spark, src, [("c", 0, 0, b"1", b"x", T0)])
+    stream_topics.compacted_view(spark, src, f"{scratch}/view", f"{scratch}/ck", "c")
+    os.makedirs(f"{scratch}/view/v=999999999999")
+    assert stream_topics.read_compacted_view(spark, f"{scratch}/view").count() == 1
+
+
 def test_throughput_counts_each_message_once(spark, scratch):
     src = f"{scratch}/src"
     rows = _msgs(range(4)) + _msgs([1])

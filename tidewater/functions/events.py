@@ -55,14 +55,17 @@ def value_text(value: Column | str = "msg_value") -> Column:
 
 
 def is_valid_event_text(text: Column) -> Column:
-    """Non-null, valid UTF-8 and a JSON object.
+    """Non-null, valid UTF-8 and one JSON object.
 
-    The JSON parser stops after the first complete value, so text after the closing brace is
-    rejected separately: only JSON white space may follow it.
+    ``json_object_keys`` stops after the first complete value and accepts single quotes and raw
+    control characters, so the text must also parse strictly and be the only element of an array.
+    An object that names a key twice is not valid, since its value would be arbitrary.
     """
     return (text.isNotNull() & F.is_valid_utf8(text)
             & F.json_object_keys(text).isNotNull()
-            & text.rlike(r"\}[ \t\r\n]*$"))
+            & text.rlike(r"\}[ \t\r\n]*$")
+            & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+            & F.try_parse_json(text).isNotNull())
 
 
 def typed_event_columns(text: Column) -> list[Column]:

@@ -95,7 +95,8 @@ def review_graph_components(review: DataFrame) -> DataFrame:
              .distinct())
     labelled = nodes.join(labels, "n", "left").select(
         "n", F.coalesce("label", "n").alias("label"))
-    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    # checkpointed, so that both sides of the join are shuffled and a giant component can be split
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     out = labelled.join(sizes, "label")
     kind = F.when(F.col("n").startswith("b:"), F.lit("business")).otherwise(F.lit("user"))
     return out.select(kind.alias("node_kind"), F.expr("substring(n, 3)").alias("node_id"),

@@ -141,11 +141,18 @@ def enrichment_unmatched(subscription: DataFrame, device: DataFrame) -> DataFram
     sub_users = subs.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     dev_users = devs.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     reason = F.when(F.col("user_id").isNull(), F.lit("null_user")).otherwise(F.lit("no_match"))
-    lost_subs = subs.join(dev_users, "user_id", "left_anti").select(
+    has_user = F.col("user_id").isNotNull()
+
+    def lost(rows: DataFrame, other_users: DataFrame) -> DataFrame:
+        # rows without a user never match; joined, they would all meet in one task
+        return rows.where(~has_user).unionByName(
+            rows.where(has_user).join(other_users, "user_id", "left_anti"))
+
+    lost_subs = lost(subs, dev_users).select(
         F.lit("subscription").alias("side"), "user_id", "plan", "status",
         F.lit(None).cast("string").alias("model"), "dt_current_timestamp",
         reason.alias("reason"))
-    lost_devs = devs.join(sub_users, "user_id", "left_anti").select(
+    lost_devs = lost(devs, sub_users).select(
         F.lit("device").alias("side"), "user_id", F.lit(None).cast("string").alias("plan"),
         F.lit(None).cast("string").alias("status"), "model", "dt_current_timestamp",
         reason.alias("reason"))

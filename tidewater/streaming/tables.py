@@ -61,6 +61,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder was written to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself."""
     jvm = spark.sparkContext._jvm

@@ -6,7 +6,7 @@
   the log end at start and keeps no position, ``group_consumer`` saves start and position for a
   named group.
 * ``compacted_view``: the latest message per key, rewritten after every batch.
-* ``dedup_events``: each (topic, uuid) once, within a one-hour event-time horizon.
+* ``dedup_events``: each (topic, uuid) once, however late it arrives.
 * ``topic_throughput``: messages per partition and minute, emitted once a minute is final.
 * ``publish_stream``: publish a stream of events to a topic copy, offsets contiguous per
   partition across micro-batches.
@@ -26,10 +26,13 @@ from tidewater.operators.topics import (COMPACTED_TOPIC, classify_messages, deco
                                         publish_messages)
 from tidewater.sources.tables import ENVELOPE_SCHEMA
 from tidewater.streaming.runner import run
+from tidewater.streaming.schemas import DEDUP_SCHEMA
 from tidewater.streaming.sources import topic_stream
-from tidewater.streaming.tables import (append_new, ensure_table, list_subdirs,
+from tidewater.streaming.tables import (append_new, ensure_table, is_complete, list_subdirs,
                                         read_appended, remove_path)
 
+FILES_PER_BATCH = 64
+
 EVENTS_TABLE_SCHEMA = T.StructType(
     [T.StructField("topic", T.StringType()), T.StructField("part_id", T.IntegerType()),
      T.StructField("log_offset", T.LongType()), T.StructField("ts", T.TimestampType())]
@@ -64,8 +67,11 @@ def _ingest_batch(events_path: str, quarantine_path: str):
 def ingest_events(spark: SparkSession, source: str, events_path: str, quarantine_path: str,
                   checkpoint: str, deadline_seconds: float | None = None,
                   available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Subscribe to the topic copy at ``source``; append typed events and quarantined values."""
+                  max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
+    """Subscribe to the topic copy at ``source``; append typed events and quarantined values.
+
+    A batch takes a limited number of files, so a backlog is committed piece by piece.
+    """
     ensure_table(spark, events_path, EVENTS_TABLE_SCHEMA)
     ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
     stream = topic_stream(spark, source, max_files_per_trigger)
@@ -146,7 +152,7 @@ def group_consumer(spark: SparkSession, source: str, group_dir: str, out_path: s
     checkpoint, so every later run continues from the saved position.
     """
     start_path = f"{group_dir}/start_positions"
-    if "start_positions" not in list_subdirs(spark, group_dir):
+    if not is_complete(spark, start_path):
         log_end_positions(spark, source).write.mode("overwrite").parquet(start_path)
     starts = spark.read.schema(START_SCHEMA).parquet(start_path)
     return consume_text(spark, source, starts, out_path, quarantine_path,
@@ -197,7 +203,9 @@ def compacted_view(spark: SparkSession, source: str, view_root: str, checkpoint:
 
 
 def read_compacted_view(spark: SparkSession, view_root: str) -> DataFrame:
-    versions = [v for v in list_subdirs(spark, view_root) if v.startswith("v=")]
+    """The newest finished version of the view; one still being written is passed over."""
+    versions = [v for v in list_subdirs(spark, view_root)
+                if v.startswith("v=") and is_complete(spark, f"{view_root}/{v}")]
     if not versions:
         return spark.createDataFrame([], VIEW_SCHEMA)
     return spark.read.schema(VIEW_SCHEMA).parquet(f"{view_root}/{versions[-1]}")
@@ -205,22 +213,30 @@ def read_compacted_view(spark: SparkSession, view_root: str) -> DataFrame:
 
 # --------------------------------------------------------------------- de-duplicated events
 
+def _dedup_batch(out_path: str):
+    columns = ["topic", "uuid", "part_id", "log_offset", "ts"] + [
+        f.name for f in EVENT_SCHEMA.fields if f.name != "uuid"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = decode_events(classify_messages(batch)).where(F.col("uuid").isNotNull())
+        first = events.select(*columns).dropDuplicates(["topic", "uuid"])
+        known = batch.sparkSession.read.schema(first.schema).parquet(out_path)
+        first.join(known.select("topic", "uuid"), ["topic", "uuid"], "left_anti") \
+            .write.mode("append").parquet(out_path)
+    return write
+
+
 def dedup_events(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                 horizon: str = "1 hour", available_now: bool = True,
-                 deadline_seconds: float | None = None,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit each (topic, uuid) once; copies more than ``horizon`` apart in ts may repeat.
+                 available_now: bool = True, deadline_seconds: float | None = None,
+                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
+    """Emit each (topic, uuid) once, however late a partition arrives.
 
-    State is kept per (topic, uuid) only within the event-time horizon, so it stays bounded.
+    A batch appends the events whose uuid the output does not hold yet, so no event is dropped for
+    its time and a batch that runs again adds nothing.
     """
-    events = decode_events(classify_messages(topic_stream(spark, source,
-                                                          max_files_per_trigger)))
-    deduped = (events.where(F.col("uuid").isNotNull()).withWatermark("ts", horizon)
-               .dropDuplicatesWithinWatermark(["topic", "uuid"]))
-    cols = ["topic", "uuid", "part_id", "log_offset", "ts"] + [
-        f.name for f in EVENT_SCHEMA.fields if f.name != "uuid"]
-    writer = (deduped.select(*cols).writeStream.format("parquet").option("path", out_path)
-              .outputMode("append"))
+    ensure_table(spark, out_path, DEDUP_SCHEMA)
+    writer = topic_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        _dedup_batch(out_path))
     return run(writer, checkpoint, deadline_seconds, available_now)
 
 
