@@ -3,7 +3,7 @@
 A byte-level BPE tokenizer first cuts a text into pre-tokens and then merges each by itself.  Before
 the scan, every vocabulary string is encoded once; those that the tokenizer's own pre-tokenizer
 keeps in one piece and that encode to one id are proven single tokens.  In the scan, a pre-token in
-that set counts 1; only the others go through the merges, once per distinct string of a batch.
+that set counts 1; only the others go through the merges, and a task remembers those it has met.
 A text holding an added token's string is encoded whole, since such strings split it in their own
 way.  Counts are those of ``tokenizers`` without begin, end or padding tokens.
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from tidewater.llm.hashing import chunks
 
 LIMIT = 1024
+REMEMBERED = 300_000  # merged pre-tokens that a task keeps at hand
 #: The pre-token pattern of byte-level BPE with its standard split.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -68,6 +69,7 @@ def _counter(definition: str) -> Callable[[list[str]], list[int]]:
     added = [t["content"] for t in parsed.get("added_tokens", [])]
     single = whole_tokens(tokenizer)
     cut = regex.compile(PRE_TOKEN).findall
+    size: dict[str, int] = {}  # tokens of pre-tokens merged so far
 
     def count(texts: list[str]) -> list[int]:
         out, left = [], []
@@ -80,8 +82,10 @@ def _counter(definition: str) -> Callable[[list[str]], list[int]]:
             rest = [p for p in pieces if p not in single]
             out.append(len(pieces) - len(rest))
             left.append(rest)
-        distinct = list({p for rest in left for p in rest})
-        size = dict(zip(distinct, merged(distinct), strict=True))
+        if len(size) > REMEMBERED:
+            size.clear()
+        new = list({p for rest in left for p in rest if p not in size})
+        size.update(zip(new, merged(new), strict=True))
         return [n + sum(map(size.__getitem__, rest)) for n, rest in zip(out, left, strict=True)]
     return count
 
