@@ -228,3 +228,13 @@ def test_refreshing_one_hour_equals_that_run_of_the_replay(spark, scratch):
     replay = medallion.gold_of_run(spark, f"{scratch}/all", medallion.run_hour_of(nine))
     assert sorted(one, key=str) == sorted(replay.collect(), key=str)
     assert [(r.plan, r.model) for r in one] == [("Gold", "M0")]
+
+
+def test_a_corrected_hour_without_matches_leaves_no_gold(spark, scratch):
+    dev = device_rows(spark, [{"source_file": "device_2024_3_5_9_10_0-s0.json", "user_id": 1}])
+    names = {"source_file": "subscription_2024_3_5_9_20_0-s0.json"}
+    nine = dt.datetime(2024, 3, 5, 9, tzinfo=dt.timezone.utc)
+    for user, rows in ((1, 1), (2, 0)):
+        sub = subscription_rows(spark, [{**names, "user_id": user}])
+        assert medallion.refresh_hour(spark, dev, sub, scratch, nine).count() == rows
+        assert medallion.read_gold(spark, medallion.zone_paths(scratch)["gold"]).count() == rows

@@ -58,3 +58,11 @@ def test_gold_size_is_the_sum_of_per_user_products(spark, devices, subscriptions
     assert subs.enrich(sub, dev).count() == expected
     tiers = subs.plan_tier_revenue(sub, dev).collect()
     assert sum(r.gold_rows for r in tiers) == expected
+
+
+def test_small_distinct_counts_are_exact(spark):
+    from tidewater.operators.review_sketches import approx_distinct_reviewers_per_business
+    reviews = spark.range(99 * 60_000).selectExpr(
+        "cast(id div 99 as string) as business_id", "cast(id as string) as user_id")
+    got = approx_distinct_reviewers_per_business(reviews)
+    assert got.where("reviewers_estimate <> 99").count() == 0 and got.count() == 60_000

@@ -147,25 +147,29 @@ def test_review_stream_equals_the_batch_wide_table(spark, scratch, data_dir):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
 
 
-def test_landing_pairs_equal_a_batch_join_within_the_window(spark, scratch, data_dir):
-    import os
-
+def test_landing_pairs_equal_a_batch_join_in_any_arrival_order(spark, scratch, data_dir):
     from tidewater.operators.subscriptions import distinct_devices, distinct_subscriptions
     from tidewater.sources.tables import TABLE_SCHEMAS, read_table
     tables = os.path.join(data_dir, "sf0.001")
-    dev, sub = read_table(spark, tables, "device"), read_table(spark, tables, "subscription")
-    enrichment.landing_enrich(
-        file_stream(spark, os.path.join(tables, "device.parquet"), TABLE_SCHEMAS["device"]),
-        file_stream(spark, os.path.join(tables, "subscription.parquet"),
-                    TABLE_SCHEMAS["subscription"]),
-        f"{scratch}/out", f"{scratch}/ck", pair_within="24 hours")
-    got = spark.read.parquet(f"{scratch}/out").count()
-    d = distinct_devices(dev).alias("d")
-    s = distinct_subscriptions(sub).alias("s")
-    gap = F.abs(F.col("d.dt_current_timestamp") - F.col("s.dt_current_timestamp"))
-    want = s.join(d, (F.col("s.user_id") == F.col("d.user_id"))
-                  & (gap <= 24 * 3600 * 1000)).count()
-    assert got == want
+    rows = {name: read_table(spark, tables, name) for name in ("device", "subscription")}
+    out, seen, ck = f"{scratch}/out", f"{scratch}/seen", f"{scratch}/ck"
+    half = F.pmod(F.xxhash64("user_id", "dt_current_timestamp"), F.lit(2))
+    for part in (1, 0):  # the second half lands after a restart, with rows of all times
+        for name, df in rows.items():
+            df.where(half == part).repartition(2).write.mode("append").parquet(
+                f"{scratch}/{name}")
+        enrichment.landing_enrich(
+            *(file_stream(spark, f"{scratch}/{name}", TABLE_SCHEMAS[name],
+                          max_files_per_trigger=1) for name in rows), out, seen, ck)
+    columns = ("user_id", "plan", "status", "model", "subscription_time", "device_time")
+    got = enrichment.read_landing_pairs(spark, out).select(*columns)
+    want = distinct_subscriptions(rows["subscription"]).withColumn(
+        "subscription_time", F.timestamp_millis("dt_current_timestamp")).join(
+        distinct_devices(rows["device"]).select(
+            "user_id", "model", F.timestamp_millis("dt_current_timestamp").alias("device_time")),
+        "user_id").select(*columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()),
+                                                                 key=repr)
 
 
 def test_kafka_columns_map_to_the_envelope_and_back(spark):

@@ -21,7 +21,7 @@ from tidewater.sources.sinks import overwrite_sink
 from tidewater.sources.tables import read_table, table_path
 from tidewater.streaming import enrichment as stream_enrichment
 from tidewater.streaming import topics as stream_topics
-from tidewater.streaming.schemas import DEDUP_SCHEMA, LANDING_PAIRS_SCHEMA, WIDE_REVIEW_SCHEMA
+from tidewater.streaming.schemas import DEDUP_SCHEMA, WIDE_REVIEW_SCHEMA
 from tidewater.streaming.sources import table_stream
 
 
@@ -233,7 +233,7 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HLL estimate of distinct reviewers per business."""
+    """Estimate of distinct reviewers per business, exact for small ones."""
     (review,) = _tables(spark, tables_dir, "review")
     return review_sketches.approx_distinct_reviewers_per_business(review)
 
@@ -440,11 +440,11 @@ def event_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_bounded_ingest(spark: SparkSession, tables_dir: str,
                           deadline_seconds: float = 100.0) -> DataFrame:
-    """Ingest until the input present at start is processed or the deadline passes."""
+    """Ingest what is there and what arrives until the deadline, then stop between batches."""
     dirs = _stream_dirs(spark, "bounded_ingest")
     stream_topics.ingest_events(spark, table_path(tables_dir, "topic_log"), dirs["out"],
                                 dirs["quarantine"], dirs["checkpoint"],
-                                deadline_seconds=deadline_seconds)
+                                deadline_seconds=deadline_seconds, available_now=False)
     return stream_topics.read_events(spark, dirs["out"])
 
 
@@ -483,14 +483,14 @@ def stream_review_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(WIDE_REVIEW_SCHEMA).parquet(dirs["out"])
 
 
-def stream_landing_enrich(spark: SparkSession, tables_dir: str,
-                          pair_within: str = "24 hours") -> DataFrame:
+def stream_landing_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced subscriber-device pairs appended as landing rows stream in."""
     dirs = _stream_dirs(spark, "landing_enrich")
-    stream_enrichment.landing_enrich(table_stream(spark, tables_dir, "device"),
-                                     table_stream(spark, tables_dir, "subscription"),
-                                     dirs["out"], dirs["checkpoint"], pair_within)
-    return spark.read.schema(LANDING_PAIRS_SCHEMA).parquet(dirs["out"])
+    files = stream_topics.FILES_PER_BATCH
+    stream_enrichment.landing_enrich(table_stream(spark, tables_dir, "device", files),
+                                     table_stream(spark, tables_dir, "subscription", files),
+                                     dirs["out"], f"{dirs['root']}/seen", dirs["checkpoint"])
+    return stream_enrichment.read_landing_pairs(spark, dirs["out"])
 
 
 def event_round_trip(spark: SparkSession, tables_dir: str, topic: str = "user-events-replay",

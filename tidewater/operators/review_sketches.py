@@ -11,14 +11,14 @@ from tidewater.operators.reviews import distinct_reviews
 
 
 def approx_distinct_reviewers_per_business(review: DataFrame,
-                                           lg_config_k: int = 14) -> DataFrame:
-    """Per business: an HLL estimate of its distinct reviewers.
+                                           lg_entries: int = 14) -> DataFrame:
+    """Per business: a theta-sketch estimate of its distinct reviewers.
 
-    The HLL sketch keeps exact coupon lists while a group is small, so small counts come out
-    exact; at lgConfigK 14 the relative standard error of large counts is about 0.8%.
+    The sketch keeps a 64-bit hash of each reviewer up to ``2 ** lg_entries`` of them, so counts
+    below that are exact; beyond it the relative standard error is about 0.8%.
     """
     return review.groupBy("business_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries))
         .alias("reviewers_estimate"))
 
 

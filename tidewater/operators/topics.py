@@ -161,11 +161,15 @@ def event_field_nulls(events: DataFrame) -> DataFrame:
                        F.try_divide(F.col("null_values"), F.col("events")).alias("null_share"))
 
 
-def approx_distinct_event_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Per (topic, UTC day of ts): exact events and an HLL estimate of distinct users."""
+def approx_distinct_event_users(events: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Per (topic, UTC day of ts): exact events and a theta-sketch estimate of distinct users.
+
+    The estimate is exact up to ``2 ** lg_entries`` users.
+    """
     return events.groupBy("topic", utc_date("ts").alias("event_day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("users_estimate"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries))
+        .alias("users_estimate"))
 
 
 def publish_messages(events: DataFrame, topic: str, partitions: int,

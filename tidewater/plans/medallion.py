@@ -8,9 +8,9 @@ exactly the landing rows, so the result is the same.
 
 ``hourly_refresh_replay`` replays the hourly schedule of that refresh over files grouped by the
 UTC hour they landed in.  All runs are computed in one pass keyed by run hour: each zone is
-written partitioned by ``run_hour`` with dynamic partition overwrite, so a run's bronze, silver
-and gold are its partition, and re-running one run rewrites only its own partition, identically.
-The gold table as the schedule leaves it is the last run's partition.
+written partitioned by ``run_hour``, so a run's bronze, silver and gold are its partition, and
+re-running one run rewrites only its own partition, identically.  Each run publishes its gold as the
+gold table, replaced as a whole; the runs' own gold stays beside it.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def zone_paths(zone_root: str) -> dict[str, str]:
     return {"bronze_device": f"{root}/bronze/device",
             "bronze_subscription": f"{root}/bronze/subscription",
             "silver": f"{root}/silver/subscriber_devices",
-            "gold": f"{root}/gold/plans"}
+            "gold": f"{root}/gold/plans",
+            "gold_runs": f"{root}/gold/plans_by_run"}
 
 
 def read_gold(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -76,10 +77,10 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
 
 
 def _write_runs(df: DataFrame, path: str, fmt: str, replace_all: bool = False,
-                spread_by: tuple[str, ...] = ()) -> None:
+                spread_by: tuple[str, ...] = (), only_run: int | None = None) -> None:
     """Write run partitions: only those present (dynamic), or the whole zone (static).
 
-    With ``spread_by`` (landing file name for bronze) a run's rows go to writers by run and
+    With ``only_run`` that run's partition is replaced, also when there are no rows for it.  With ``spread_by`` (landing file name for bronze) a run's rows go to writers by run and
     file, so a run is split along its landing files; otherwise the rebalance hint lets adaptive
     execution split large runs and merge small ones into files of the advisory size.
     """
@@ -90,23 +91,28 @@ def _write_runs(df: DataFrame, path: str, fmt: str, replace_all: bool = False,
         laid_out = df.repartition(writers, "run_hour", *spread_by)
     else:
         laid_out = df.hint("rebalance", "run_hour")
+    if only_run is not None:
+        overwrite_sink(laid_out.drop("run_hour"), f"{path}/run_hour={only_run}", fmt)
+        return
     (laid_out.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", mode).partitionBy("run_hour").save(path))
 
 
 def refresh_runs(spark: SparkSession, device: DataFrame, subscription: DataFrame,
-                 zone_root: str, fmt: str = "parquet", replace_all: bool = False) -> None:
+                 zone_root: str, fmt: str = "parquet", replace_all: bool = False,
+                 only_run: int | None = None) -> None:
     """Run the hourly refresh for every run hour present in the landing rows.
 
     Each run sees only the files landed in its hour and stamps gold with the end of that hour.
     Only the partitions of the run hours present are rewritten, unless ``replace_all`` (a full
-    replay) replaces each zone as a whole, which skips the per-partition commit.
+    replay) replaces each zone as a whole, which skips the per-partition commit.  When all rows
+    are of one run, ``only_run`` names it, and its partitions are replaced even by nothing.
     """
     paths = zone_paths(zone_root)
     _write_runs(_with_run_hour(device), paths["bronze_device"], fmt, replace_all,
-                ("source_file",))
+                ("source_file",), only_run)
     _write_runs(_with_run_hour(subscription), paths["bronze_subscription"], fmt, replace_all,
-                ("source_file",))
+                ("source_file",), only_run)
     # Bronze of a run holds exactly the run's landing rows, so the runs are enriched straight
     # from the landing frames (no listing of one folder per run hour).
     bronze_dev, bronze_sub = _with_run_hour(device), _with_run_hour(subscription)
@@ -126,9 +132,11 @@ def refresh_runs(spark: SparkSession, device: DataFrame, subscription: DataFrame
         F.col("d.model").alias("device_model"),
         F.col("d.dt_current_timestamp").alias("device_event_time"),
         F.col("s.run_hour").alias("run_hour"))
-    _write_runs(silver, paths["silver"], fmt, replace_all)
+    _write_runs(silver, paths["silver"], fmt, replace_all, only_run=only_run)
     silver_back = _read(spark, paths["silver"], silver.schema, fmt)
-    if not replace_all:
+    if only_run is not None:
+        silver_back = silver_back.where(F.col("run_hour") == only_run)
+    elif not replace_all:
         hours_present = (bronze_dev.select("run_hour").unionByName(bronze_sub.select("run_hour"))
                          .distinct())
         silver_back = silver_back.join(hours_present, "run_hour", "left_semi")
@@ -141,7 +149,7 @@ def refresh_runs(spark: SparkSession, device: DataFrame, subscription: DataFrame
         run_end.alias("event_time"),
         utc_date(run_end).alias("date"),
         "run_hour")
-    _write_runs(gold, paths["gold"], fmt, replace_all)
+    _write_runs(gold, paths["gold_runs"], fmt, replace_all, only_run=only_run)
 
 
 def run_hour_of(instant) -> int:
@@ -156,21 +164,29 @@ def refresh_hour(spark: SparkSession, device: DataFrame, subscription: DataFrame
                  zone_root: str, hour, fmt: str = "parquet") -> DataFrame:
     """One scheduled run: refresh the files landed in the UTC hour starting at ``hour``.
 
-    Only that run's partitions are rewritten; returns the run's gold.
+    Only that run's partitions are rewritten, also when its files hold no matches any more;
+    returns the gold table, which the run replaces.
     """
     run = run_hour_of(hour)
     pick = F.col("run_hour") == F.lit(run)
     dev = _with_run_hour(device).where(pick).drop("run_hour")
     sub = _with_run_hour(subscription).where(pick).drop("run_hour")
-    refresh_runs(spark, dev, sub, zone_root, fmt)
-    return gold_of_run(spark, zone_root, run, fmt)
+    refresh_runs(spark, dev, sub, zone_root, fmt, only_run=run)
+    return _publish(spark, zone_root, run, fmt)
+
+
+def _publish(spark: SparkSession, zone_root: str, run_hour: int, fmt: str) -> DataFrame:
+    """Replace the gold table by the gold of one run; read back."""
+    path = zone_paths(zone_root)["gold"]
+    partitioned_sink(gold_of_run(spark, zone_root, run_hour, fmt), path, "date", fmt)
+    return read_gold(spark, path, fmt)
 
 
 def gold_of_run(spark: SparkSession, zone_root: str, run_hour: int,
                 fmt: str = "parquet") -> DataFrame:
     """Gold as run ``run_hour`` left it (empty when that run had no gold rows)."""
     schema = T.StructType(GOLD_SCHEMA.fields + [T.StructField("run_hour", T.LongType())])
-    gold = spark.read.format(fmt).schema(schema).load(zone_paths(zone_root)["gold"])
+    gold = spark.read.format(fmt).schema(schema).load(zone_paths(zone_root)["gold_runs"])
     return gold.where(F.col("run_hour") == F.lit(run_hour)).select(*GOLD_SCHEMA.names)
 
 
@@ -189,7 +205,7 @@ def hourly_refresh_replay(spark: SparkSession, device: DataFrame, subscription:
     last = last_run_hour(device, subscription)
     if last is None:
         return spark.createDataFrame([], GOLD_SCHEMA)
-    return gold_of_run(spark, zone_root, last, fmt)
+    return _publish(spark, zone_root, last, fmt)
 
 
 # ------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -3,15 +3,15 @@
 * ``review_enrich``: a stream of review rows joined on arrival to the static business and
   reviewer tables (a stream-static inner join); unmatched reviews are dropped, not held back.
   The file sink and checkpoint make the output exactly once across restarts.
-* ``landing_enrich``: device and subscription landing rows arrive as two streams; each is
-  de-duplicated by its enrichment key within a watermark, and a stream-stream inner join pairs a
-  subscription with the same user's devices produced within ``pair_within`` of it.  Rows are
-  priced and tiered and appended per batch.  Watermarks bound the join state.
+* ``landing_enrich``: device and subscription landing rows arrive as two streams.  The distinct
+  rows seen so far are kept as tables, and each batch pairs its new rows with them, so files may
+  land in any order and however late.  All a batch writes lies in folders of its own number, which
+  a batch that runs again replaces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,12 @@ from tidewater.functions.plans import plan_importance, plan_price
 from tidewater.operators import reviews as _reviews
 from tidewater.operators.reviews import review_denormalise
 from tidewater.operators.subscriptions import DEVICE_KEY, SUBSCRIPTION_KEY
+from tidewater.sources.tables import TABLE_SCHEMAS
 from tidewater.streaming.runner import run
+from tidewater.streaming.schemas import LANDING_PAIRS_SCHEMA
+from tidewater.streaming.tables import ensure_table
+
+KEYS = {"device": DEVICE_KEY, "subscription": SUBSCRIPTION_KEY}
 
 
 def review_enrich(reviews: DataFrame, business: DataFrame, reviewer: DataFrame, out_path: str,
@@ -31,33 +36,52 @@ def review_enrich(reviews: DataFrame, business: DataFrame, reviewer: DataFrame,
     return run(writer, checkpoint, deadline_seconds, available_now)
 
 
-def landing_enrich(devices: DataFrame, subscriptions: DataFrame, out_path: str,
-                   checkpoint: str, pair_within: str = "24 hours", delay: str = "1 hour",
-                   available_now: bool = True,
+def _pair(subscriptions: DataFrame, devices: DataFrame) -> DataFrame:
+    owned = devices.select("user_id", "model",
+                           F.timestamp_millis("dt_current_timestamp").alias("device_time"))
+    return subscriptions.join(owned, "user_id").select(
+        "user_id", "plan", plan_price("plan").alias("price"),
+        plan_importance("plan").alias("importance"), "status", "model",
+        F.timestamp_millis("dt_current_timestamp").alias("subscription_time"), "device_time",
+        F.current_timestamp().alias("event_time"))
+
+
+def _landing_batch(out_path: str, seen_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before, new = {}, {}
+        for side, key in KEYS.items():
+            rows = batch.where((F.col("side") == side) & F.col("user_id").isNotNull()).select(*key)
+            folder = f"{seen_path}/{side}"
+            before[side] = (spark.read.schema(rows.schema).parquet(folder)
+                            .where(F.col("batch") < batch_id).select(*key))
+            part = f"{folder}/batch={batch_id}"
+            rows.subtract(before[side]).write.mode("overwrite").parquet(part)
+            new[side] = spark.read.schema(rows.schema).parquet(part)
+        pairs = _pair(new["subscription"], before["device"].unionByName(new["device"])).unionByName(
+            _pair(before["subscription"], new["device"]))
+        pairs.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+    return write
+
+
+def landing_enrich(devices: DataFrame, subscriptions: DataFrame, out_path: str, seen_path: str,
+                   checkpoint: str, available_now: bool = True,
                    deadline_seconds: float | None = None) -> StreamingQuery:
     """Append priced subscriber-device pairs as landing rows of both tables arrive."""
-    d = (devices.select(*DEVICE_KEY)
-         .withColumn("device_time", F.timestamp_millis("dt_current_timestamp"))
-         .withWatermark("device_time", delay)
-         .dropDuplicatesWithinWatermark(list(DEVICE_KEY))
-         .select(F.col("user_id").alias("device_user_id"), "model", "device_time"))
-    s = (subscriptions.select(*SUBSCRIPTION_KEY)
-         .withColumn("subscription_time", F.timestamp_millis("dt_current_timestamp"))
-         .withWatermark("subscription_time", delay)
-         .dropDuplicatesWithinWatermark(list(SUBSCRIPTION_KEY))
-         .select(F.col("user_id").alias("subscription_user_id"), "plan", "status",
-                 "subscription_time"))
-    within = F.expr(f"INTERVAL {pair_within}")
-    cond = ((F.col("subscription_user_id") == F.col("device_user_id"))
-            & (F.col("device_time") >= F.col("subscription_time") - within)
-            & (F.col("device_time") <= F.col("subscription_time") + within))
-    pairs = s.join(d, cond, "inner").select(
-        F.col("subscription_user_id").alias("user_id"), "plan",
-        plan_price("plan").alias("price"), plan_importance("plan").alias("importance"),
-        "status", "model", "subscription_time", "device_time",
-        F.current_timestamp().alias("event_time"))
-    writer = pairs.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run(writer, checkpoint, deadline_seconds, available_now)
+    spark = devices.sparkSession
+    for path, schema in ((out_path, LANDING_PAIRS_SCHEMA),
+                         *((f"{seen_path}/{side}", TABLE_SCHEMAS[side]) for side in KEYS)):
+        ensure_table(spark, f"{path}/batch=-1", schema)
+    rows = devices.select(F.lit("device").alias("side"), *DEVICE_KEY).unionByName(
+        subscriptions.select(F.lit("subscription").alias("side"), *SUBSCRIPTION_KEY),
+        allowMissingColumns=True)
+    return run(rows.writeStream.foreachBatch(_landing_batch(out_path, seen_path)), checkpoint,
+               deadline_seconds, available_now)
+
+
+def read_landing_pairs(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(LANDING_PAIRS_SCHEMA).parquet(out_path).select(
+        *LANDING_PAIRS_SCHEMA.names)
 
 
 # ------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Let the batch at work finish and be committed, then stop."""
+    done = lambda: (query.lastProgress or {}).get("batchId")
+    last = done()
+    while query.isActive and query.status["isTriggerActive"] and done() == last:
+        time.sleep(0.05)
+    query.stop()
+
+
 def run(writer: DataStreamWriter, checkpoint: str, deadline_seconds: float | None = None,
         available_now: bool = True, processing_time: str = "1 second") -> StreamingQuery:
     """Start a query and wait for it.
 
     ``available_now`` processes what is present at start and then stops by itself; otherwise
-    the query polls every ``processing_time``.  A ``deadline_seconds`` bounds the wait: the query
-    is then stopped, which never leaves a batch half written because each batch commits as a
-    whole and the checkpoint records only completed batches.  A source error stops the query
-    and is raised here.
+    the query polls every ``processing_time``.  After ``deadline_seconds`` the batch at work is
+    finished and the query stopped, so a restart goes on from whole batches.  A source error
+    stops the query and is raised here.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
@@ -30,6 +39,7 @@ def run(writer: DataStreamWriter, checkpoint: str, deadline_seconds: float | Non
             finished = query.awaitTermination(deadline_seconds)
             if not finished:
                 log.info("deadline of %ss reached; stopping %s", deadline_seconds, query.id)
+                _stop_between_batches(query)
     finally:
         if query.isActive:
             query.stop()

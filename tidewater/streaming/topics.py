@@ -94,10 +94,10 @@ def log_end_positions(spark: SparkSession, source: str) -> DataFrame:
 def _text_batch(starts: DataFrame, out_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Partitions without a start position are read from their first message.
-        rows = (batch.dropDuplicates(list(MESSAGE_KEY))
-                .join(F.broadcast(starts), ["topic", "part_id"], "left")
+        rows = (batch.join(F.broadcast(starts), ["topic", "part_id"], "left")
                 .where(F.col("start_offset").isNull()
                        | (F.col("log_offset") >= F.col("start_offset")))
+                .dropDuplicates(list(MESSAGE_KEY))
                 .withColumn("msg_text", value_text("msg_value"))
                 .withColumn("ok", F.col("msg_value").isNull() | F.is_valid_utf8("msg_text"))
                 .persist())
