@@ -238,3 +238,26 @@ def test_a_corrected_hour_without_matches_leaves_no_gold(spark, scratch):
         sub = subscription_rows(spark, [{**names, "user_id": user}])
         assert medallion.refresh_hour(spark, dev, sub, scratch, nine).count() == rows
         assert medallion.read_gold(spark, medallion.zone_paths(scratch)["gold"]).count() == rows
+
+
+def test_any_statement_runs_over_the_landing_views(spark):
+    dev = device_rows(spark, [{"user_id": 1}, {"user_id": 1}])
+    sub = subscription_rows(spark, [{"user_id": 1, "plan": "Gold"}, {"user_id": None}])
+    got = subs.query_landing_views(sub, dev, """
+        SELECT device_model, fn_subscription_importance(subscription_plan) AS tier
+        FROM vw_subscription JOIN vw_device ON subscription_user_id = device_user_id""")
+    assert [tuple(r) for r in got.collect()] == [("M1", "High")]
+
+
+def test_device_in_use_is_the_latest_not_after_the_subscription(spark):
+    day = 86_400_000
+    dev = device_rows(spark, [{"model": m, "dt_current_timestamp": t, "user_id": u} for m, t, u in (
+        ("B", day, 1), ("A", day, 1), ("Late", 5 * day, 1), (None, 3 * day, 1), ("X", None, 1),
+        ("Y", day, None))])
+    sub = subscription_rows(spark, [{"dt_current_timestamp": t, "user_id": u} for t, u in (
+        (day - 1, 1), (day, 1), (2 * day + 5, 1), (4 * day, 1), (None, 1), (9 * day, None))])
+    got = {(r.user_id, r.dt_current_timestamp): (r.model, r.device_timestamp)
+           for r in subs.subscription_device_as_of(sub, dev).collect()}
+    assert got == {(1, day - 1): (None, None), (1, day): ("A", day), (1, 2 * day + 5): ("A", day),
+                   (1, 4 * day): (None, 3 * day), (1, None): (None, None),
+                   (None, 9 * day): (None, None)}

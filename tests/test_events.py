@@ -161,3 +161,17 @@ def test_round_trip_through_a_topic_copy_and_a_stream(spark, data_dir):
 def test_only_one_strict_json_object_is_valid(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(is_valid_event_text(F.col("t")))
     assert bool(row.first()[0]) == valid
+
+
+def test_pseudonyms_are_keyed_hashes_and_nothing_personal_stays(spark):
+    import hashlib
+    import hmac
+    log = _topic(spark, [("t", 0, 0, None, _event(user_id=7)), ("t", 1, 1, None, _event()),
+                         ("t", 0, 2, None, _event(user_id=None, date_birth=None))])
+    for secret in ("made up", "long" * 40):
+        rows = topics.event_pseudonymise(topics.event_decode(log), secret).collect()
+        token = lambda i: hmac.new(secret.encode(), str(i).encode(), hashlib.sha256).hexdigest()
+        assert {(r.log_offset, r.user_token, r.birth_year) for r in rows} == {
+            (0, token(7), 1990), (1, token(1), 1990), (2, None, None)}
+    assert not {"user_id", "first_name", "last_name", "date_birth", "phone_number", "city",
+                "company_name"} & set(rows[0].asDict())

@@ -90,16 +90,6 @@ def test_top_k_per_state_equals_a_single_window(spark, data_dir):
         sorted((r.state or "", r.r, r.business_id) for r in want)
 
 
-def test_wide_table_as_sql_over_views_equals_the_dataframe_form(spark, data_dir):
-    tables = os.path.join(data_dir, "sf0.001")
-    r, b, u = (read_table(spark, tables, n) for n in ("review", "business", "reviewer"))
-    as_sql = reviews.review_denormalise_sql(r, b, u)
-    as_df = reviews.review_denormalise(r, b, u)
-    assert as_sql.columns == as_df.columns == list(reviews.WIDE_REVIEW_COLUMNS)
-    assert sorted(map(tuple, as_sql.collect()), key=str) == \
-        sorted(map(tuple, as_df.collect()), key=str)
-
-
 def test_saved_star_model_scores_new_reviews_like_the_fitted_one(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "sf0.001")
     review = read_table(spark, tables, "review")

@@ -66,3 +66,19 @@ def test_components_match_union_find(spark):
     got = {(r.node_kind, r.node_id): (r.component, r.component_size)
            for r in review_graph_components(review).collect()}
     assert got == _union_find(edges)
+
+
+def test_json_files_are_picked_by_pattern_as_lines_or_arrays(spark, scratch, caplog):
+    from tidewater.sources.landing import json_glob_scan
+    # reviews made up for the test
+    files = {"a.json": '{"review_id": "1", "text": "x\\n y", "other": 1}\n{"stars": 2}\n',
+             "b.json": '[{"review_id": "2"}, {"review_id": "2", "text": null}]\n',
+             "c.txt": '{"review_id": "3"}\n'}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(text)
+    with caplog.at_level("INFO", "tidewater"):
+        rows = json_glob_scan(spark, {"review": f"{scratch}/*.json"})["review"].collect()
+    assert sorted((r.review_id or "", r.text, r.stars) for r in rows if r.review_id != "2") == [
+        ("", None, 2.0), ("1", "x\n y", None)]
+    assert len(rows) == 4 and "review: 4 rows" in caplog.text

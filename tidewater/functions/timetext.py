@@ -18,7 +18,6 @@ LANDING_FILE_PATTERN = r"_(\d{1,4})_(\d{1,2})_(\d{1,2})_(\d{1,2})_(\d{1,2})_(\d{
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
-_MICROS_PER_MINUTE = 60_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -61,12 +60,6 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(micros / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
 
 
-def utc_minute_start(ts: Column | str) -> Column:
-    """The instant truncated to the start of its UTC minute."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(F.floor(micros / _MICROS_PER_MINUTE) * _MICROS_PER_MINUTE)
-
-
 def epoch_millis_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms))
 

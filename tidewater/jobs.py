@@ -7,6 +7,7 @@ never collide and inputs are never touched.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,19 @@ def enrichment_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subs.enrichment_unmatched(subscription, device)
 
 
+def subscription_device_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device each subscriber used when a subscription was recorded, for revenue per model."""
+    device, subscription = _tables(spark, tables_dir, "device", "subscription")
+    return subs.subscription_device_as_of(subscription, device)
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str,
+                   query: str = subs.PRICED_SUBSCRIPTIONS_QUERY) -> DataFrame:
+    """A SQL statement over the cleaned landing rows; by default, subscriptions with price and tier."""
+    device, subscription = _tables(spark, tables_dir, "device", "subscription")
+    return subs.query_landing_views(subscription, device, query)
+
+
 def plan_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw plan value with its rows, distinct subscriptions, price, tier and whether known."""
     (subscription,) = _tables(spark, tables_dir, "subscription")
@@ -292,6 +306,17 @@ def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.event_quarantine(topic_log)
 
 
+def event_pseudonymise(spark: SparkSession, tables_dir: str, secret: str = "") -> DataFrame:
+    """Events for analysts, without personal data, written to a table of their own.
+
+    Without a secret a new one is drawn and forgotten, so tokens of two runs cannot be linked.
+    """
+    target = new_run_dir(spark, "pseudonymous_events")
+    rows = topics.event_pseudonymise(_events(spark, tables_dir), secret or secrets.token_hex(32))
+    overwrite_sink(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def event_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded events' dates and times in their wire text form."""
     return topics.event_time_text(_events(spark, tables_dir))

@@ -105,14 +105,16 @@ def send_failure_report(send_attempts: DataFrame, events: DataFrame) -> DataFram
                      .agg(F.count(F.lit(1)).alias("attempts")))
     joined = (per_day_event.join(attempts_per_event, ["topic", "event_uuid"], "inner")
               .join(found, ["topic", "event_uuid"], "left"))
-    is_delivered = F.coalesce(F.col("delivered"), F.lit(False))
-    return joined.groupBy("send_day").agg(
+    # an event sent to several topics counts once a day
+    per_event = joined.groupBy("send_day", "event_uuid").agg(
+        F.sum("attempts").alias("attempts"), F.bool_or(F.lit(True)).alias("events"),
+        F.bool_or(F.col("delivered").isNotNull()).alias("delivered"),
+        F.bool_or(F.col("delivered").isNull()).alias("failed"),
+        F.bool_or(F.col("attempts_total") > 1).alias("resent"))
+    return per_event.groupBy("send_day").agg(
         F.sum("attempts").cast("bigint").alias("attempts"),
-        F.countDistinct("event_uuid").alias("events"),
-        F.countDistinct(F.when(is_delivered, F.col("event_uuid"))).alias("delivered"),
-        F.countDistinct(F.when(~is_delivered, F.col("event_uuid"))).alias("failed"),
-        F.countDistinct(F.when(F.col("attempts_total") > 1, F.col("event_uuid")))
-        .alias("resent"))
+        *[F.count_if(F.col(c) & F.col("event_uuid").isNotNull()).alias(c)
+          for c in ("events", "delivered", "failed", "resent")])
 
 
 # ------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -8,16 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in that order (Catalyst prunes the rest at the scan)."""
-    return df.select(*names)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select and rename: ``{old: new}``, in mapping order."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-
-
 def sql_over_views(spark, views: Mapping[str, DataFrame], query: str) -> DataFrame:
     """Register frames as temporary views (a later name replaces an earlier one) and run SQL.
 
@@ -33,16 +23,6 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows over the given columns (NULL equals NULL); partial and final aggregate."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
-def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One-row frame with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def observe_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that fills in when the frame is next computed (no extra job)."""
     obs = Observation(name)

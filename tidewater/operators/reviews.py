@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.timetext import parse_local_datetime
-from tidewater.operators.relational import sql_over_views
 
 WIDE_REVIEW_COLUMNS = ("user_id", "user", "user_avg_stars", "user_useful", "user_review_count",
                        "yelping_since", "business_id", "business", "city", "state",
@@ -21,13 +20,8 @@ WIDE_REVIEW_COLUMNS = ("user_id", "user", "user_avg_stars", "user_useful", "user
 
 
 def distinct_reviews(review: DataFrame) -> DataFrame:
-    """One row per review_id (rows with equal review_id are exact copies)."""
-    return review.dropDuplicates(["review_id"])
-
-
-def review_time(review: DataFrame) -> F.Column:
-    """Review date text (space or 'T' separator) as timestamp_ntz."""
-    return parse_local_datetime(F.col("date"))
+    """One row per review_id: rows with equal review_id are exact copies, in any columns."""
+    return review.distinct()
 
 
 def review_denormalise(review: DataFrame, business: DataFrame, reviewer: DataFrame) -> DataFrame:
@@ -53,24 +47,6 @@ def review_denormalise(review: DataFrame, business: DataFrame, reviewer: DataFra
         F.col("r.date").alias("date"))
 
 
-WIDE_REVIEW_SPARK_QUERY = """
-SELECT u.user_id, u.name AS `user`, u.average_stars AS user_avg_stars, u.useful AS user_useful,
-       u.review_count AS user_review_count, u.yelping_since, b.business_id,
-       b.name AS business, b.city, b.state, b.stars AS business_stars,
-       b.review_count AS business_review_count, r.useful AS review_useful,
-       r.stars AS review_stars, r.date
-FROM review_rows r
-JOIN business_rows b ON r.business_id = b.business_id
-JOIN reviewer_rows u ON r.user_id = u.user_id"""
-
-
-def review_denormalise_sql(review: DataFrame, business: DataFrame,
-                           reviewer: DataFrame) -> DataFrame:
-    """The wide review table written as SQL over temporary views (same plan and rows)."""
-    views = {"review_rows": review, "business_rows": business, "reviewer_rows": reviewer}
-    return sql_over_views(review.sparkSession, views, WIDE_REVIEW_SPARK_QUERY)
-
-
 def _per_business(review: DataFrame) -> DataFrame:
     reviews = distinct_reviews(review.select("review_id", "business_id", "stars", "useful",
                                              "date"))

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.plans import (KNOWN_PLANS, PRICE_TYPE, is_known_plan, plan_importance,
-                                       plan_importance_sql, plan_price, plan_price_sql)
+                                       plan_importance_sql, plan_price, plan_price_sql,
+                                       register_sql_importance_function)
 from tidewater.functions.timetext import utc_date
+from tidewater.operators.relational import sql_over_views
+from tidewater.operators.sequence import ordered_scan
 
 DEVICE_KEY = ("user_id", "model", "dt_current_timestamp")
 SUBSCRIPTION_KEY = ("user_id", "plan", "status", "dt_current_timestamp")
@@ -85,6 +88,55 @@ def gold_from_silver(silver: DataFrame, as_of=None, with_date: bool = True) -> D
     return gold
 
 
+# ------------------------------------------------------------------------------ SQL over views
+
+PRICED_SUBSCRIPTIONS_QUERY = f"""
+SELECT subscription_user_id, subscription_plan,
+       {plan_price_sql("subscription_plan")} AS subscription_price, subscription_status,
+       fn_subscription_importance(subscription_plan) AS subscription_importance,
+       subscription_event_time
+FROM vw_subscription"""
+
+
+def query_landing_views(subscription: DataFrame, device: DataFrame,
+                        query: str = PRICED_SUBSCRIPTIONS_QUERY) -> DataFrame:
+    """Result of a SQL statement over the distinct landing rows.
+
+    It can read ``vw_device`` and ``vw_subscription`` and call
+    ``fn_subscription_importance(plan)``; by default it prices and tiers every subscription.
+    """
+    spark = subscription.sparkSession
+    register_sql_importance_function(spark)
+    subscriptions = clean_subscriptions(subscription).drop("subscription_price",
+                                                           "subscription_importance")
+    return sql_over_views(spark, {"vw_device": clean_devices(device),
+                                  "vw_subscription": subscriptions}, query)
+
+
+# ---------------------------------------------------------------------------- device in use
+
+def subscription_device_as_of(subscription: DataFrame, device: DataFrame) -> DataFrame:
+    """Each distinct subscription with the device its user had when it was recorded.
+
+    That is the user's latest device not after the subscription; of devices with the same time, the
+    one with the least model.  Subscriptions without one keep null device columns.  A user's rows
+    are scanned in blocks of a day, so a user with very many rows is spread over tasks.
+    """
+    at = "dt_current_timestamp"
+    devices = (device.where(F.col("user_id").isNotNull() & F.col(at).isNotNull())
+               .groupBy("user_id", at).agg(F.min("model").alias("model"))
+               .select("user_id", at, F.lit(False).alias("subscribes"),
+                       F.struct(at, "model").alias("device")))
+    rows = distinct_subscriptions(subscription).withColumn("subscribes", F.lit(True))
+    scanned = ordered_scan(rows.unionByName(devices, allowMissingColumns=True), ["user_id"],
+                           [at, "subscribes"], F.floor(F.col(at) / 86_400_000),
+                           max_before={"device": "used"})
+    return scanned.where("subscribes").select(
+        "user_id", "plan", "status", at, plan_price("plan").alias("price"),
+        plan_importance("plan").alias("importance"), F.col("used.model").alias("model"),
+        F.col(f"used.{at}").alias("device_timestamp"))
+
+
 # ---------------------------------------------------------------- reports over the enrichment
 
 def _device_counts_per_user(device: DataFrame) -> DataFrame:
@@ -270,3 +322,17 @@ SELECT payment_method, payment_term, CAST(count(*) AS BIGINT) AS subscriptions,
 FROM (SELECT DISTINCT user_id, plan, status, dt_current_timestamp, payment_method,
                       payment_term FROM subscription) t
 GROUP BY payment_method, payment_term"""
+
+SQL_OVER_VIEWS_SQL = f"""
+SELECT DISTINCT user_id, plan, {plan_price_sql("plan")} AS price, status,
+       {plan_importance_sql("plan")} AS importance, dt_current_timestamp
+FROM subscription"""
+
+SUBSCRIPTION_DEVICE_AS_OF_SQL = f"""
+WITH s AS (SELECT DISTINCT user_id, plan, status, dt_current_timestamp FROM subscription),
+     d AS (SELECT user_id, dt_current_timestamp AS device_timestamp, min(model) AS model
+           FROM device GROUP BY ALL)
+SELECT s.*, {plan_price_sql("s.plan")} AS price, {plan_importance_sql("s.plan")} AS importance,
+       d.model, d.device_timestamp
+FROM s ASOF LEFT JOIN d
+ON s.user_id = d.user_id AND s.dt_current_timestamp >= d.device_timestamp"""

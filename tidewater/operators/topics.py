@@ -9,6 +9,8 @@ when one key holds a large share of the messages.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,6 +174,30 @@ def approx_distinct_event_users(events: DataFrame, lg_entries: int = 14) -> Data
         .alias("users_estimate"))
 
 
+def _keyed_hash(secret: str, text: F.Column) -> F.Column:
+    """HMAC-SHA256 of a text as lowercase hex."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
+
+
+def event_pseudonymise(events: DataFrame, secret: str) -> DataFrame:
+    """Events without names, contact data or full birth date, and a token for the user id.
+
+    Tokens are keyed hashes: the same for one user under one secret, and not to be guessed without
+    it.  The secret is a literal of the query plan, so keep plans and event logs private.
+    """
+    if not secret:
+        raise ValueError("the secret must not be empty")
+    return events.select(
+        "topic", "part_id", "log_offset", "ts",
+        _keyed_hash(secret, F.col("user_id").cast("string")).alias("user_token"), "uuid",
+        F.year("date_birth").alias("birth_year"), "country", "job", "last_access_time",
+        "time_zone", "dt_current_timestamp")
+
+
 def publish_messages(events: DataFrame, topic: str, partitions: int,
                      keyed: bool = False) -> DataFrame:
     """Events as topic messages: UTF-8 JSON value with nulls kept, optional user key.

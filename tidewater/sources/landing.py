@@ -7,12 +7,17 @@ file's own name, so loads can be audited per file.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.sources.tables import TABLE_SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 def _without(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != name])
@@ -38,6 +43,18 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+def json_glob_scan(spark: SparkSession, patterns: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Tables read from JSON files, ``{table: file pattern}``; logs the row count of each.
+
+    A file holds an object a line, or an array of objects on one line.
+    """
+    sets = {name: json_scan(spark, pattern, TABLE_SCHEMAS[name])
+            for name, pattern in patterns.items()}
+    for name, rows in sets.items():
+        log.info("%s: %d rows in %s", name, rows.count(), patterns[name])
+    return sets
+
+
 def landing_scan(spark: SparkSession, path: str, table: str, mode: str = "FAILFAST",
                  multi_line: bool = False) -> DataFrame:
     """Landing rows of ``device`` or ``subscription`` with their declared types and file name.
