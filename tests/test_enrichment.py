@@ -261,3 +261,12 @@ def test_device_in_use_is_the_latest_not_after_the_subscription(spark):
     assert got == {(1, day - 1): (None, None), (1, day): ("A", day), (1, 2 * day + 5): ("A", day),
                    (1, 4 * day): (None, 3 * day), (1, None): (None, None),
                    (None, 9 * day): (None, None)}
+
+
+def test_two_runs_of_the_catalog_job_append_to_the_same_tables(spark, data_dir, scratch):
+    from tidewater import jobs
+    target = {"database": f"t_lasting_{abs(hash(scratch)) % 10**8}", "location": scratch}
+    once, twice = ({r.table_name: r.row_count for r in
+                    jobs.catalog_ingest(spark, f"{data_dir}/sf0.001", **target).collect()}
+                   for _ in range(2))
+    assert once and twice == {name: 2 * n for name, n in once.items()}

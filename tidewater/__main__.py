@@ -2,6 +2,7 @@
 
     python -m tidewater list
     python -m tidewater JOB TABLES_DIR OUTPUT [--format parquet] [--master local[8]]
+                        [--set zone_root=/lake/zones]
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a text parameter of the job; may be repeated")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.WARNING)
     logging.getLogger("tidewater").setLevel(logging.INFO)
@@ -46,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job, a tables folder and an output path (see 'list')")
     from tidewater.session import build_session
     spark = build_session(f"tidewater {args.job}", args.master)
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **dict(x.split("=", 1) for x in args.set))
     result.write.format(args.format).mode("errorifexists").save(args.output)
     return 0
 

@@ -2,7 +2,7 @@
 
 ``tables_dir`` holds the raw tables as ``{name}.parquet``.  Jobs that write (zones, catalog
 tables, checkpoints) write under a fresh folder below the session's checkpoint root, so reruns
-never collide and inputs are never touched.
+never collide and inputs are never touched, unless a lasting target is named.
 """
 
 from __future__ import annotations
@@ -32,11 +32,12 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
 
 # ------------------------------------------------------------------ subscription enrichment
 
-def medallion_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def medallion_refresh(spark: SparkSession, tables_dir: str, as_of=None,
+                      zone_root: str = "") -> DataFrame:
     """Full refresh of bronze, silver and gold from the landing rows; gold read back."""
     device, subscription = _tables(spark, tables_dir, "device", "subscription")
     return medallion.medallion_refresh(spark, device, subscription,
-                                       new_run_dir(spark, "medallion"), as_of)
+                                       zone_root or new_run_dir(spark, "medallion"), as_of)
 
 
 def hourly_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,21 +108,25 @@ def payment_method_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subs.payment_method_revenue(subscription)
 
 
-def catalog_ingest(spark: SparkSession, tables_dir: str, runs: int = 1) -> DataFrame:
-    """Append the landing rows to fresh typed catalog tables ``runs`` times; count them."""
+def catalog_ingest(spark: SparkSession, tables_dir: str, runs: int = 1, database: str = "",
+                   location: str = "") -> DataFrame:
+    """Append the landing rows to typed catalog tables ``runs`` times; count them.
+
+    The tables of ``database`` keep what earlier runs appended; without a name they are new.
+    """
     device, subscription = _tables(spark, tables_dir, "device", "subscription")
-    database = f"landing_{uuid.uuid4().hex[:10]}"
+    database = database or f"landing_{uuid.uuid4().hex[:10]}"
     return catalog_loads.catalog_ingest(spark, device, subscription, database, runs,
-                                        new_run_dir(spark, database))
+                                        location or new_run_dir(spark, database))
 
 
 def catalog_enrich_append(spark: SparkSession, tables_dir: str, runs: int = 1,
-                          as_of=None) -> DataFrame:
+                          as_of=None, database: str = "", location: str = "") -> DataFrame:
     """Catalog ingest, then the batch's enriched rows appended to ``plans``; plans read back."""
     device, subscription = _tables(spark, tables_dir, "device", "subscription")
-    database = f"landing_{uuid.uuid4().hex[:10]}"
+    database = database or f"landing_{uuid.uuid4().hex[:10]}"
     return catalog_loads.catalog_enrich_append(spark, device, subscription, database, runs,
-                                               as_of, new_run_dir(spark, database))
+                                               as_of, location or new_run_dir(spark, database))
 
 
 # ------------------------------------------------------------------------- landing audits
@@ -270,10 +275,12 @@ def review_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_graph.review_graph_components(review)
 
 
-def review_stars_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out star predictions; the fitted model is kept under the checkpoint root."""
+def review_stars_from_text(spark: SparkSession, tables_dir: str,
+                           model_path: str = "") -> DataFrame:
+    """Held-out star predictions; the fitted model and its accuracy are kept."""
     (review,) = _tables(spark, tables_dir, "review")
-    return review_text.review_stars_from_text(review, new_run_dir(spark, "star_model"))
+    return review_text.review_stars_from_text(review,
+                                              model_path or new_run_dir(spark, "star_model"))
 
 
 def business_predicted_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
