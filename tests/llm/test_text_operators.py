@@ -2,9 +2,11 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import PASSAGE, ROWS
@@ -141,6 +143,30 @@ def test_quality_selection_on_held_out_labels(spark, data_dir):
     assert kept[True] > 0.97 and kept[False] < 0.25
 
 
+def test_few_labels_in_a_growing_corpus(spark):
+    """Invented texts: random words, and in every fifth text "spam" after each of them."""
+    draw = random.Random(7)
+    rows = []
+    for k in range(6000):
+        words = [f"w{draw.randrange(4000)}" for _ in range(50)]
+        rows.append((k, " ".join(f"{w} spam" if k % 5 == 0 else w for w in words)))
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(60) if k % 5],
+                                   "doc_id long, quality int, toxic int")
+    for size in (1500, 6000):
+        corpus = spark.createDataFrame(rows[:size], "doc_id long, text string")
+        kept = {r.doc_id for r in importance.resample(corpus, labels).collect()}
+        assert kept == {k for k in range(size) if k % 5}
+
+
+def test_distinct_contexts_has_no_ceiling():
+    draw = np.random.default_rng(3)
+    for n in (10, 300, 100_000):
+        registers = np.zeros((200, 64), np.uint8)
+        at = (np.repeat(np.arange(200), n), draw.integers(0, 64, 200 * n))
+        np.maximum.at(registers, at, draw.geometric(0.5, 200 * n).astype(np.uint8))
+        assert importance.distinct_contexts(registers).mean() == pytest.approx(n, rel=0.06)
+
+
 def test_mixing_meets_its_limits(spark, docs):
     rows = [(k, "w " * 10, "big" if k < 900 else "small" if k < 990 else None)
             for k in range(1000)]

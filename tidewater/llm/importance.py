@@ -7,13 +7,13 @@ then drawn without replacement in proportion to their weights by Gumbel top-k.
 A word's probability is its continuation count, the number of different words it follows: copies
 of a page repeat the same contexts and so add nothing, while abuse or markup debris turns up in
 new ones.  Words are runs of letters and digits or runs of other signs; a word said four times
-in a row counts as one common sign of repetition.  Contexts are kept as ``CONTEXTS`` bits per
-bucket, which tasks merge with OR, so the models have a fixed size and cover all text.  Ratios
-within a factor of e**2 are taken as even: summed over a long text their noise would outweigh
-clear signs.
+in a row counts as one common sign of repetition.  Each bucket estimates its different contexts
+from ``REGISTERS`` HyperLogLog registers, which tasks merge by their maximum: the models have a
+fixed size, cover all text and count on however large the corpus grows.  Ratios within a factor of
+e**2 are taken as even: summed over a long text their noise would outweigh clear signs.
 
-Labels are needed for the target model alone; at most ``MAX_LABELLED`` labelled rows are used,
-picked by hash.  ``k`` is the number of documents above ``CUT``, unless a number is given.
+Labels are needed for the target model alone, which uses all of them.  ``k`` is the number of
+documents above ``CUT``, unless a number is given.
 
 Defined results: a null or empty text has log weight 0 and is kept like clean text; rows with a null
 or contradictory label serve as raw text only; without good labels nothing is known and every
@@ -34,8 +34,8 @@ from tidewater.llm.hashing import (Words, chunks, letters_and_digits, lower_asci
 from tidewater.session import checkpoint_root
 
 BUCKETS = 1 << 20
-CONTEXTS = 64
-MAX_LABELLED = 200_000
+REGISTERS = 64
+BROADCAST_IDS = 2_000_000  # more good documents than this are joined by a shuffle
 EVEN = 2.0
 CUT = -5.0
 SHARPNESS = 16.0  # weights are raised to this power before the draw
@@ -49,61 +49,78 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kinds = np.where(letters_and_digits(), 1, np.where(not_whitespace(), 2, 0)).astype(np.uint8)
     w = Words(lower_ascii(data), offsets, kinds)
     word, text = w.hash, w.text_index()
-    before = np.zeros(len(word), np.uint64)
-    before[1:] = np.where(text[1:] == text[:-1], word[:-1], 0)
+    before = np.ones(len(word), np.uint64)
+    before[1:] = np.where(text[1:] == text[:-1], word[:-1], np.uint64(1))
     repeated = np.zeros(len(word), bool)
     repeated[3:] = ((word[3:] == word[2:-1]) & (word[3:] == word[1:-2]) & (word[3:] == word[:-3])
                     & (text[3:] == text[:-3]))
     feature = np.where(repeated, _REPETITION, word)
-    context = mix(np.where(repeated, word, before))
     return ((feature % np.uint64(BUCKETS)).astype(np.int64),
-            (context % np.uint64(CONTEXTS)).astype(np.int64), text)
+            mix(np.where(repeated, word, before)), text)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The contexts seen in a task, as bits: of all its text, and of its target text."""
-    seen = np.zeros((2, BUCKETS * CONTEXTS), bool)
+    """The registers a task fills, from all its text and from its target text.
+
+    ``filled`` has a bit for each register of a slice, ``ranks`` the values of those that are set.
+    """
+    seen = np.zeros((2, BUCKETS * REGISTERS), np.uint8)
     for batch in batches:
         for part in chunks(batch):
             bucket, context, text = _features(part["text"])
             target = part["target"].to_numpy(zero_copy_only=False).astype(bool)[text]
-            at = bucket * CONTEXTS + context
-            seen[0, at] = True
-            seen[1, at[target]] = True
-    bits = np.packbits(seen.reshape(2 * _SLICES, -1), axis=1)
-    used = np.flatnonzero(bits.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
-        [bits[k].tobytes() for k in used], pa.binary())], ["slice", "bits"])
+            at = bucket * REGISTERS + (context % np.uint64(REGISTERS)).astype(np.int64)
+            _, width = np.frexp((context >> np.uint64(12)).astype(float))
+            rank = (53 - width).astype(np.uint8)  # the first set bit of 52, counted from 1
+            np.maximum.at(seen[0], at, rank)
+            np.maximum.at(seen[1], at[target], rank[target])
+    for k, own in enumerate(seen.reshape(2 * _SLICES, -1)):
+        filled = own > 0
+        if filled.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k], pa.int32()), pa.array([np.packbits(filled).tobytes()], pa.binary()),
+                 pa.array([own[filled].tobytes()], pa.binary())], ["slice", "filled", "ranks"])
+
+
+def distinct_contexts(registers: np.ndarray) -> np.ndarray:
+    """The HyperLogLog estimate of each row of registers."""
+    m = registers.shape[1]
+    empty = (registers == 0).sum(axis=1)
+    few = m * np.log(m / np.maximum(empty, 1))
+    many = 0.7213 / (1 + 1.079 / m) * m * m / np.exp2(-registers.astype(np.float32)).sum(axis=1)
+    return np.where((many <= 2.5 * m) & (empty > 0), few, many)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of a partition: the bits of all its rows."""
+    """One row for each slice of a partition: the estimates from the registers of all its rows."""
     merged: dict[int, np.ndarray] = {}
     for batch in batches:
-        for k, bits in zip(batch["slice"].to_pylist(), batch["bits"], strict=True):
-            own = np.frombuffer(bits.as_buffer(), np.uint8)
-            merged[k] = merged[k] | own if k in merged else own
-    counts = [np.bitwise_count(x).reshape(-1, CONTEXTS // 8).sum(axis=1, dtype=np.uint16).tobytes()
+        for k, bits, ranks in zip(batch["slice"].to_pylist(), batch["filled"], batch["ranks"],
+                                  strict=True):
+            own = merged.setdefault(k, np.zeros(BUCKETS * REGISTERS // _SLICES, np.uint8))
+            at = np.flatnonzero(np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8)))
+            own[at] = np.maximum(own[at], np.frombuffer(ranks.as_buffer(), np.uint8))
+    counts = [distinct_contexts(x.reshape(-1, REGISTERS)).astype(np.float32).tobytes()
               for x in merged.values()]
     yield pa.RecordBatch.from_arrays([pa.array(merged, pa.int32()), pa.array(counts, pa.binary())],
-                                     ["slice", "bits"])
+                                     ["slice", "counts"])
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> np.ndarray:
+def fit(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """The log ratio of target to raw probability for every bucket (0 where it is even)."""
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     rows = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.min(F.coalesce(good, F.lit(False))).alias("target"))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).where("target")
-    texts = documents.select("doc_id", "text").join(F.broadcast(rows), "doc_id", "left")
+        F.min(F.coalesce(good, F.lit(False))).alias("target")).where("target")
+    if rows.count() <= BROADCAST_IDS:
+        rows = F.broadcast(rows)
+    texts = documents.select("doc_id", "text").join(rows, "doc_id", "left")
     found = texts.select("text", F.coalesce("target", F.lit(False)).alias("target")) \
-        .mapInArrow(_contexts, "slice int, bits binary").repartition("slice") \
-        .mapInArrow(_merge, "slice int, bits binary").collect()
-    filled = np.zeros((2 * _SLICES, BUCKETS // _SLICES))
+        .mapInArrow(_contexts, "slice int, filled binary, ranks binary").repartition("slice") \
+        .mapInArrow(_merge, "slice int, counts binary").collect()
+    contexts = np.zeros((2 * _SLICES, BUCKETS // _SLICES))
     for k, counts in found:
-        filled[k] = np.frombuffer(counts, np.uint16)
-    raw, target = -CONTEXTS * np.log1p(-np.minimum(filled.reshape(2, -1), CONTEXTS - 0.5)
-                                       / CONTEXTS)  # contexts behind so many filled bits
+        contexts[k] = np.frombuffer(counts, np.float32)
+    raw, target = contexts.reshape(2, -1)
     if not target.any():
         return np.zeros(BUCKETS)
     ratio = np.log((target + 1) / (raw * (target.sum() / raw.sum()) + 1))
