@@ -187,6 +187,23 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='site has-sidebar'", "div class='no-comments'", "form action='/'", "div id=widget"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_main_text_inside_a_wrapper(wrapper, article):
+    page = (f"<body><{wrapper}><nav><a href=/>Home</a></nav><{article}><h1>Head</h1>"
+            f"<p>One, two, three and four.</p><p class=share-price>Five, six.</p></{article}>"
+            "<div class=sidebar-left><p>Also read</p></div><div id=comments><article><p>Reader, says, "
+            "much, more, than, all, of, the, page, does.</p></article></div>"
+            f"</{wrapper.split()[0]}><div class=site-footer><p>Owner</p></div>")
+    assert html_text.main_text(page) == "Head\nOne, two, three and four.\nFive, six."
+
+
+def test_long_footer_beside_a_short_article():
+    page = "<{0}><p>Short.</p></{0}><footer><p>Owner, address, terms and more.</p></footer>"
+    assert [html_text.main_text(page.format(x)) for x in ("article", "main")] == ["Short."] * 2
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -4,7 +4,8 @@ Each block of text gives its parent points for its length and commas, and half o
 grandparent; the container with the most points, discounted by its share of linked text, holds the
 article.  Siblings that score well too, and whatever stands between them, are kept with it.  Parts
 that are never article text (menus, page headers and footers, side columns, notices, adverts,
-forms, scripts, reader comments) are left out before scoring, by element, role or class.
+forms, scripts, reader comments) are left out before scoring, by element, role or class.  A part
+that holds the page's article is a wrapper, whatever it is called, and stays.
 
 Defined results: a null or empty page, and one without text, gives an empty text; broken markup is
 read as browsers do in the common cases (unclosed elements, stray end tags, cut-off pages);
@@ -23,14 +24,22 @@ from pyspark.sql import DataFrame
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s "
              "samp small span strike strong sub sup time tt u var wbr".split())
-NEVER_TEXT = set("aside button canvas dialog footer form head iframe menu nav noscript object "
-                 "script select style svg template textarea title".split())
+NEVER_TEXT = set("button canvas iframe noscript object script select style svg template textarea "
+                 "title".split())
+ASIDE = set("aside dialog footer form head menu nav".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar "
             "navigation search toolbar".split())
 NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
             "consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar "
             "navigation newsletter notice popup promo promoted related respond share sharing "
             "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+COMMENTS = {"comment", "comments", "disqus", "respond"}
+#: Words that say nothing of their own in a class name: "site-footer" is a footer, "has-sidebar" and
+#: "share-price" are neither a side column nor share buttons.
+PLAIN = set("area bar block blog body bottom box button buttons center col column container content "
+            "default entry form global icons inner item items left links list main outer page panel "
+            "post posts primary right secondary section site slot text top unit wrap wrapper x"
+            .split())
 ARTICLE = {"article", "main"}
 #: An element of the key ends where one of these begins.
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
@@ -42,32 +51,40 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "left_out", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "children", "left_out", "points", "length", "linked", "aside",
+                 "unlinked", "article", "has_main", "in_article")
 
     def __init__(self, tag: str, parent: Node | None, left_out: bool = False):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.children: list[Node | str] = []
         self.points = 0.0
         self.length = self.linked = 0
-
-
-def _left_out(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
-    if tag in NEVER_TEXT or tag == "header" and not in_article:
-        return True
-    if tag in ARTICLE or tag in ("html", "body"):
-        return False
+        self.aside: str | None = None  # what it seems to be, if not article text
+        self.unlinked = self.article = 0  # characters outside links; those of the longest article
+        self.has_main, self.in_article = tag == "main", False
+
+
+def _aside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> str | None:
+    """"comments" or "other" for an element that seems to be no article text."""
+    if tag in ASIDE or tag == "header" and not in_article:
+        return "other"
+    if tag in ARTICLE:
+        return None
+    found = None
     for name, value in attrs:
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            found = found or "other"
         if name == "role" and value in ROLES:
-            return True
+            found = found or "other"
         if name in ("class", "id") and value:
-            names = {x.lower() for x in _NAME.findall(value)} & NAMES
-            if names - ({"header"} if in_article else set()):
-                return True
+            for one in value.split():
+                words = {x.lower() for x in _NAME.findall(one)}
+                names = words & NAMES - ({"header"} if in_article else set())
+                if names and words <= NAMES | PLAIN:
+                    found = "comments" if names & COMMENTS else found or "other"
         if name == "style" and value and "display:none" in value.replace(" ", "").lower():
-            return True
-    return False
+            found = found or "other"
+    return found
 
 
 class TreeBuilder(HTMLParser):
@@ -76,6 +93,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.nodes = [self.root]
 
     def _close(self, tags: set[str], scope: set[str]) -> None:
         node = self.at
@@ -99,7 +117,9 @@ class TreeBuilder(HTMLParser):
         node, in_article = self.at, False
         while node is not None and not in_article:
             in_article, node = node.tag in ARTICLE, node.parent
-        child = Node(tag, self.at, self.at.left_out or _left_out(tag, attrs, in_article))
+        child = Node(tag, self.at, self.at.left_out or tag in NEVER_TEXT)
+        child.aside, child.in_article = _aside(tag, attrs, in_article), in_article
+        self.nodes.append(child)
         self.at.children.append(child)
         self.at = child
 
@@ -114,6 +134,33 @@ class TreeBuilder(HTMLParser):
         if not self.at.left_out:
             self.at.children.append(data)
 
+    def leave_out_asides(self) -> None:
+        """Leave out what seems to be no article text, unless it holds the article.
+
+        That is a main element, the longest article if it isn't just a teaser, or else most of the
+        text outside links.  A long footer beside a short article holds neither, and reader comments
+        never count.
+        """
+        for node in reversed(self.nodes):  # what is inside an element comes after it
+            node.unlinked += sum(len(x.strip()) for x in node.children if isinstance(x, str))
+            if node.tag == "a":
+                node.unlinked = 0
+            if node.tag == "article":
+                node.article = max(node.article, node.unlinked)
+            if node.parent is not None and (node.aside != "comments" or node.has_main):
+                node.parent.unlinked += node.unlinked
+                node.parent.article = max(node.parent.article, node.article)
+                node.parent.has_main |= node.has_main
+        page = self.root
+        for node in self.nodes:
+            if node.aside is None or node.has_main:
+                continue
+            longest = node.article == page.article
+            most = node.unlinked > page.unlinked / 2
+            holds_article = (longest and page.article > page.unlinked / 4
+                             or most and (node.in_article or longest and not page.has_main))
+            node.left_out |= node.aside == "comments" or not holds_article
+
 
 def _blocks(node: Node) -> list[tuple[Node, str, int]]:
     """(element, text, linked characters) of the blocks below a node, in page order."""
@@ -194,6 +241,7 @@ def main_text(html: str | None) -> str:
     tree = TreeBuilder()
     tree.feed(html)
     tree.close()
+    tree.leave_out_asides()
     best = _score(_blocks(tree.root))
     return "\n".join(text for node in (_kept(best) if best else []) for _, text, _ in _blocks(node))
 
