@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.conftest import PASSAGE, ROWS
+from tests.llm.conftest import BASE, PASSAGE, ROWS
 from tidewater.llm import (backoff_scores, decontamination, html_text, importance, jaccard_join,
                            mixing, repeated_windows, simhash, suffix_dedup)
 
@@ -94,6 +94,18 @@ def test_near_copies(docs, block):
     assert jaccard_join.drop_near_copies(docs).count() == len(ROWS) - 4
 
 
+def test_near_copies_without_ids(spark):
+    rows = [(None, BASE), (4, BASE), (7, BASE + " tail"), (None, PASSAGE), (None, PASSAGE + " x"),
+            (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jaccard_join.similar_documents(docs).collect()
+    groups = Counter((r.class_id, r.n_links) for r in got)
+    assert groups.pop((4, 2)) == 3 and groups.pop((None, 0)) == 1
+    assert [(links, n) for (_, links), n in groups.items()] == [(1, 2)]
+    kept = jaccard_join.drop_near_copies(docs).collect()
+    assert len(kept) == 3 and (4, BASE) in kept and (None, None) in kept
+
+
 @pytest.mark.parametrize("per_block", [2000, 3])
 def test_backoff_scores(docs, per_block):
     words = {i: terms(t) for i, t in TEXTS.items()}

@@ -13,8 +13,9 @@ A pair at the threshold shares no band with a probability of 2e-5, and less abov
 lower-cased runs of letters and digits; a text of fewer than five words is one shingle.
 
 Defined results: a null or empty text is its own class without links; repeated rows are copies of
-each other; a null id takes part and gets the class of its text; extra columns pass through
-``drop_near_copies``, which keeps the row with the least id of each class.
+each other; a null id takes part and gets the class of its text, which has a number from 2**62 up
+if none of its documents has an id; extra columns pass through ``drop_near_copies``, which keeps the
+row with the least id of each class.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import (Words, chunks, letters_and_digits, lower_ascii, mix,
@@ -72,8 +73,14 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def _key() -> Column:
+    """The id of a document, or a number made from its text, above usual ids, if it has none."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), made)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, copies: hash of the shingle set, bands: a hash for each band)"""
+    """(doc_id, key, copies: hash of the shingle set, bands: a hash for each band)"""
     for batch in batches:
         for part in chunks(batch):
             h, offsets = shingle_sets(part["text"])
@@ -91,8 +98,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
                                              pa.array(banded.ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(copies.view(np.int64), mask=sizes == 0), bands],
-                ["doc_id", "copies", "bands"])
+                [part["doc_id"], part["key"], pa.array(copies.view(np.int64), mask=sizes == 0),
+                 bands], ["doc_id", "key", "copies", "bands"])
 
 
 def least_matches(compared: int, threshold: float, tolerance: float) -> int:
@@ -163,21 +170,16 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                               pa.array(packed, pa.binary())], [*names, "shingles"])
 
 
-def similar_documents(documents: DataFrame, threshold: float = THRESHOLD,
-                      block: int = BLOCK) -> DataFrame:
-    """(doc_id, class_id, n_links) of every document.
-
-    ``class_id`` is the least doc_id among documents connected by links, ``n_links`` the number of
-    other documents with at least the threshold's similarity.  The bands fit thresholds from 0.8.
-    """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInArrow(_describe, "doc_id long, copies long, bands array<long>")
+def _classify(documents: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
+    """(doc_id, key, copies, class_id, n_links) of every document."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _key().alias("key"),
+                             "text")
+    found = texts.mapInArrow(_describe, "doc_id long, key long, copies long, bands array<long>")
     classes = found.where("copies is not null").groupBy("copies").agg(
-        F.min(F.struct("doc_id", "bands")).alias("first"), F.count("*").alias("n_copies")).select(
-        "copies", F.col("first.doc_id").alias("member"), "n_copies", "first.bands").checkpoint()
-    known = classes.where("member is not null")
+        F.min(F.struct("key", "bands")).alias("first"), F.count("*").alias("n_copies")).select(
+        "copies", F.col("first.key").alias("member"), "n_copies", "first.bands").checkpoint()
 
-    banded = known.select("member", F.explode("bands").alias("band"))
+    banded = classes.select("member", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("member").alias("low"), F.max("member").alias("high")) \
         .where("low < high").select("band", "low")
     edges = banded.join(shared, "band").where("member > low").select(
@@ -186,9 +188,9 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD,
     blocks = parts.groupBy("part").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
 
     slot = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    placed = parts.join(blocks, "part").join(known.select("member", "n_copies"), "member").select(
+    placed = parts.join(blocks, "part").join(classes.select("member", "n_copies"), "member").select(
         "member", "n_copies", "part", slot.alias("slot"), "blocks")
-    sets = texts.join(placed, texts.doc_id == placed.member).dropDuplicates(["member"]) \
+    sets = texts.join(placed, texts.key == placed.member).dropDuplicates(["member"]) \
         .select("member", "n_copies", "part", "slot", "blocks", "text").mapInArrow(
         _shingle_rows, "member long, n_copies long, part long, slot int, blocks int, "
                        "shingles binary")
@@ -204,12 +206,23 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD,
     result = classes.join(counted, "member", "left").join(labels, "member", "left").select(
         "copies", F.coalesce("label", "member").alias("class_id"),
         (F.col("n_copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")).checkpoint()
-    return found.select("doc_id", "copies").join(result, "copies", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+    return found.select("doc_id", "key", "copies").join(result, "copies", "left").select(
+        "doc_id", "key", "copies", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def similar_documents(documents: DataFrame, threshold: float = THRESHOLD,
+                      block: int = BLOCK) -> DataFrame:
+    """(doc_id, class_id, n_links) of every document.
+
+    ``class_id`` is the least doc_id among documents connected by links, ``n_links`` the number of
+    other documents with at least the threshold's similarity.  The bands fit thresholds from 0.8.
+    """
+    return _classify(documents, threshold, block).select("doc_id", "class_id", "n_links")
+
+
 def drop_near_copies(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents without those that are similar to one with a smaller id, by class."""
-    extra = similar_documents(documents, threshold).where("doc_id > class_id").select("doc_id")
-    return documents.join(extra.distinct(), "doc_id", "left_anti").select(*documents.columns)
+    extra = _classify(documents, threshold).where("key > class_id").select(
+        F.col("key").alias("extra_key")).distinct()
+    return documents.join(extra, _key() == F.col("extra_key"), "left_anti")
