@@ -106,6 +106,19 @@ def test_near_copies_without_ids(spark):
     assert len(kept) == 3 and (4, BASE) in kept and (None, None) in kept
 
 
+def test_one_row_of_each_class_stays(spark):
+    """Also when rows repeat an id, a text or both, and with a column named like a helper."""
+    rows = [(1, BASE, 0), (1, BASE, 0), (1, BASE, 0), (1, PASSAGE, 0), (2, PASSAGE + " x", 0),
+            (None, "lone words " * 9, 0), (None, "lone words " * 9, 0), (3, None, 0), (3, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, listed int")
+    kept = Counter((r.doc_id, r.text) for r in jaccard_join.drop_near_copies(docs).collect())
+    assert kept == Counter([(1, BASE), (1, PASSAGE), (None, "lone words " * 9), (3, None),
+                            (3, "")])
+    got = {(r.doc_id, r.class_id, r.n_links) for r in jaccard_join.similar_documents(docs).collect()
+           if r.doc_id}
+    assert got == {(1, 1, 2), (1, 1, 1), (2, 1, 1), (3, 3, 0)}
+
+
 @pytest.mark.parametrize("per_block", [2000, 3])
 def test_backoff_scores(docs, per_block):
     words = {i: terms(t) for i, t in TEXTS.items()}

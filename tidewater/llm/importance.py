@@ -132,7 +132,7 @@ def _weigher(model, finish: Callable) -> Callable:
         for batch in batches:
             for part in chunks(batch):
                 bucket, _, text = _features(part["text"])
-                weight = np.bincount(text, model.value[bucket], part.num_rows)
+                weight = np.bincount(text, model.value[bucket], part.num_rows).astype(float)
                 ids = part["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()
                 u = (mix(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)) \
                     .astype(float) / (1 << 53)

@@ -13,9 +13,10 @@ A pair at the threshold shares no band with a probability of 2e-5, and less abov
 lower-cased runs of letters and digits; a text of fewer than five words is one shingle.
 
 Defined results: a null or empty text is its own class without links; repeated rows are copies of
-each other; a null id takes part and gets the class of its text, which has a number from 2**62 up
-if none of its documents has an id; extra columns pass through ``drop_near_copies``, which keeps the
-row with the least id of each class.
+each other; different texts under one id are documents of their own; a null id takes part and gets
+the class of its text, which has a number from 2**62 up if none of its documents has an id; extra
+columns pass through ``drop_near_copies``, which keeps exactly one row of each class: one with the
+least id, or without an id if no document of the class has one.
 """
 
 from __future__ import annotations
@@ -74,9 +75,14 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _key() -> Column:
-    """The id of a document, or a number made from its text, above usual ids, if it has none."""
-    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    return F.coalesce(F.col("doc_id").cast("long"), made)
+    """A number that rows share only if they repeat both id and text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _order(doc_id: str = "doc_id", key: str = "key") -> Column:
+    """Sorts documents by id, those without one last."""
+    return F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"),
+                    F.col(key).alias("key"))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,13 +177,18 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _classify(documents: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
-    """(doc_id, key, copies, class_id, n_links) of every document."""
+    """(doc_id, key, copies, class_id, n_links, kept) of every document.
+
+    ``kept`` is the key of the one document that stands for the class; null without words.
+    """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _key().alias("key"),
                              "text")
     found = texts.mapInArrow(_describe, "doc_id long, key long, copies long, bands array<long>")
     classes = found.where("copies is not null").groupBy("copies").agg(
-        F.min(F.struct("key", "bands")).alias("first"), F.count("*").alias("n_copies")).select(
-        "copies", F.col("first.key").alias("member"), "n_copies", "first.bands").checkpoint()
+        F.min(F.struct(_order().alias("least"), "bands")).alias("first"),
+        F.count("*").alias("n_copies")).select(
+        "copies", F.col("first.least.key").alias("member"), "n_copies", "first.least",
+        "first.bands").checkpoint()
 
     banded = classes.select("member", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("member").alias("low"), F.max("member").alias("high")) \
@@ -203,12 +214,18 @@ def _classify(documents: DataFrame, threshold: float, block: int = BLOCK) -> Dat
     joined = links.where("low < member").select(F.col("member").alias("a"), F.col("low").alias("b"))
     labels = component_labels(joined.distinct()).withColumnsRenamed({"n": "member"})
     counted = links.groupBy("member").agg(F.sum("links").alias("links"))
-    result = classes.join(counted, "member", "left").join(labels, "member", "left").select(
-        "copies", F.coalesce("label", "member").alias("class_id"),
+    linked = classes.select("member", "least").join(labels, "member")
+    firsts = linked.groupBy("label").agg(F.min("least").alias("head"))
+    heads = linked.join(firsts, "label").select("member", "head")
+    head = F.coalesce("head", "least")
+    result = classes.join(counted, "member", "left").join(heads, "member", "left").select(
+        "copies", F.coalesce(head["doc_id"], head["key"].bitwiseAND(F.lit((1 << 62) - 1))
+                             .bitwiseOR(F.lit(1 << 62))).alias("class_id"),
+        head["key"].alias("kept"),
         (F.col("n_copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")).checkpoint()
     return found.select("doc_id", "key", "copies").join(result, "copies", "left").select(
         "doc_id", "key", "copies", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "kept")
 
 
 def similar_documents(documents: DataFrame, threshold: float = THRESHOLD,
@@ -222,7 +239,18 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD,
 
 
 def drop_near_copies(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents without those that are similar to one with a smaller id, by class."""
-    extra = _classify(documents, threshold).where("key > class_id").select(
-        F.col("key").alias("extra_key")).distinct()
-    return documents.join(extra, _key() == F.col("extra_key"), "left_anti")
+    """One row of each class of similar documents, and every row without words."""
+    rows = _classify(documents, threshold).where("kept is not null").groupBy("key").agg(
+        F.first("kept").alias("kept"), F.count("*").alias("n")).where("key != kept or n > 1") \
+        .select(F.col("key").alias("listed"), (F.col("key") == F.col("kept")).alias("stays")) \
+        .checkpoint()
+    repeated = rows.where("stays").drop("stays")
+    once = documents.join(rows, _key() == rows["listed"], "left_anti")
+    of_many = documents.join(repeated, _key() == repeated["listed"], "left_semi")
+    slot = _free_name(documents)
+    return once.unionByName(of_many.withColumn(slot, _key()).dropDuplicates([slot]).drop(slot))
+
+
+def _free_name(documents: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    return "row_key" + "_" * max(map(len, documents.columns))
