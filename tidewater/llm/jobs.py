@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm import (backoff_scores, decontamination, html_text, importance, jaccard_join,
-                           mixing, repeated_windows, simhash, suffix_dedup, token_counts)
+                           mixing, packing, repeated_windows, simhash, suffix_dedup, token_counts)
 from tidewater.llm.workers import ship_package
 
 
@@ -71,3 +72,15 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_json: str =
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stupid-backoff score of each document under the word counts of all the others."""
     return backoff_scores.backoff_scores(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_json: str = "",
+                     end_id: int = 2) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens.
+
+    The tokenizer is ``word_bpe_49k.json`` of the folder TOKENIZER_DIR unless a file is named.
+    """
+    path = tokenizer_json or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(_table(spark, tables_dir, "documents"), path, end_id)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
