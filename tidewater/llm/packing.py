@@ -24,6 +24,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -69,8 +70,8 @@ class Piece:
 class WordTable:
     """The token ids of words met so far, laid end to end."""
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, mark: int):
+        self.tokenizer, self.mark = tokenizer, mark
         self.forget()
 
     def forget(self) -> None:
@@ -84,13 +85,14 @@ class WordTable:
             self.forget()
         keys, row = distinct.tolist(), self.row
         new = [k for k, h in enumerate(keys) if h not in row]
-        ranges = zip(w.start[first[new]].tolist(), w.end[first[new]].tolist(), strict=True)
-        text = data.tobytes()
-        for k, e in zip(new, self.tokenizer.encode_batch_fast(
-                [text[a:b].decode() for a, b in ranges], add_special_tokens=False), strict=True):
-            row[keys[k]] = len(self.ends) - 1
-            self.ids.extend(e.ids)
-            self.ends.append(len(self.ids))
+        if new:
+            ranges = zip(w.start[first[new]].tolist(), w.end[first[new]].tolist(), strict=True)
+            text = data.tobytes()
+            ids, ends = self._encode([text[a:b].decode() for a, b in ranges])
+            row.update(zip([keys[k] for k in new], range(len(self.ends) - 1, len(self.ends) - 1
+                                                         + len(new)), strict=True))
+            self.ends.frombytes((ends + len(self.ids)).tobytes())
+            self.ids.frombytes(ids.tobytes())
         ends = np.frombuffer(self.ends, np.int64)
         at = np.fromiter(map(row.__getitem__, keys), np.int64, len(keys))[which]
         size = ends[at + 1] - ends[at]
@@ -99,12 +101,35 @@ class WordTable:
         return np.frombuffer(self.ids, np.uint32)[shift + np.arange(out[-1])], out
 
 
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, where each word's ids end)
+
+        The words are encoded as one text, parted by an added token, which no merge crosses.
+        """
+        mark = self.tokenizer.id_to_token(self.mark)
+        text = mark.join([*words, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                       np.uint32)
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) == len(words):
+            return np.delete(ids, marks), marks - np.arange(len(words))
+        apart = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(apart), np.uint32),
+                np.cumsum([len(i) for i in apart]))
+
+
+@lru_cache(maxsize=1)
 def word_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to (ids of all texts, offsets), without special tokens."""
+    """A function from texts to (ids of all texts, offsets), without special tokens.
+
+    A worker keeps it, with the words met so far, for its next task.
+    """
     tokenizer = load(definition)
     split = tokenizer.pre_tokenizer and tokenizer.pre_tokenizer.pre_tokenize_str("a \t b")
     drops_white_space = split and [piece for piece, _ in split] == ["a", "b"]
-    table = WordTable(tokenizer)
+    # A mark must be found before the text is normalised and take nothing from its neighbours.
+    marks = [i for i, t in tokenizer.get_added_tokens_decoder().items()
+             if not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
 
     def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in tokenizer.encode_batch_fast(texts.to_pylist(),
@@ -120,7 +145,10 @@ def word_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.n
         ids, ends = table.find(w, data)
         return ids, ends[w.of_text]
 
-    return by_word if drops_white_space else by_text
+    if not (drops_white_space and marks):
+        return by_text
+    table = WordTable(tokenizer, marks[0])
+    return by_word
 
 
 def sequences(examples: Iterator[Piece], max_tokens: int = MAX_TOKENS,
