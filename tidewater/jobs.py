@@ -42,7 +42,7 @@ def medallion_refresh(spark: SparkSession, tables_dir: str, as_of=None,
 
 def hourly_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold as the hourly scheduled refresh leaves it after replaying every landing hour."""
-    device, subscription = _tables(spark, tables_dir, "device", "subscription")
+    device, subscription = _tables(spark, tables_dir, "device_hourly", "subscription_hourly")
     return medallion.hourly_refresh_replay(spark, device, subscription,
                                            new_run_dir(spark, "hourly"))
 

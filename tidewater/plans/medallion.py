@@ -217,8 +217,8 @@ def _hourly_sql() -> str:
         f"CAST(regexp_extract(source_file, '{LANDING_FILE_SQL_PATTERN}', {i}) AS BIGINT)"
         for i in range(1, 7)) + ")) / 3600)")
     return f"""
-WITH dh AS (SELECT *, {hour} AS h FROM device),
-     sh AS (SELECT *, {hour} AS h FROM subscription),
+WITH dh AS (SELECT *, {hour} AS h FROM device_hourly),
+     sh AS (SELECT *, {hour} AS h FROM subscription_hourly),
      last AS (SELECT max(h) AS h FROM (SELECT h FROM dh UNION ALL SELECT h FROM sh) t),
      d AS (SELECT DISTINCT user_id, model, dt_current_timestamp FROM dh
            WHERE h = (SELECT h FROM last)),

@@ -52,6 +52,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
                             ("integer_idx", _I), ("comment", _S)),
 }
 
+# Landing files of an hourly schedule, laid out like the tables they feed.
+TABLE_SCHEMAS |= {f"{name}_hourly": TABLE_SCHEMAS[name] for name in ("device", "subscription")}
+
 # The message envelope of a topic copy: one row per message.
 ENVELOPE_SCHEMA = TABLE_SCHEMAS["topic_log"]
 
