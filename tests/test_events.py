@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.events import EVENT_FIELDS, is_valid_event_text
+from tests.helpers import plan_text
+from tidewater.functions.events import EVENT_FIELDS
 from tidewater.functions.timetext import parse_local_datetime
 from tidewater.operators import consumers, topics
 from tidewater.plans import event_publish
@@ -156,11 +157,25 @@ def test_round_trip_through_a_topic_copy_and_a_stream(spark, data_dir):
 @pytest.mark.parametrize("text, valid", [
     ('{"uuid": "a"}', True), ('{"uuid": "a\\n\\u00e9\\"}"} \n', True), ("{}", True),
     ('{"uuid": "a"} {"uuid": "b"}', False), ('{"uuid": "a"} junk}', False),
-    ("{'uuid': 'a'}", False), ('{"uuid": "a\nb"}', False), ('{"uuid": 1, "uuid": 2}', False),
-    ('{"uuid": "a"}, {"uuid": "b"}', False), ("[{}]", False), ("1", False)])
+    ("{'uuid': 'a'}", False), ('{"uuid": "a\nb"}', False), ('{"uuid": 1, "uuid": 2}', True),
+    ('{"uuid": "a"}, {"uuid": "b"}', False), ("[{}]", False), ("1", False), ("", False),
+    ('{"a": 1}] {}', False), ('{"a": 1}, {"end": 1}', False), ('{"a": NaN}', False),
+    ('{"user_id": {"a": 1, "a": 2}}', True), ('{"uuid": "a"', False), ("null", False)])
 def test_only_one_strict_json_object_is_valid(spark, text, valid):
-    row = spark.createDataFrame([(text,)], "t string").select(is_valid_event_text(F.col("t")))
-    assert bool(row.first()[0]) == valid
+    log = _topic(spark, [("t", 0, 0, None, text.encode())])
+    assert topics.event_decode(log).count() == valid
+    assert topics.event_quarantine(log).count() == 1 - valid
+
+
+def test_last_value_of_a_repeated_field_counts(spark):
+    log = _topic(spark, [("t", 0, 0, None, b'{"user_id": "x", "uuid": "a", "uuid": "b", "user_id": 3}')])
+    assert [(r.user_id, r.uuid) for r in topics.event_decode(log).collect()] == [(3, "b")]
+
+
+def test_each_value_is_parsed_once(spark):
+    log = _topic(spark, [("t", 0, 0, None, _event())])
+    for result in (topics.event_decode(log), topics.event_quarantine(log), topics.topic_profile(log)):
+        assert plan_text(result).count("from_json") == 1
 
 
 def test_pseudonyms_are_keyed_hashes_and_nothing_personal_stays(spark):

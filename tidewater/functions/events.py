@@ -1,7 +1,7 @@
 """The user-event codec: topic messages <-> typed thirteen-field events.
 
-A message value is valid when it is non-null, valid UTF-8 and a JSON object.  Fields are read by
-name with ``from_json`` (partial results: one bad field does not null the others):
+A message value is valid when it is non-null, valid UTF-8 and a JSON object.  One ``from_json`` both
+proves that and reads the fields by name (partial results: one bad field does not null the others):
 
 * ``user_id`` must be a JSON integer that fits an int, else NULL;
 * text fields are taken as decoded, escapes resolved, no trimming;
@@ -54,26 +54,33 @@ def value_text(value: Column | str = "msg_value") -> Column:
     return value.cast("string")
 
 
-def is_valid_event_text(text: Column) -> Column:
-    """Non-null, valid UTF-8 and one JSON object.
+def parse_framed(text: Column) -> Column:
+    """The text read as the first of two array elements, of which the second names its hash.
 
-    ``json_object_keys`` stops after the first complete value and accepts single quotes and raw
-    control characters, so the text must also parse strictly and be the only element of an array.
-    An object that names a key twice is not valid, since its value would be arbitrary.
+    ``from_json`` reads one value and ignores what follows; here the hash is only found if the first
+    element ended where the text does.
     """
-    return (text.isNotNull() & F.is_valid_utf8(text)
-            & F.json_object_keys(text).isNotNull()
-            & text.rlike(r"\}[ \t\r\n]*$")
-            & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-            & F.try_parse_json(text).isNotNull())
+    schema = T.ArrayType(T.StructType([*EVENT_WIRE_SCHEMA, T.StructField("end", T.LongType())]))
+    framed = F.concat(F.lit("["), text, F.lit(',{"end":'), F.xxhash64(text).cast("string"),
+                      F.lit("}]"))
+    return F.from_json(framed, schema, {"allowSingleQuotes": "false",
+                                        "allowNonNumericNumbers": "false"})
 
 
-def typed_event_columns(text: Column) -> list[Column]:
-    """Columns of the thirteen typed fields parsed from JSON text."""
-    wire = F.from_json(text, EVENT_WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+def event_of(parsed: Column, text: Column) -> Column:
+    """The message's fields as read, or null unless the text is valid UTF-8 and one JSON object.
+
+    If an object names a field twice, the last value counts.
+    """
+    return F.when(F.is_valid_utf8(text) & (F.size(parsed) == 2)
+                  & (F.get(parsed, F.lit(1))["end"] == F.xxhash64(text)), parsed[0])
+
+
+def typed_event_columns(event: str = "event") -> list[Column]:
+    """Columns of the thirteen typed fields of a parsed event."""
     out = []
     for field in EVENT_FIELDS:
-        raw = wire.getField(field)
+        raw = F.col(event).getField(field)
         if field == "date_birth":
             raw = parse_date(raw)
         elif field in ("last_access_time", "dt_current_timestamp"):

@@ -14,8 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.events import (EVENT_FIELDS, MESSAGE_KEY, encode_event_value,
-                                        is_valid_event_text, typed_event_columns, value_text)
+from tidewater.functions.events import (EVENT_FIELDS, MESSAGE_KEY, encode_event_value, event_of,
+                                        parse_framed, typed_event_columns,
+                                        value_text)
 from tidewater.functions.timetext import (format_date, format_local_datetime, utc_date)
 from tidewater.operators.sequence import ordered_scan
 
@@ -31,17 +32,20 @@ def distinct_messages(topic_log: DataFrame) -> DataFrame:
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add ``msg_text`` (the value as a string) and ``valid`` (UTF-8 JSON object)."""
+    """Add ``event`` (the fields as read; null unless the value is a UTF-8 JSON object) and ``valid``.
+
+    ``explode_outer`` keeps filters on the result above the parse, so each value is parsed once.
+    """
     text = value_text("msg_value")
-    return messages.withColumn("msg_text", text).withColumn(
-        "valid", F.coalesce(is_valid_event_text(F.col("msg_text")), F.lit(False)))
+    parsed = messages.select("*", F.explode_outer(F.array(parse_framed(text))).alias("event"))
+    return parsed.withColumn("event", event_of(F.col("event"), text)).withColumn(
+        "valid", F.col("event").isNotNull())
 
 
 def decode_events(classified: DataFrame) -> DataFrame:
     """Typed events from classified messages (valid ones only)."""
-    valid = classified.where(F.col("valid"))
-    return valid.select("topic", "part_id", "log_offset", "ts",
-                        *typed_event_columns(F.col("msg_text")))
+    return classified.where("valid").select("topic", "part_id", "log_offset", "ts",
+                                            *typed_event_columns())
 
 
 def event_decode(topic_log: DataFrame) -> DataFrame:

@@ -34,4 +34,4 @@ def publish_and_read_back(events: DataFrame, path: str, topic: str, partitions:
                              .where(F.col("topic") == topic))
     return back.where(F.col("valid")).select(
         "topic", "part_id", "log_offset", F.col("msg_key").cast("string").alias("msg_key"),
-        *typed_event_columns(F.col("msg_text")))
+        *typed_event_columns())
