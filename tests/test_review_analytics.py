@@ -122,3 +122,22 @@ def test_sketches_hold_on_tables_with_nulls_and_repeats(spark, data_dir):
     test_distinct_reviewer_estimates_are_exact_when_small_and_close_otherwise(spark, review)
     test_length_quantiles_are_within_one_percent_of_rank(spark, review)
     test_heavy_businesses_are_exactly_those_over_the_threshold(spark, review)
+
+
+def test_busy_reviewers_are_split_without_losing_pairs(spark, data_dir):
+    from tidewater.operators.review_overlap import business_also_reviewed
+    # Made-up visits: one user reviewed nearly everything, a few reviewed some.
+    rows = [("busy", f"b{k}") for k in range(90)] + [("u", f"b{k}") for k in range(0, 90, 7)]
+    rows += [("w", "b7"), ("w", "b14"), ("w", "b14"), (None, "b1"), ("x", "lone")]
+    visits = spark.createDataFrame(rows, "user_id string, business_id string")
+    own = {}
+    for u, b in rows:
+        own.setdefault(b, set()).update({u} - {None})
+    want = set()
+    for b, users in own.items():
+        found = sorted((-len(users & o) / len(users | o), -len(users & o), x) for x, o in own.items()
+                       if x != b and users & o)[:10]
+        want |= {(b, k + 1, x, -n, -o) for k, (o, n, x) in enumerate(found)}
+    for per_slot in (256, 8):
+        got = business_also_reviewed(visits, per_slot=per_slot).collect()
+        assert set(map(tuple, got)) == want and len(got) == len(want)

@@ -1,13 +1,14 @@
 import datetime as dt
-import os
 import json
+import os
 import time
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tidewater.operators import topics
-from tidewater.sources.tables import ENVELOPE_SCHEMA
-from tidewater.streaming import enrichment
+from tidewater.sources.tables import ENVELOPE_SCHEMA, read_table
+from tidewater.streaming import enrichment, sessions, tables
 from tidewater.streaming import topics as stream_topics
 from tidewater.streaming.sources import file_stream
 
@@ -53,6 +54,57 @@ def test_a_rerun_batch_does_not_write_twice(spark, scratch):
     assert stream_topics.read_events(spark, f"{scratch}/e").count() == 4
 
 
+def test_search_for_copies_opens_only_the_offsets_of_the_batch(spark, scratch, monkeypatch):
+    opened = []
+    read = tables.read_spans
+
+    def watch(*args):
+        opened.append(read(*args))
+        return opened[-1]
+    monkeypatch.setattr(tables, "read_spans", watch)
+    src, out, far = f"{scratch}/src", f"{scratch}/e", tables.OFFSETS_PER_SPAN
+    for k, offsets in enumerate((range(3), range(far, far + 3), range(far + 1, far + 5))):
+        spark.createDataFrame(_msgs(offsets, minutes=-min(offsets)), ENVELOPE_SCHEMA).coalesce(1) \
+            .write.parquet(f"{src}/{k}")
+        stream_topics.ingest_events(spark, f"{src}/{k}", out, f"{scratch}/q", f"{scratch}/ck{k}")
+    assert stream_topics.read_events(spark, out).count() == 8
+    files = [f for f in opened[-1].inputFiles()]
+    assert files and all("/span=1/" in f for f in files) and len(opened) == 3
+
+
+def test_a_batch_replaces_its_own_first_attempt(spark, scratch):
+    rows = spark.createDataFrame(_msgs(range(4)), ENVELOPE_SCHEMA)
+    tables.ensure_table(spark, scratch, ENVELOPE_SCHEMA)
+    tables.append_new(rows.where("log_offset = 1"), scratch, "other")
+    for _ in range(2):
+        tables.append_new(rows, scratch, "again")
+    got = tables.read_appended(spark, scratch, ENVELOPE_SCHEMA).collect()
+    assert sorted(r.log_offset for r in got) == [0, 1, 2, 3]
+
+
+def test_consumers_take_any_stream_of_messages(spark, scratch):
+    """Columns as Spark's Kafka source names them, read from files."""
+    from tidewater.streaming.sources import KAFKA_TO_ENVELOPE, envelope_from_kafka
+    kafka = spark.createDataFrame(_msgs(range(3)), ENVELOPE_SCHEMA).withColumnsRenamed(
+        {v: k for k, v in KAFKA_TO_ENVELOPE.items()})
+    kafka.write.parquet(f"{scratch}/src")
+    stream = envelope_from_kafka(file_stream(spark, f"{scratch}/src", kafka.schema))
+    stream_topics.ingest_events(spark, stream, f"{scratch}/e", f"{scratch}/q", f"{scratch}/ck")
+    assert stream_topics.read_events(spark, f"{scratch}/e").count() == 3
+
+
+def test_a_batch_rewrites_only_the_buckets_it_changes(spark, scratch):
+    src, view = f"{scratch}/src", f"{scratch}/view"
+    _land(spark, src, [("c", 0, k, str(k).encode(), b"old", T0) for k in range(40)])
+    stream_topics.compacted_view(spark, src, view, f"{scratch}/ck", "c", buckets=8)
+    _land(spark, src, [("c", 0, 40, b"7", b"new", T0)])
+    stream_topics.compacted_view(spark, src, view, f"{scratch}/ck", "c", buckets=8)
+    first, second = (tables.list_subdirs(spark, f"{view}/v={k:012d}") for k in (0, 1))
+    assert len(first) == 8 and len(second) == 1
+    got = {r.msg_key: r.msg_value for r in stream_topics.read_compacted_view(spark, view).collect()}
+    assert len(got) == 40 and got["7"] == b"new" and got["8"] == b"old"
+
+
 def test_from_latest_skips_the_backlog(spark, scratch):
     src = f"{scratch}/src"
     _land(spark, src, _msgs(range(3)))
@@ -133,9 +185,9 @@ def test_review_stream_equals_the_batch_wide_table(spark, scratch, data_dir):
 
     from tidewater.operators.reviews import review_denormalise
     from tidewater.sources.tables import TABLE_SCHEMAS, read_table
-    tables = os.path.join(data_dir, "sf0.001")
-    review = read_table(spark, tables, "review")
-    business, reviewer = read_table(spark, tables, "business"), read_table(spark, tables,
+    folder = os.path.join(data_dir, "sf0.001")
+    review = read_table(spark, folder, "review")
+    business, reviewer = read_table(spark, folder, "business"), read_table(spark, folder,
                                                                            "reviewer")
     for part in (review.where("stars >= 3"), review.where("stars < 3 OR stars IS NULL")):
         part.write.mode("append").parquet(f"{scratch}/reviews")
@@ -150,8 +202,8 @@ def test_review_stream_equals_the_batch_wide_table(spark, scratch, data_dir):
 def test_landing_pairs_equal_a_batch_join_in_any_arrival_order(spark, scratch, data_dir):
     from tidewater.operators.subscriptions import distinct_devices, distinct_subscriptions
     from tidewater.sources.tables import TABLE_SCHEMAS, read_table
-    tables = os.path.join(data_dir, "sf0.001")
-    rows = {name: read_table(spark, tables, name) for name in ("device", "subscription")}
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = {name: read_table(spark, folder, name) for name in ("device", "subscription")}
     out, seen, ck = f"{scratch}/out", f"{scratch}/seen", f"{scratch}/ck"
     half = F.pmod(F.xxhash64("user_id", "dt_current_timestamp"), F.lit(2))
     for part in (1, 0):  # the second half lands after a restart, with rows of all times
@@ -307,9 +359,9 @@ def test_review_stream_restart_neither_loses_nor_repeats(spark, scratch, data_di
 
     from tidewater.operators.reviews import review_denormalise
     from tidewater.sources.tables import TABLE_SCHEMAS, read_table
-    tables = os.path.join(data_dir, "sf0.001")
-    review = read_table(spark, tables, "review")
-    business, reviewer = read_table(spark, tables, "business"), read_table(spark, tables,
+    folder = os.path.join(data_dir, "sf0.001")
+    review = read_table(spark, folder, "review")
+    business, reviewer = read_table(spark, folder, "business"), read_table(spark, folder,
                                                                            "reviewer")
     src, out, ck = f"{scratch}/reviews", f"{scratch}/out", f"{scratch}/ck"
     half = F.pmod(F.xxhash64("review_id"), F.lit(2)) == 0
@@ -322,3 +374,38 @@ def test_review_stream_restart_neither_loses_nor_repeats(spark, scratch, data_di
     got = spark.read.parquet(out).collect()
     want = review_denormalise(review, business, reviewer).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_sessions_in_any_order_with_an_event_that_joins_two(spark, scratch, data_dir):
+    log = read_table(spark, os.path.join(data_dir, "sf0.001"), "topic_log")
+    # Made-up user: two sessions that an event arriving last joins into one, and a re-sent event.
+    minutes = {0: "a", 20: "b", 60: "c", 70: "a"}
+    rows = [("user-events", 9, m, None, _value(u, 5000), T0 + dt.timedelta(minutes=m))
+            for m, u in minutes.items()]
+    late = [("user-events", 9, 40, None, _value("d", 5000), T0 + dt.timedelta(minutes=40))]
+    src, root, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    for k in (2, 0):
+        log.where(F.pmod(F.xxhash64("log_offset"), F.lit(3)) == k).coalesce(1).write.mode("append") \
+            .parquet(src)
+    _land(spark, src, rows)
+    sessions.user_sessions(spark, src, root, ck, max_files_per_trigger=1)
+    own = lambda: sorted((r.session_start, r.session_end, r.events) for r in sessions.read_sessions(
+        spark, root).where("user_id = 5000").collect())
+    at = lambda m: T0 + dt.timedelta(minutes=m)
+    assert own() == [(at(0), at(20), 2), (at(60), at(70), 2)]
+    log.where(F.pmod(F.xxhash64("log_offset"), F.lit(3)) == 1).write.mode("append").parquet(src)
+    _land(spark, src, late)
+    sessions.user_sessions(spark, src, root, ck, max_files_per_trigger=2)
+    assert own() == [(at(0), at(70), 4)]
+    times, want = defaultdict(list), []
+    for e in topics.event_decode(log).where("topic = 'user-events' and user_id is not null").collect():
+        times[e.user_id].append((e.ts, e.uuid))
+    for user, events in times.items():
+        events.sort(key=lambda e: e[0])
+        for k, (ts, uuid) in enumerate(events):
+            if not k or ts - events[k - 1][0] >= dt.timedelta(minutes=30):
+                want.append([user, ts, ts, set()])
+            want[-1][2] = ts
+            want[-1][3] |= {uuid} - {None}
+    got = sessions.read_sessions(spark, root).where("user_id < 5000").collect()
+    assert sorted(map(tuple, got)) == sorted((u, a, b, len(x)) for u, a, b, x in want)

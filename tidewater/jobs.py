@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import (catalog, consumers, landing_audit, relational, review_graph,
-                                 review_sketches, review_text, reviews, topics)
+                                 review_overlap, review_sketches, review_text, reviews, topics)
 from tidewater.operators import subscriptions as subs
 from tidewater.plans import catalog_loads, event_publish, medallion, review_job
 from tidewater.session import new_run_dir
 from tidewater.sources.sinks import overwrite_sink
 from tidewater.sources.tables import read_table, table_path
 from tidewater.streaming import enrichment as stream_enrichment
+from tidewater.streaming import sessions
 from tidewater.streaming import topics as stream_topics
-from tidewater.streaming.schemas import DEDUP_SCHEMA, WIDE_REVIEW_SCHEMA
+from tidewater.streaming.schemas import WIDE_REVIEW_SCHEMA
 from tidewater.streaming.sources import table_stream
 
 
@@ -227,6 +228,11 @@ def repeat_reviews_same_business(spark: SparkSession, tables_dir: str) -> DataFr
     return reviews.repeat_reviews_same_business(review)
 
 
+def business_also_reviewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each business, the ten others whose reviewers overlap most with its own."""
+    return review_overlap.business_also_reviewed(*_tables(spark, tables_dir, "review"))
+
+
 def reviewer_tenure_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewer cohorts by joining year: size, activity, reviews and ratings."""
     review, reviewer = _tables(spark, tables_dir, "review", "reviewer")
@@ -494,7 +500,16 @@ def stream_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     dirs = _stream_dirs(spark, "event_dedup")
     stream_topics.dedup_events(spark, table_path(tables_dir, "topic_log"), dirs["out"],
                                dirs["checkpoint"])
-    return spark.read.schema(DEDUP_SCHEMA).parquet(dirs["out"])
+    return stream_topics.read_dedup(spark, dirs["out"])
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str,
+                         gap_seconds: float = 1800) -> DataFrame:
+    """Sessions of the main topic's users, as a stream over the topic copy leaves them."""
+    dirs = _stream_dirs(spark, "user_sessions")
+    sessions.user_sessions(spark, table_path(tables_dir, "topic_log"), dirs["out"],
+                           dirs["checkpoint"], float(gap_seconds))
+    return sessions.read_sessions(spark, dirs["out"])
 
 
 def stream_topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:

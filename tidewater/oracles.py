@@ -9,9 +9,10 @@ from __future__ import annotations
 from importlib import import_module
 
 _MODULES = ("operators.subscriptions", "operators.landing_audit", "operators.reviews",
+            "operators.review_overlap",
             "operators.topics", "operators.consumers", "operators.catalog",
             "plans.medallion", "plans.catalog_loads", "streaming.topics",
-            "streaming.enrichment")
+            "streaming.enrichment", "streaming.sessions")
 
 
 def oracle_queries() -> dict[str, str]:

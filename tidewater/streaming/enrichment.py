@@ -4,9 +4,9 @@
   reviewer tables (a stream-static inner join); unmatched reviews are dropped, not held back.
   The file sink and checkpoint make the output exactly once across restarts.
 * ``landing_enrich``: device and subscription landing rows arrive as two streams.  The distinct
-  rows seen so far are kept as tables, and each batch pairs its new rows with them, so files may
-  land in any order and however late.  All a batch writes lies in folders of its own number, which
-  a batch that runs again replaces.
+  rows seen so far are kept in buckets of users.  Each batch pairs its new rows with those of its own
+  users' buckets, so files may land in any order and however late.  All a batch writes lies in folders
+  of its own number, which a batch that runs again replaces.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from tidewater.functions.plans import plan_importance, plan_price
 from tidewater.operators import reviews as _reviews
 from tidewater.operators.reviews import review_denormalise
 from tidewater.operators.subscriptions import DEVICE_KEY, SUBSCRIPTION_KEY
-from tidewater.sources.tables import TABLE_SCHEMAS
 from tidewater.streaming.runner import run
 from tidewater.streaming.schemas import LANDING_PAIRS_SCHEMA
-from tidewater.streaming.tables import ensure_table
+from tidewater.streaming.tables import batch_name, read_spans, spans_of, write_batch
 
 KEYS = {"device": DEVICE_KEY, "subscription": SUBSCRIPTION_KEY}
+USER_BUCKETS = 64
 
 
 def review_enrich(reviews: DataFrame, business: DataFrame, reviewer: DataFrame, out_path: str,
@@ -46,21 +46,25 @@ def _pair(subscriptions: DataFrame, devices: DataFrame) -> DataFrame:
         F.current_timestamp().alias("event_time"))
 
 
-def _landing_batch(out_path: str, seen_path: str):
+def _landing_batch(out_path: str, seen_path: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, name = batch.sparkSession, batch_name(checkpoint, batch_id)
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).alias("span")
+        owned = batch.where(F.col("user_id").isNotNull())
+        spans = spans_of(owned.select(bucket))
         before, new = {}, {}
         for side, key in KEYS.items():
-            rows = batch.where((F.col("side") == side) & F.col("user_id").isNotNull()).select(*key)
+            rows = owned.where(F.col("side") == side).select(*key)
             folder = f"{seen_path}/{side}"
-            before[side] = (spark.read.schema(rows.schema).parquet(folder)
-                            .where(F.col("batch") < batch_id).select(*key))
-            part = f"{folder}/batch={batch_id}"
-            rows.subtract(before[side]).write.mode("overwrite").parquet(part)
-            new[side] = spark.read.schema(rows.schema).parquet(part)
+            seen = read_spans(spark, folder, rows.schema, spans)
+            before[side] = seen.where(F.col("batch") != name).select(*key)
+            write_batch(rows.subtract(before[side]).select("*", bucket).repartition("span"), folder,
+                        name)
+            new[side] = read_spans(spark, folder, rows.schema, spans).where(
+                F.col("batch") == name).select(*key)
         pairs = _pair(new["subscription"], before["device"].unionByName(new["device"])).unionByName(
             _pair(before["subscription"], new["device"]))
-        pairs.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        pairs.write.mode("overwrite").parquet(f"{out_path}/batch={name}")
     return write
 
 
@@ -69,14 +73,13 @@ def landing_enrich(devices: DataFrame, subscriptions: DataFrame, out_path: str,
                    deadline_seconds: float | None = None) -> StreamingQuery:
     """Append priced subscriber-device pairs as landing rows of both tables arrive."""
     spark = devices.sparkSession
-    for path, schema in ((out_path, LANDING_PAIRS_SCHEMA),
-                         *((f"{seen_path}/{side}", TABLE_SCHEMAS[side]) for side in KEYS)):
-        ensure_table(spark, f"{path}/batch=-1", schema)
+    spark.createDataFrame([], LANDING_PAIRS_SCHEMA).write.mode("append").parquet(
+        f"{out_path}/batch=none")
     rows = devices.select(F.lit("device").alias("side"), *DEVICE_KEY).unionByName(
         subscriptions.select(F.lit("subscription").alias("side"), *SUBSCRIPTION_KEY),
         allowMissingColumns=True)
-    return run(rows.writeStream.foreachBatch(_landing_batch(out_path, seen_path)), checkpoint,
-               deadline_seconds, available_now)
+    return run(rows.writeStream.foreachBatch(_landing_batch(
+        out_path, seen_path, checkpoint)), checkpoint, deadline_seconds, available_now)
 
 
 def read_landing_pairs(spark: SparkSession, out_path: str) -> DataFrame:

@@ -1,53 +1,87 @@
-"""Append-only Parquet tables written from ``foreachBatch``, idempotent per message address.
+"""Parquet tables written from ``foreachBatch``, laid out so that a batch finds earlier copies cheaply.
 
 ``foreachBatch`` is at-least-once: after a failure a batch may run again, and a topic copy may
-hold the same message twice in different files.  ``append_new`` therefore appends only rows whose
-address (topic, part_id, log_offset) is not yet in the table.  The check reads only the offset
-range the batch spans in each topic partition (Parquet statistics skip the rest), so its cost
-follows the batch, not the table.
+hold the same message twice in different files.  Tables therefore have two levels of folders:
+
+* ``span``: a number that the writer derives from each row (a range of offsets, an hour, a bucket of
+  users), such that rows which concern each other lie in the same span or in neighbouring ones.
+  A batch lists and opens only the spans of its own rows;
+* ``batch``: the batch that wrote the rows.  A batch that runs again replaces its own folders and
+  doesn't take its first attempt for earlier copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ADDRESS = ["topic", "part_id", "log_offset"]
+OFFSETS_PER_SPAN = 1 << 20
+
+
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name for the batch of the query that keeps its position in ``checkpoint``."""
+    return f"q{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty Parquet table at ``path`` if nothing is there yet."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    """Create an empty table at ``path`` if nothing is there yet."""
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/span=-1/batch=none")
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def read_spans(spark: SparkSession, path: str, schema: T.StructType,
+               spans: Iterable[int]) -> DataFrame:
+    """The rows of these spans, and their ``batch``; no other folder is listed."""
+    folders = [f"{path}/span={s}" for s in sorted(spans)]
+    there = [f for f in folders if path_exists(spark, f)]
+    full = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+    if not there:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*there).select(*full.names)
+
+
+def write_batch(rows: DataFrame, path: str, batch: str) -> None:
+    """Write rows with a ``span`` column as one batch, replacing what it wrote before."""
+    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("span", "batch").parquet(path))
+
+
+def spans_of(rows: DataFrame) -> set[int]:
+    """The spans a batch touches: as many numbers as it has folders to write."""
+    return {r.span for r in rows.select("span").distinct().collect()}
 
 
-def append_new(rows: DataFrame, path: str, key: list[str] | None = None) -> None:
-    """Append the rows whose key is not yet present at ``path`` (rows already distinct by key).
+def append_new(rows: DataFrame, path: str, batch: str, span: Column | None = None,
+               key: list[str] | None = None, reach: int = 0) -> None:
+    """Append the rows whose key no other batch has written (rows already distinct by key).
 
-    Existing rows are read only within each topic partition's offset range in the batch: one
-    bound per partition (so the filter is bounded by the partition count), which Parquet
-    row-group statistics turn into skipped files when batches cover narrow offset ranges.
+    Copies are searched in the rows' own spans and in those up to ``reach`` away.  Without further
+    arguments the key is the message address and a span holds ``OFFSETS_PER_SPAN`` offsets.
     """
     key = key or ADDRESS
-    spark = rows.sparkSession
-    bounds = (rows.groupBy("topic", "part_id")
-              .agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")).collect())
-    if not bounds:
+    if span is None:
+        span = F.floor(F.col("log_offset") / OFFSETS_PER_SPAN)
+    placed = rows.withColumn("span", span.cast("long"))
+    spans = spans_of(placed)
+    if not spans:
         return
-    ranges = [((F.col("topic") == b["topic"]) if b["topic"] is not None
-               else F.col("topic").isNull())
-              & ((F.col("part_id") == b["part_id"]) if b["part_id"] is not None
-                 else F.col("part_id").isNull())
-              & F.col("log_offset").between(b["lo"], b["hi"]) for b in bounds]
-    in_range = ranges[0]
-    for r in ranges[1:]:
-        in_range = in_range | r
-    existing = read_appended(spark, path, rows.schema).where(in_range).select(*key)
-    rows.join(existing, key, "left_anti").write.mode("append").parquet(path)
+    near = {s + d for s in spans for d in range(-reach, reach + 1)}
+    known = read_spans(rows.sparkSession, path, rows.schema, near).where(F.col("batch") != batch)
+    write_batch(placed.join(known.select(*key), key, "left_anti"), path, batch)
 
 
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
@@ -63,8 +97,7 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet folder was written to its end."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def remove_path(spark: SparkSession, path: str) -> None:

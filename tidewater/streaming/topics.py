@@ -5,7 +5,7 @@
 * ``consume_text``: emit each message's text from given start positions; ``from_latest`` takes
   the log end at start and keeps no position, ``group_consumer`` saves start and position for a
   named group.
-* ``compacted_view``: the latest message per key, rewritten after every batch.
+* ``compacted_view``: the latest message per key; a batch rewrites the buckets it changes.
 * ``dedup_events``: each (topic, uuid) once, however late it arrives.
 * ``topic_throughput``: messages per partition and minute, emitted once a minute is final.
 * ``publish_stream``: publish a stream of events to a topic copy, offsets contiguous per
@@ -28,8 +28,9 @@ from tidewater.sources.tables import ENVELOPE_SCHEMA
 from tidewater.streaming.runner import run
 from tidewater.streaming.schemas import DEDUP_SCHEMA
 from tidewater.streaming.sources import topic_stream
-from tidewater.streaming.tables import (append_new, ensure_table, is_complete, list_subdirs,
-                                        read_appended, remove_path)
+from tidewater.streaming.tables import (append_new, batch_name, ensure_table, is_complete,
+                                        list_subdirs, read_appended)
+from tidewater.streaming.views import BucketedView
 
 FILES_PER_BATCH = 64
 
@@ -49,33 +50,44 @@ START_SCHEMA = T.StructType([
     T.StructField("start_offset", T.LongType())])
 
 
+def messages_of(spark: SparkSession, source: str | DataFrame,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of a topic copy's path, or a streaming DataFrame of envelope rows as it is."""
+    if isinstance(source, DataFrame):
+        return source
+    return topic_stream(spark, source, max_files_per_trigger)
+
+
 # ------------------------------------------------------------------------------ event ingest
 
-def _ingest_batch(events_path: str, quarantine_path: str):
+def _ingest_batch(events_path: str, quarantine_path: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(checkpoint, batch_id)
         classified = classify_messages(batch.dropDuplicates(list(MESSAGE_KEY))).persist()
         try:
-            append_new(decode_events(classified), events_path)
+            append_new(decode_events(classified), events_path, name)
             bad = classified.where(F.col("msg_value").isNotNull() & ~F.col("valid"))
             append_new(bad.select("topic", "part_id", "log_offset", "ts", "msg_value"),
-                       quarantine_path)
+                       quarantine_path, name)
         finally:
             classified.unpersist()
     return write
 
 
-def ingest_events(spark: SparkSession, source: str, events_path: str, quarantine_path: str,
+def ingest_events(spark: SparkSession, source: str | DataFrame, events_path: str, quarantine_path: str,
                   checkpoint: str, deadline_seconds: float | None = None,
                   available_now: bool = True,
                   max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
-    """Subscribe to the topic copy at ``source``; append typed events and quarantined values.
+    """Subscribe to ``source``; append typed events and quarantined values.
 
-    A batch takes a limited number of files, so a backlog is committed piece by piece.
+    ``source`` is the path of a topic copy or any stream of envelope rows, such as
+    ``envelope_from_kafka`` gives.  A batch takes a limited number of a copy's files, so a backlog is
+    committed piece by piece.
     """
     ensure_table(spark, events_path, EVENTS_TABLE_SCHEMA)
     ensure_table(spark, quarantine_path, QUARANTINE_SCHEMA)
-    stream = topic_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_ingest_batch(events_path, quarantine_path))
+    stream = messages_of(spark, source, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(_ingest_batch(events_path, quarantine_path, checkpoint))
     return run(writer, checkpoint, deadline_seconds, available_now)
 
 
@@ -91,8 +103,9 @@ def log_end_positions(spark: SparkSession, source: str) -> DataFrame:
     return log_ends(messages).select("topic", "part_id", F.col("log_end").alias("start_offset"))
 
 
-def _text_batch(starts: DataFrame, out_path: str, quarantine_path: str):
+def _text_batch(starts: DataFrame, out_path: str, quarantine_path: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(checkpoint, batch_id)
         # Partitions without a start position are read from their first message.
         rows = (batch.join(F.broadcast(starts), ["topic", "part_id"], "left")
                 .where(F.col("start_offset").isNull()
@@ -103,15 +116,15 @@ def _text_batch(starts: DataFrame, out_path: str, quarantine_path: str):
                 .persist())
         try:
             append_new(rows.where(F.col("ok")).select("topic", "part_id", "log_offset",
-                                                      "msg_text"), out_path)
+                                                      "msg_text"), out_path, name)
             append_new(rows.where(~F.col("ok")).select("topic", "part_id", "log_offset", "ts",
-                                                       "msg_value"), quarantine_path)
+                                                       "msg_value"), quarantine_path, name)
         finally:
             rows.unpersist()
     return write
 
 
-def consume_text(spark: SparkSession, source: str, starts: DataFrame, out_path: str,
+def consume_text(spark: SparkSession, source: str | DataFrame, starts: DataFrame, out_path: str,
                  quarantine_path: str, checkpoint: str, available_now: bool = False,
                  deadline_seconds: float | None = None) -> StreamingQuery:
     """Emit (topic, part_id, log_offset, msg_text) for messages at or after ``starts``.
@@ -125,8 +138,8 @@ def consume_text(spark: SparkSession, source: str, starts: DataFrame, out_path:
     # lazily re-read frame would move with the log as new files land.
     starts = spark.createDataFrame(starts.select("topic", "part_id", "start_offset").collect(),
                                    START_SCHEMA)
-    writer = topic_stream(spark, source).writeStream.foreachBatch(
-        _text_batch(starts, out_path, quarantine_path))
+    writer = messages_of(spark, source).writeStream.foreachBatch(
+        _text_batch(starts, out_path, quarantine_path, checkpoint))
     if available_now or deadline_seconds is not None:
         return run(writer, checkpoint, deadline_seconds, available_now)
     return writer.option("checkpointLocation", checkpoint).trigger(
@@ -169,77 +182,83 @@ VIEW_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("part_id", T.IntegerType()),
     T.StructField("msg_key", T.StringType()), T.StructField("log_offset", T.LongType()),
     T.StructField("ts", T.TimestampType()), T.StructField("msg_value", T.BinaryType())])
+# As kept in the buckets: keys as they came, and delete markers without a value.
+VIEW_STATE_SCHEMA = T.StructType([T.StructField(f.name, T.BinaryType()) if f.name == "msg_key" else f
+                                  for f in VIEW_SCHEMA])
+
 
+def _newest(messages: DataFrame) -> DataFrame:
+    """The last message of each key, delete markers included, and the key's bucket."""
+    latest = messages.groupBy("bucket", "topic", "part_id", "msg_key").agg(
+        F.max_by(F.struct("log_offset", "ts", "msg_value"), "log_offset").alias("m"))
+    return latest.select("bucket", "topic", "part_id", "msg_key", "m.*")
 
-def compacted_view(spark: SparkSession, source: str, view_root: str, checkpoint: str,
+
+def compacted_view(spark: SparkSession, source: str | DataFrame, view_root: str, checkpoint: str,
                    topic: str = COMPACTED_TOPIC, available_now: bool = True,
                    deadline_seconds: float | None = None,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the latest message per (topic, part_id, key) and rewrite the view every batch.
+                   max_files_per_trigger: int | None = None, buckets: int = 64) -> StreamingQuery:
+    """Keep the latest message per (topic, part_id, key), in buckets of keys.
 
-    The state store holds one row per key (delete markers included, so an older message that
-    arrives late cannot bring a deleted key back); each batch writes a new view version and
-    drops the version before the previous one that this query wrote.
+    A batch merges its messages into the buckets they fall in and rewrites those.  Delete markers are
+    kept, so an older message that arrives late cannot bring a deleted key back.
     """
-    keyed = topic_stream(spark, source, max_files_per_trigger).where(
+    keyed = messages_of(spark, source, max_files_per_trigger).where(
         (F.col("topic") == topic) & F.col("msg_key").isNotNull())
-    latest = keyed.groupBy("topic", "part_id", "msg_key").agg(
-        F.max_by(F.struct("log_offset", "ts", "msg_value"), F.col("log_offset")).alias("m"))
-    written: list[str] = []
+    view = BucketedView(view_root, VIEW_STATE_SCHEMA, buckets)
+    at = view.bucket("topic", "part_id", "msg_key").alias("bucket")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        view = batch.where(F.col("m.msg_value").isNotNull()).select(
-            "topic", "part_id", F.col("msg_key").cast("string").alias("msg_key"),
-            F.col("m.log_offset").alias("log_offset"), F.col("m.ts").alias("ts"),
-            F.col("m.msg_value").alias("msg_value"))
-        target = f"{view_root}/v={batch_id:012d}"
-        view.write.mode("overwrite").parquet(target)
-        written.append(target)
-        while len(written) > 2:
-            remove_path(spark, written.pop(0))
-
-    writer = latest.writeStream.outputMode("complete").foreachBatch(write)
-    return run(writer, checkpoint, deadline_seconds, available_now)
+        changed = _newest(batch.select(at, "*")).persist()
+        try:
+            touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
+            if touched:
+                before = view.read(batch.sparkSession, touched, before=batch_id).select(at, "*")
+                view.write(_newest(changed.unionByName(before).repartition("bucket")), batch_id, touched)
+        finally:
+            changed.unpersist()
+
+    return run(keyed.writeStream.foreachBatch(write), checkpoint, deadline_seconds, available_now)
 
 
 def read_compacted_view(spark: SparkSession, view_root: str) -> DataFrame:
-    """The newest finished version of the view; one still being written is passed over."""
-    versions = [v for v in list_subdirs(spark, view_root)
-                if v.startswith("v=") and is_complete(spark, f"{view_root}/{v}")]
-    if not versions:
-        return spark.createDataFrame([], VIEW_SCHEMA)
-    return spark.read.schema(VIEW_SCHEMA).parquet(f"{view_root}/{versions[-1]}")
+    """The live keys of the newest finished version of every bucket."""
+    return BucketedView(view_root, VIEW_STATE_SCHEMA).read(spark).where("msg_value is not null") \
+        .withColumn("msg_key", value_text("msg_key")).select(*VIEW_SCHEMA.names)
 
 
 # --------------------------------------------------------------------- de-duplicated events
 
-def _dedup_batch(out_path: str):
-    columns = ["topic", "uuid", "part_id", "log_offset", "ts"] + [
-        f.name for f in EVENT_SCHEMA.fields if f.name != "uuid"]
-
+def _dedup_batch(out_path: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         events = decode_events(classify_messages(batch)).where(F.col("uuid").isNotNull())
-        first = events.select(*columns).dropDuplicates(["topic", "uuid"])
-        known = batch.sparkSession.read.schema(first.schema).parquet(out_path)
-        first.join(known.select("topic", "uuid"), ["topic", "uuid"], "left_anti") \
-            .write.mode("append").parquet(out_path)
+        others = [c for c in DEDUP_SCHEMA.names if c not in ("topic", "uuid")]
+        first = events.groupBy("topic", "uuid").agg(F.min_by(
+            F.struct(*others), F.struct("ts", "part_id", "log_offset")).alias("e"))
+        append_new(first.select("topic", "uuid", "e.*"), out_path, batch_name(checkpoint, batch_id),
+                   F.floor(F.unix_seconds("ts") / 3600), ["topic", "uuid"], reach=1)
     return write
 
 
-def dedup_events(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+def dedup_events(spark: SparkSession, source: str | DataFrame, out_path: str, checkpoint: str,
                  available_now: bool = True, deadline_seconds: float | None = None,
                  max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Emit each (topic, uuid) once, however late a partition arrives.
 
-    A batch appends the events whose uuid the output does not hold yet, so no event is dropped for
-    its time and a batch that runs again adds nothing.
+    The output is laid out by hour of ``ts``.  A batch looks for copies in the hours of its events and
+    the hours beside them, so copies within an hour of each other are always found; those further
+    apart may both be kept.  No event is dropped for its time.
     """
     ensure_table(spark, out_path, DEDUP_SCHEMA)
-    writer = topic_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
-        _dedup_batch(out_path))
+    writer = messages_of(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        _dedup_batch(out_path, checkpoint))
     return run(writer, checkpoint, deadline_seconds, available_now)
 
 
+def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_appended(spark, out_path, DEDUP_SCHEMA)
+
+
 # -------------------------------------------------------------------------------- throughput
 
 THROUGHPUT_SCHEMA = T.StructType([
@@ -247,7 +266,7 @@ THROUGHPUT_SCHEMA = T.StructType([
     T.StructField("ts_minute", T.TimestampType()), T.StructField("messages", T.LongType())])
 
 
-def topic_throughput(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+def topic_throughput(spark: SparkSession, source: str | DataFrame, out_path: str, checkpoint: str,
                      lateness: str = "15 minutes", available_now: bool = True,
                      deadline_seconds: float | None = None,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -256,7 +275,7 @@ def topic_throughput(spark: SparkSession, source: str, out_path: str, checkpoint
     The watermark trails the greatest ts seen by ``lateness``; copies of a message are dropped
     by address within that horizon, and messages later than it are left out.
     """
-    messages = (topic_stream(spark, source, max_files_per_trigger).withWatermark("ts", lateness)
+    messages = (messages_of(spark, source, max_files_per_trigger).withWatermark("ts", lateness)
                 .dropDuplicates(["topic", "part_id", "log_offset", "ts"]))
     counts = messages.groupBy("topic", "part_id", F.window("ts", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"))
@@ -310,7 +329,7 @@ def publish_stream(events: DataFrame, topic_path: str, topic: str, partitions: i
     at-least-once sink.
     """
     spark = events.sparkSession
-    ensure_table(spark, topic_path, ENVELOPE_SCHEMA)
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.mode("append").parquet(topic_path)
     markers = f"{checkpoint}/published"
 
     def write(batch: DataFrame, batch_id: int) -> None:
