@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -224,6 +225,18 @@ def test_main_text_inside_a_wrapper(wrapper, article):
     assert html_text.main_text(page) == "Head\nOne, two, three and four.\nFive, six."
 
 
+def test_broken_pages_take_linear_time():
+    deep = "<div>" * 50_000 + "<p>end, of it" + "</section>" * 50_000 + "<ul><li><b>x" * 50_000
+    start = time.process_time()
+    assert html_text.main_text(deep).startswith("end, of it")
+    assert time.process_time() - start < 20
+
+
+def test_words_stay_whole():
+    page = "<article><p>super<wbr>cali, x<img src=a>y</p><p>one<br>two</p></article>"
+    assert html_text.main_text(page) == "supercali, xy\none two"
+
+
 def test_long_footer_beside_a_short_article():
     page = "<{0}><p>Short.</p></{0}><footer><p>Owner, address, terms and more.</p></footer>"
     assert [html_text.main_text(page.format(x)) for x in ("article", "main")] == ["Short."] * 2

@@ -8,13 +8,15 @@ forms, scripts, reader comments) are left out before scoring, by element, role o
 that holds the page's article is a wrapper, whatever it is called, and stays.
 
 Defined results: a null or empty page, and one without text, gives an empty text; broken markup is
-read as browsers do in the common cases (unclosed elements, stray end tags, cut-off pages);
+read as browsers do in the common cases (unclosed elements, stray end tags, cut-off pages), in time
+proportional to its length; pictures and possible line breaks inside a word add nothing to the text;
 repeated pages each get their row; columns other than those named are ignored.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -94,12 +96,17 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
         self.nodes = [self.root]
+        self.open: Counter[str] = Counter()  # spares the walk up when there is nothing to close
 
     def _close(self, tags: set[str], scope: set[str]) -> None:
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
         while node.parent is not None and node.tag not in scope:
             if node.tag in tags:
-                self.at = node.parent
+                while self.at is not node.parent:
+                    self.open[self.at.tag] -= 1
+                    self.at = self.at.parent
                 return
             node = node.parent
 
@@ -107,19 +114,18 @@ class TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             return
         if tag in VOID:
-            self.at.children.append(" " if tag in ("br", "wbr", "img") else Node(tag, self.at))
+            self.at.children.append(" " if tag == "br" else Node(tag, self.at))
             return
         if tag not in INLINE:
             self._close({"p"}, {"table", "td", "th", "button", "object"})
         for open_tag, enders in ENDS_AT.items():
             if tag in enders:
                 self._close({open_tag}, SCOPES.get(open_tag, set()))
-        node, in_article = self.at, False
-        while node is not None and not in_article:
-            in_article, node = node.tag in ARTICLE, node.parent
+        in_article = self.at.in_article or self.at.tag in ARTICLE
         child = Node(tag, self.at, self.at.left_out or tag in NEVER_TEXT)
         child.aside, child.in_article = _aside(tag, attrs, in_article), in_article
         self.nodes.append(child)
+        self.open[tag] += 1
         self.at.children.append(child)
         self.at = child
 
@@ -196,22 +202,23 @@ def _blocks(node: Node) -> list[tuple[Node, str, int]]:
     return out
 
 
-def _score(blocks: list[tuple[Node, str, int]]) -> Node | None:
+def _score(tree: TreeBuilder) -> Node | None:
     """Give every container its points; returns the best."""
     seen: dict[int, Node] = {}
-    for owner, text, linked in blocks:
+    for owner, text, linked in _blocks(tree.root):
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (
             1 - min(1.0, linked / len(text)))
         container = owner if owner.parent is None or owner.tag in ("div", "td", *ARTICLE) \
             else owner.parent
-        node, share = container, 1.0
-        while node is not None:
-            if share >= 0.5:
+        container.length += len(text)
+        container.linked += min(linked, len(text))
+        for node, share in ((container, 1.0), (container.parent, 0.5)):
+            if node is not None:
                 node.points += points * share
                 seen[id(node)] = node
-            node.length += len(text)
-            node.linked += min(linked, len(text))
-            node, share = node.parent, share / 2
+    for node in reversed(tree.nodes[1:]):  # what is inside an element comes after it
+        node.parent.length += node.length
+        node.parent.linked += node.linked
     return max(seen.values(), default=None,
                key=lambda n: n.points * (1 - n.linked / max(1, n.length)))
 
@@ -242,7 +249,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     tree.leave_out_asides()
-    best = _score(_blocks(tree.root))
+    best = _score(tree)
     return "\n".join(text for node in (_kept(best) if best else []) for _, text, _ in _blocks(node))
 
 
