@@ -190,3 +190,34 @@ def test_pseudonyms_are_keyed_hashes_and_nothing_personal_stays(spark):
             (0, token(7), 1990), (1, token(1), 1990), (2, None, None)}
     assert not {"user_id", "first_name", "last_name", "date_birth", "phone_number", "city",
                 "company_name"} & set(rows[0].asDict())
+
+
+def test_processing_delay_with_rewinds_and_small_slices(spark):
+    """Made-up history: offsets and times of messages and commits go back now and then."""
+    import random
+
+    from tidewater.operators.processing_delay import consumer_processing_delay
+    draw = random.Random(4)
+    at = lambda minutes: TS + dt.timedelta(minutes=minutes)
+    log = [("t", p, o, at(o * 9 + draw.randrange(-40, 40))) for p in (0, 1, 2) for o in range(120)]
+    commits = [(g, "t", p, draw.randrange(130), at(draw.randrange(1300)))
+               for g in "ab" for p in (0, 1) for _ in range(25)]
+    messages = spark.createDataFrame(log + log[:9], "topic string, part_id int, log_offset long, "
+                                                    "ts timestamp")
+    history = spark.createDataFrame(commits + commits[:5], "group_id string, topic string, "
+                                    "part_id int, committed_offset long, committed_at timestamp")
+    want = {}
+    for g in "ab":
+        for _, p, o, ts in log:
+            done = [c[4] for c in commits if c[0] == g and c[2] == p and c[3] > o and c[4] >= ts]
+            want.setdefault((g, p, ts.date()), []).append(
+                (min(done) - ts).total_seconds() if done else None)
+    for per_slice in (1 << 17, 7):
+        got = consumer_processing_delay(history, messages, per_slice).collect()
+        assert len(got) == len(want)
+        for r in got:
+            every = want[r.group_id, r.part_id, r.day]
+            done = [x for x in every if x is not None]
+            assert (r.messages, r.processed) == (len(every), len(done))
+            assert r.max_delay_seconds == (max(done) if done else None)
+            assert r.mean_delay_seconds == (pytest.approx(sum(done) / len(done)) if done else None)

@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import (catalog, consumers, landing_audit, relational, review_graph,
-                                 review_overlap, review_sketches, review_text, reviews, topics)
+from tidewater.operators import (catalog, consumers, landing_audit, processing_delay, relational,
+                                 review_graph, review_overlap, review_sketches, review_text, reviews, topics)
 from tidewater.operators import subscriptions as subs
 from tidewater.plans import catalog_loads, event_publish, medallion, review_job
 from tidewater.session import new_run_dir
@@ -416,6 +416,12 @@ def consumer_commit_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumers.consumer_commit_cadence(offsets)
 
 
+def consumer_processing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each group took to process the messages of each partition and day."""
+    return processing_delay.consumer_processing_delay(
+        *_tables(spark, tables_dir, "consumer_offsets", "topic_log"))
+
+
 def consumer_commit_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits that moved a consumer group's position backwards."""
     (offsets,) = _tables(spark, tables_dir, "consumer_offsets")
