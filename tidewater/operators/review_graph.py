@@ -2,9 +2,11 @@
 
 Large-star / small-star contraction (Kiveris et al., "Connected Components in MapReduce and
 Beyond", SoCC 2014) on DataFrames: each round is a group-by on node (a map-side-combined minimum)
-and a join, so a business with a large share of all reviews never has to fit in one task.  It
-converges in O(log^2 n) rounds; the edge set is checkpointed to the session's checkpoint folder
-every round, which cuts the lineage and lets a lost executor recompute only one round.
+and a join, so a business with a large share of all reviews never has to fit in one task.  The
+minima are written before the join: both sides are then plain shuffles, of which adaptive execution
+splits the partition of a hub.  It converges in O(log^2 n) rounds; the edge set is checkpointed to the
+session's checkpoint folder every round, which cuts the lineage and lets a lost executor recompute
+only one round.
 
 Nodes are encoded ``b:<business_id>`` and ``u:<user_id>`` so the kinds stay apart; since ``b``
 sorts before ``u`` and every component holds a business, the least node of a component is its
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
+from tidewater.session import checkpoint_root, new_run_dir
 
 
 def review_edges(review: DataFrame) -> DataFrame:
@@ -32,9 +34,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("n"), F.col("a").alias("m")))
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows as a table of their own: without the order of a checkpoint, and of known size."""
+    path = new_run_dir(rows.sparkSession, "star")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges)
-    low = adj.groupBy("n").agg(F.least(F.min("m"), F.col("n")).alias("low"))
+    low = _written(adj.groupBy("n").agg(F.least(F.min("m"), F.col("n")).alias("low")))
     out = (adj.where(F.col("m") > F.col("n")).join(low, "n")
            .select(F.col("m").alias("a"), F.col("low").alias("b")))
     return out.where(F.col("a") != F.col("b")).distinct()
@@ -42,7 +51,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges).where(F.col("m") < F.col("n"))
-    low = adj.groupBy("n").agg(F.min("m").alias("low"))
+    low = _written(adj.groupBy("n").agg(F.min("m").alias("low")))
     spokes = adj.join(low, "n").select(F.col("m").alias("a"), F.col("low").alias("b"))
     centre = low.select(F.col("n").alias("a"), F.col("low").alias("b"))
     out = spokes.unionByName(centre)
