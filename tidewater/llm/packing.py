@@ -41,7 +41,7 @@ MAX_TOKENS = 4096
 MAX_SEGMENTS = 1024
 AT_HAND = 1024
 LEAST_PIECE = 16
-REMEMBERED = 600_000  # words whose ids a task keeps at hand
+REMEMBERED = 1_500_000  # words whose ids a task keeps at hand
 _BATCH_TOKENS = 1 << 20
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, loss_tokens long, "
           "sequence_id long, offset long, ids binary")
