@@ -8,6 +8,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import BASE, PASSAGE, ROWS
@@ -56,6 +57,16 @@ def test_repeated_spans(docs, per_block, common):
         assert r.n_spans == len(re.findall(b"\1+", bytes(cut)))
 
 
+def test_verdicts_do_not_depend_on_the_order_of_rows():
+    packed = lambda kind, *x: np.array(x, kind).tobytes()
+    rows = [{"bucket": 0, "block": b, "grams": packed(np.uint64, 5, 5, 9),
+             "texts": packed(np.uint64, 1, 2 + b % 2, 3), "twice": packed(np.uint8, 0, 0, 0)}
+            for b in range(4)]
+    judged = [{r["block"]: r["verdicts"] for r in suffix_dedup._judge_runs(
+        pa.Table.from_pylist(order), 4096).to_pylist()} for order in (rows, rows[::-1])]
+    assert judged[0] == judged[1]
+
+
 def test_span_removal_keeps_columns(docs):
     cut = suffix_dedup.cut_texts(docs)
     assert cut.columns == [*docs.columns, "n_removed"]

@@ -143,7 +143,12 @@ def _send_runs(buckets: int) -> Callable:
 
 
 def _judge_runs(sent: pa.Table, common: int) -> pa.Table:
-    """For each distinct run of each block: is it repeated, and must its strings be compared?"""
+    """For each distinct run of each block: is it repeated, and must its strings be compared?
+
+    The first block that holds a run compares it.  Shuffled rows come in any order and may be judged
+    more than once, so they are sorted first: every evaluation must choose the same block.
+    """
+    sent = sent.sort_by("block")
     grams = _unpack(sent["grams"], np.uint64)
     gram, text = np.concatenate(grams), np.concatenate(_unpack(sent["texts"], np.uint64))
     twice = np.concatenate(_unpack(sent["twice"], np.uint8))
