@@ -3,7 +3,7 @@
 ``foreachBatch`` is at-least-once: after a failure a batch may run again, and a topic copy may
 hold the same message twice in different files.  Tables therefore have two levels of folders:
 
-* ``span``: a number that the writer derives from each row (a range of offsets, an hour, a bucket of
+* ``span``: a number that the writer derives from each row (a range of offsets, a day, a bucket of
   users), such that rows which concern each other lie in the same span or in neighbouring ones.
   A batch lists and opens only the spans of its own rows;
 * ``batch``: the batch that wrote the rows.  A batch that runs again replaces its own folders and

@@ -236,7 +236,7 @@ def _dedup_batch(out_path: str, checkpoint: str):
         first = events.groupBy("topic", "uuid").agg(F.min_by(
             F.struct(*others), F.struct("ts", "part_id", "log_offset")).alias("e"))
         append_new(first.select("topic", "uuid", "e.*"), out_path, batch_name(checkpoint, batch_id),
-                   F.floor(F.unix_seconds("ts") / 3600), ["topic", "uuid"], reach=1)
+                   F.floor(F.unix_seconds("ts") / 86400), ["topic", "uuid"], reach=1)
     return write
 
 
@@ -245,9 +245,9 @@ def dedup_events(spark: SparkSession, source: str | DataFrame, out_path: str, ch
                  max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Emit each (topic, uuid) once, however late a partition arrives.
 
-    The output is laid out by hour of ``ts``.  A batch looks for copies in the hours of its events and
-    the hours beside them, so copies within an hour of each other are always found; those further
-    apart may both be kept.  No event is dropped for its time.
+    The output is laid out by day of ``ts``.  A batch looks for copies in the days of its events and
+    the days beside them, so copies within a day of each other are always found; those further apart
+    may both be kept.  No event is dropped for its time.
     """
     ensure_table(spark, out_path, DEDUP_SCHEMA)
     writer = messages_of(spark, source, max_files_per_trigger).writeStream.foreachBatch(
@@ -286,20 +286,14 @@ def topic_throughput(spark: SparkSession, source: str | DataFrame, out_path: str
 
 def open_minutes(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Minutes still open in the query's state (not final yet), read from the state store."""
-    for op in range(4):
-        try:
-            state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-        except Exception:
-            continue
-        if "w" in [f.name for f in state.schema["key"].dataType.fields] or \
-                "window" in [f.name for f in state.schema["key"].dataType.fields]:
-            key_fields = [f.name for f in state.schema["key"].dataType.fields]
-            wcol = "w" if "w" in key_fields else "window"
-            return state.select(F.col("key.topic").alias("topic"),
-                                F.col("key.part_id").alias("part_id"),
-                                F.col(f"key.{wcol}.start").alias("ts_minute"),
-                                F.col("value.count").alias("messages"))
-    return spark.createDataFrame([], THROUGHPUT_SCHEMA)
+    counting = spark.read.format("state-metadata").load(checkpoint).where(
+        "operatorName = 'stateStoreSave'").select("operatorId").first()
+    if counting is None:  # no batch has run yet
+        return spark.createDataFrame([], THROUGHPUT_SCHEMA)
+    state = spark.read.format("statestore").option("operatorId", counting[0]).load(checkpoint)
+    window = next(f for f in state.schema["key"].dataType.names if f in ("w", "window"))
+    return state.select("key.topic", "key.part_id", F.col(f"key.{window}.start").alias("ts_minute"),
+                        F.col("value.count").alias("messages"))
 
 
 # ------------------------------------------------------------- reference SQL (DuckDB dialect)
