@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import (catalog, consumers, landing_audit, processing_delay, relational,
-                                 review_graph, review_overlap, review_sketches, review_text, reviews, topics)
+from tidewater.operators import (catalog, consumers, event_profiles, landing_audit, processing_delay,
+                                 rating_shifts, recommendations, relational, review_graph,
+                                 review_overlap, review_sketches, review_text, reviews, topics)
 from tidewater.operators import subscriptions as subs
 from tidewater.plans import catalog_loads, event_publish, medallion, review_job
 from tidewater.session import new_run_dir
@@ -233,6 +234,17 @@ def business_also_reviewed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_overlap.business_also_reviewed(*_tables(spark, tables_dir, "review"))
 
 
+def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten open businesses that each reviewer would probably like and has not reviewed."""
+    return recommendations.business_recommendations(*_tables(spark, tables_dir, "review", "business",
+                                                             "reviewer"))
+
+
+def business_rating_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moment at which each business's ratings changed most, with the levels around it."""
+    return rating_shifts.business_rating_shifts(*_tables(spark, tables_dir, "review"))
+
+
 def reviewer_tenure_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewer cohorts by joining year: size, activity, reviews and ratings."""
     review, reviewer = _tables(spark, tables_dir, "review", "reviewer")
@@ -345,6 +357,13 @@ def event_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.event_user_activity(topics.event_dedup_by_uuid(_events(spark, tables_dir)))
 
 
+def event_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current profile per event user, without anything from before their latest delete."""
+    (topic_log,) = _tables(spark, tables_dir, "topic_log")
+    return event_profiles.event_user_profiles(
+        topics.event_dedup_by_uuid(topics.event_decode(topic_log)), topic_log)
+
+
 def event_field_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and event field: how many decoded events lack it."""
     return topics.event_field_nulls(_events(spark, tables_dir))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from importlib import import_module
 
 _MODULES = ("operators.subscriptions", "operators.landing_audit", "operators.reviews",
-            "operators.review_overlap", "operators.processing_delay",
-            "operators.topics", "operators.consumers", "operators.catalog",
+            "operators.review_overlap", "operators.rating_shifts",
+            "operators.processing_delay", "operators.topics", "operators.event_profiles", "operators.consumers", "operators.catalog",
             "plans.medallion", "plans.catalog_loads", "streaming.topics",
             "streaming.enrichment", "streaming.sessions")
 
