@@ -24,14 +24,14 @@ def terms(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
-@pytest.mark.parametrize("per_block", [2000, 3])
+@pytest.mark.parametrize("per_block", [6 << 20, 600])
 def test_repeated_windows(docs, per_block):
     words = {i: re.findall("[^\x20\x09-\x0D]+", t) for i, t in TEXTS.items()}
     first = {}
     for i, w in words.items():
         for k in range(len(w) - 12):
             first.setdefault(tuple(w[k:k + 13]), i)
-    for r in repeated_windows.repeat_report(docs, docs_per_block=per_block).collect():
+    for r in repeated_windows.repeat_report(docs, block_bytes=per_block).collect():
         w, cut = words[r.doc_id], set()
         for k in range(len(w) - 12):
             if first[tuple(w[k:k + 13])] < r.doc_id:
@@ -40,7 +40,7 @@ def test_repeated_windows(docs, per_block):
         assert (r.n_words, r.n_removed, r.kept_sha256) == (len(w), len(cut), sha(kept))
 
 
-@pytest.mark.parametrize("per_block, common", [(2000, 4096), (3, 1)])
+@pytest.mark.parametrize("per_block, common", [(6 << 20, 4096), (600, 1)])
 def test_repeated_spans(docs, per_block, common):
     seen = Counter()
     for t in TEXTS.values():
@@ -131,23 +131,28 @@ def test_one_row_of_each_class_stays(spark):
     assert got == {(1, 1, 2), (1, 1, 1), (2, 1, 1), (3, 3, 0)}
 
 
-@pytest.mark.parametrize("per_block", [2000, 3])
-def test_backoff_scores(docs, per_block):
+@pytest.mark.parametrize("per_block, order", [(6 << 20, 3), (600, 3), (600, 2), (6 << 20, 1)])
+def test_backoff_scores(docs, per_block, order):
     words = {i: terms(t) for i, t in TEXTS.items()}
-    own = {i: Counter(w) + Counter(zip(w, w[1:], strict=False)) for i, w in words.items()}
+    own = {i: Counter(tuple(w[k:k + n]) for n in range(1, order + 1) for k in range(len(w) - n + 1))
+           for i, w in words.items()}
     every = sum(own.values(), Counter())
     total = sum(map(len, words.values()))
-    for r in backoff_scores.backoff_scores(docs, per_block).collect():
+
+    def score(gram, n, rest):
+        if len(gram) == 1:
+            return max(n[gram], 1) / rest
+        return n[gram] / n[gram[:-1]] if n[gram] else 0.4 * score(gram[1:], n, rest)
+
+    for r in backoff_scores.backoff_scores(docs, per_block, order).collect():
         w, n = words[r.doc_id], every - own[r.doc_id]
-        want = 0.0
-        for k, x in enumerate(w):
-            pair = n[w[k - 1], x] if k else 0
-            want += math.log(pair / n[w[k - 1]] if pair else
-                             (0.4 if k else 1) * max(n[x], 1) / max(total - len(w), 1))
+        grams = [tuple(w[max(0, k + 1 - order):k + 1]) for k in range(len(w))]
+        want = sum(math.log(score(g, n, max(total - len(w), 1))) for g in grams)
         assert r.n_words == len(w) and r.log_score == pytest.approx(want)
+        assert r.n_backed_off == sum(len(g) > 1 and not n[g] for g in grams)
 
 
-@pytest.mark.parametrize("per_block", [2000, 3])
+@pytest.mark.parametrize("per_block", [6 << 20, 600])
 def test_edit_report(docs, per_block):
     ids = sorted(TEXTS)
     got = {r.doc_id: r for r in simhash.edit_report(docs, per_block).collect()}
@@ -156,6 +161,10 @@ def test_edit_report(docs, per_block):
         edited = text[:len(text) - quarter] + TEXTS[after][:quarter]
         assert (got[i].n_chars, got[i].edited_sha256) == (len(text), sha(edited))
     assert got[1].fingerprint == got[2].fingerprint and got[1].near_next == 1
+    prints = {int(r.fingerprint, 16) for r in got.values()}
+    for r in got.values():
+        apart = [(int(r.fingerprint, 16) ^ p).bit_count() for p in prints]
+        assert r.n_near == sum(0 < x <= 3 for x in apart)
 
 
 def test_near_fingerprints_finds_every_pair(spark):
@@ -166,6 +175,27 @@ def test_near_fingerprints_finds_every_pair(spark):
     got = {(r.a, r.b) for r in simhash.near_fingerprints(df).collect()}
     assert got == {(a, b) for a in prints for b in prints
                    if a < b and (a ^ b).bit_count() <= 3}
+    for per_slot in (4096, 2):
+        counts = {r.fingerprint: r.n_near for r in simhash.near_counts(df, per_slot=per_slot).collect()}
+        assert counts == {a: sum(a in pair for pair in got) for a in prints}
+
+
+def test_blocks_follow_ids_and_bytes(spark):
+    """Made-up rows: one id range with long texts, rows without an id, and an id that repeats."""
+    from tidewater.llm.blocks import with_block
+    rows = [(k * k, "x" * (2000 if k < 20 else 50)) for k in range(300)]
+    rows += [(None, f"nameless {k}") for k in range(200)] + [(4, "again")]
+    placed, n = with_block(spark.createDataFrame(rows, "doc_id long, text string"), 5000)
+    got = placed.collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t) for i, t in rows)
+    named = sorted((r.doc_id, r.block) for r in got if r.doc_id is not None)
+    assert [b for _, b in named] == sorted(b for _, b in named) and named[-1][1] == n - 1
+    nameless = {r.block for r in got if r.doc_id is None}
+    assert len(nameless) > 2 and not nameless & {b for _, b in named}
+    sizes = Counter()
+    for r in got:
+        sizes[r.block] += len(r.text) + 64
+    assert max(sizes.values()) < 3 * 5000
 
 
 def test_quality_selection_on_held_out_labels(spark, data_dir):

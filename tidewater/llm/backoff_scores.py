@@ -1,10 +1,11 @@
 """Stupid-backoff language-model scores of every document, under the counts of all the others.
 
-The score of word w after u is count(u w) / count(u), or ``BACKOFF`` times count(w) / all words
-when no other document has "u w"; a word that no other document has counts once.  Counts are
-taken over the whole corpus less the document scored: otherwise each of its word pairs would be
-known and nothing would back off.  The count tables are partitioned by n-gram hash.  Blocks of
-documents join them on (hash bucket, block), with their distinct n-grams packed into arrays, and
+The score of word w after the context c is count(c w) / count(c).  When no other document has "c w",
+the context loses its first word and the score is multiplied by ``BACKOFF``; without any context it is
+count(w) / all words, and a word that no other document has counts once.  Counts of n-grams up to
+``ORDER`` words are taken over the whole corpus less the document scored: otherwise each of its n-grams
+would be known and nothing would back off.  The count tables are partitioned by n-gram hash.  Blocks
+of documents join them on (hash bucket, block), with their distinct n-grams packed into arrays, and
 the word scores are summed per document.
 
 Words are runs of ASCII letters and digits and of anything beyond ASCII, lower-cased in ASCII.
@@ -21,83 +22,99 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidewater.llm.blocks import DOCS_PER_BLOCK, bucket_limits, in_blocks
+from tidewater.llm.blocks import BLOCK_BYTES, bucket_limits, in_blocks
 from tidewater.llm.hashing import Words, chunks, letters_and_digits, lower_ascii, text_bytes
 
 BACKOFF = 0.4
+ORDER = 3
 ALL_WORDS = np.zeros(1, np.uint64)  # the entry that carries the number of words
 
 
-def _grams(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(words per text, word hashes, pair hashes, first word of each pair) of a block."""
-    counts, words, pairs, first, seen = [], [], [], [], 0
+def _grams(docs: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """(words per text, hashes of the n-grams for each n, last word of each) of a block."""
+    counts = [np.zeros(0, np.int64)]
+    hashes = [[np.zeros(0, np.uint64)] for _ in range(order)]
+    last = [[np.zeros(0, np.int64)] for _ in range(order)]
+    seen = 0
     for part in chunks(docs):
         data, offsets = text_bytes(part["text"])
         w = Words(lower_ascii(data), offsets, letters_and_digits())
-        start, h = w.ngrams(2)
         counts.append(w.counts())
-        words.append(w.hash)
-        pairs.append(h)
-        first.append(start + seen)
+        for n in range(order):
+            start, h = w.ngrams(n + 1)
+            hashes[n].append(h)
+            last[n].append(start + seen + n)
         seen += len(w.hash)
-    return tuple(np.concatenate(x) if x else np.zeros(0, kind) for x, kind in
-                 ((counts, np.int64), (words, np.uint64), (pairs, np.uint64), (first, np.int64)))
+    return np.concatenate(counts), [np.concatenate(x) for x in hashes], \
+        [np.concatenate(x) for x in last]
 
 
-def _send(buckets: int) -> Callable:
+def _planes(values: np.ndarray) -> bytes:
+    """First bytes of all values, then all second bytes and so on: the empty high ones compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _values(packed: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _send(buckets: int, order: int) -> Callable:
     def send(docs: pa.Table) -> pa.Table:
-        _, words, pairs, _ = _grams(docs)
-        h, n = np.unique(np.concatenate([words, pairs]), return_counts=True)
-        h, n = np.append(ALL_WORDS, h), np.append(len(words), n).astype(np.uint32)
+        per_text, hashes, _ = _grams(docs, order)
+        h, n = np.unique(np.concatenate(hashes), return_counts=True)
+        h, n = np.append(ALL_WORDS, h), np.append(per_text.sum(), n).astype(np.uint32)
         at = bucket_limits(h, buckets)
         full = np.flatnonzero(np.diff(at))
-        cut = lambda x: pa.array([x[at[k]:at[k + 1]].tobytes() for k in full], pa.binary())
         return pa.table({"bucket": pa.array(full, pa.int32()),
                          "block": pa.array(np.full(len(full), docs["block"][0].as_py()),
                                            pa.int32()),
-                         "hashes": cut(h), "counts": cut(n)})
+                         "steps": pa.array([_planes(np.diff(h[at[k]:at[k + 1]], prepend=np.uint64(0)))
+                                            for k in full], pa.binary()),
+                         "counts": pa.array([_planes(n[at[k]:at[k + 1]]) for k in full], pa.binary())})
     return send
 
 
 def _totals(sent: pa.Table) -> pa.Table:
     """The corpus count of each block's n-grams, in the order they were sent."""
-    parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in sent["hashes"]]
-    n = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in sent["counts"]])
+    parts = [np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in sent["steps"]]
+    n = np.concatenate([_values(x, np.uint32) for x in sent["counts"]])
     distinct, which = np.unique(np.concatenate(parts), return_inverse=True)
     total = np.bincount(which, weights=n, minlength=len(distinct))
     total = total.astype(np.uint32 if total.max() < 1 << 32 else np.uint64)[which]
     totals = np.split(total, np.cumsum([len(p) for p in parts])[:-1])
     return pa.table({"block": sent["block"], "bucket": sent["bucket"],
-                     "counts": pa.array([t.tobytes() for t in totals], pa.binary())})
+                     "counts": pa.array([_planes(t) for t in totals], pa.binary())})
 
 
-def _score(buckets: int) -> Callable:
+def _score(buckets: int, order: int) -> Callable:
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        per_text, words, pairs, first = _grams(docs)
-        distinct, which = np.unique(np.concatenate([ALL_WORDS, words, pairs]),
-                                    return_inverse=True)
+        per_text, hashes, last = _grams(docs, order)
+        distinct, which = np.unique(np.concatenate([ALL_WORDS, *hashes]), return_inverse=True)
         at = bucket_limits(distinct, buckets)
         total = np.zeros(len(distinct))
         for bucket, packed in zip(answers["bucket"].to_pylist(), answers["counts"], strict=True):
             size = at[bucket + 1] - at[bucket]
             kind = np.uint32 if len(packed.as_buffer()) == 4 * size else np.uint64
-            total[at[bucket]:at[bucket + 1]] = np.frombuffer(packed.as_buffer(), kind)
+            total[at[bucket]:at[bucket + 1]] = _values(packed, kind)
 
         text = np.repeat(np.arange(len(per_text)), per_text)
-        own = np.concatenate([text, text[first]]) + which[1:] * np.int64(max(1, len(per_text)))
+        own = text[np.concatenate(last)] + which[1:] * np.int64(max(1, len(per_text)))
         _, same, times = np.unique(own, return_inverse=True, return_counts=True)
         others = total[which[1:]] - times[same]  # occurrences in other documents
-        word, pair = others[:len(words)], others[len(words):]
+        shorter, *longer = np.split(others, np.cumsum([len(h) for h in hashes])[:-1])
         rest = np.maximum(total[which[0]] - per_text, 1)[text]
-        p = np.log(np.maximum(word, 1) / rest)
-        backed_off = np.ones(len(words), bool)
-        backed_off[np.append(0, np.cumsum(per_text))[:-1][per_text > 0]] = False
-        known = pair > 0
-        p[backed_off] += np.log(BACKOFF)
-        p[first[known] + 1] = np.log(pair[known] / word[first[known]])
-        n_backed_off = np.bincount(text, backed_off, len(per_text)) - np.bincount(
-            text[first[known]], minlength=len(per_text))
-        sums = np.bincount(text, p, len(per_text))
+        p = np.log(np.maximum(shorter, 1) / rest)
+        missing = np.zeros(len(text), np.int64)  # words that the context had to lose
+        for ends, found in zip(last[1:], longer, strict=True):
+            known = found > 0
+            missing[ends] += 1
+            missing[ends[known]] = 0
+            p[ends[known]] = np.log(found[known] / shorter[ends[known] - 1])
+            shorter = np.zeros(len(text))
+            shorter[ends] = found
+        sums = np.bincount(text, p + missing * np.log(BACKOFF), len(per_text)).astype(float)
+        n_backed_off = np.bincount(text[missing > 0], minlength=len(per_text))
         mean = np.divide(sums, per_text, out=np.zeros(len(sums)), where=per_text > 0)
         return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(per_text, pa.int64()),
                          "n_backed_off": pa.array(n_backed_off.astype(np.int64)),
@@ -106,12 +123,17 @@ def _score(buckets: int) -> Callable:
     return score
 
 
-def backoff_scores(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
-    """(doc_id, n_words, n_backed_off, log_score, mean_log_score), natural logarithms."""
-    docs, n = in_blocks(documents, docs_per_block)
+def backoff_scores(documents: DataFrame, block_bytes: int = BLOCK_BYTES,
+                   order: int = ORDER) -> DataFrame:
+    """(doc_id, n_words, n_backed_off, log_score, mean_log_score), natural logarithms.
+
+    ``order`` is the length of the longest n-grams; ``n_backed_off`` counts words scored with less than
+    the context they have.
+    """
+    docs, n = in_blocks(documents, block_bytes)
     sent = docs.groupBy("block").applyInArrow(
-        _send(n), "bucket int, block int, hashes binary, counts binary")
+        _send(n, order), "bucket int, block int, steps binary, counts binary")
     totals = sent.groupBy("bucket").applyInArrow(_totals, "block int, bucket int, counts binary")
     return docs.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        _score(n), "doc_id long, n_words long, n_backed_off long, log_score double, "
-                   "mean_log_score double")
+        _score(n, order), "doc_id long, n_words long, n_backed_off long, log_score double, "
+                          "mean_log_score double")

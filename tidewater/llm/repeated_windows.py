@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidewater.llm.blocks import DOCS_PER_BLOCK, bucket_limits, in_blocks
+from tidewater.llm.blocks import BLOCK_BYTES, bucket_limits, in_blocks
 from tidewater.llm.hashing import Words, chunks, cover, not_whitespace, text_bytes
 
 WIDTH = 13
@@ -135,9 +135,9 @@ def _per_text(marked: np.ndarray, w: Words) -> np.ndarray:
     return total[w.of_text[1:]] - total[w.of_text[:-1]]
 
 
-def _run(documents: DataFrame, width: int, docs_per_block: int, finish: Callable,
+def _run(documents: DataFrame, width: int, block_bytes: int, finish: Callable,
          schema: str) -> DataFrame:
-    docs, n = in_blocks(documents, docs_per_block)
+    docs, n = in_blocks(documents, block_bytes)
     packed = "bucket int, block int, packed binary"
     sent = docs.groupBy("block").applyInArrow(_send(n, width), packed)
     answers = sent.groupBy("bucket").applyInArrow(_answer, "block int, bucket int, packed binary")
@@ -146,17 +146,17 @@ def _run(documents: DataFrame, width: int, docs_per_block: int, finish: Callable
 
 
 def remove_repeats(documents: DataFrame, width: int = WIDTH,
-                   docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, text, n_words, n_removed): words of windows that a smaller id holds are cut.
 
     Kept words are joined by one space.
     """
-    return _run(documents, width, docs_per_block, _texts,
+    return _run(documents, width, block_bytes, _texts,
                 "doc_id long, text string, n_words long, n_removed long")
 
 
 def repeat_report(documents: DataFrame, width: int = WIDTH,
-                  docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """As ``remove_repeats``, with the SHA-256 of the kept text in its place."""
-    return _run(documents, width, docs_per_block, _digests,
+    return _run(documents, width, block_bytes, _digests,
                 "doc_id long, n_words long, n_removed long, kept_sha256 string")

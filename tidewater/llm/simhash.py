@@ -5,20 +5,25 @@ vote gives the fingerprint's bit.  Long terms tell texts apart, short ones occur
 votes travel in each 64-bit sum, which holds for any text below 2**31 characters.
 
 All of it runs on built-in DataFrame functions.  Defined results: a null or empty text has
-fingerprint 0; equal texts have equal fingerprints; other columns are ignored.
+fingerprint 0; equal texts have equal fingerprints; a document without an id is followed by any other
+such document or by none; other columns are ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.blocks import DOCS_PER_BLOCK, with_block
+from tidewater.llm.blocks import BLOCK_BYTES, with_block
+from tidewater.operators.sequence import ordered_scan
+from tidewater.session import checkpoint_root
 
 BITS = 64
 RADIUS = 3
+BROADCAST_BLOCKS = 1_000_000  # block starts, 12 bytes each; beyond it they are joined by a shuffle
 _PAIR = (1 << 32) + 1  # picks bits j and j + 32 of a hash shifted right by j
 
 
@@ -53,12 +58,12 @@ def likeness(a: Column | str, b: Column | str) -> Column:
         apart * F.lit(3.141592653589793 / BITS))))
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, chosen: int = 3) -> DataFrame:
-    """Pairs (a, b) with a < b of distinct ``fingerprint`` values at most ``radius`` bits apart.
+def _block_tables(fingerprints: DataFrame, radius: int, chosen: int) -> tuple[DataFrame, Callable]:
+    """(fingerprint, t, key) for each table t, and the first table in which a pair meets.
 
     The bits are cut into ``radius + chosen`` blocks.  Two fingerprints within the radius agree in
     at least ``chosen`` of them, so they meet in the table of that choice, whose key is those
-    blocks alone.  Every pair is reported by the first table in which it meets.
+    blocks alone.
     """
     parts = radius + chosen
     edges = [BITS * k // parts for k in range(parts + 1)]
@@ -68,32 +73,63 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, chosen: int
     tables = fingerprints.select("fingerprint").where(f.isNotNull()).distinct().select(
         "fingerprint", F.posexplode(F.array(*[f.bitwiseAND(F.lit(m)) for m in masks]))
         .alias("t", "key"))
-    a = tables.select(F.col("fingerprint").alias("a"), "t", "key")
-    b = tables.select(F.col("fingerprint").alias("b"), "t", "key")
+    return tables, lambda apart: F.coalesce(*[F.when(apart.bitwiseAND(F.lit(m)) == 0, F.lit(i))
+                                              for i, m in enumerate(masks)])
+
+
+def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, chosen: int = 3) -> DataFrame:
+    """Pairs (a, b) with a < b of distinct ``fingerprint`` values at most ``radius`` bits apart.
+
+    Every pair is reported by the first table in which it meets.
+    """
+    tables, first = _block_tables(fingerprints, radius, chosen)
+    a, b = (tables.withColumnRenamed("fingerprint", name) for name in ("a", "b"))
     apart = F.col("a").bitwiseXOR(F.col("b"))
-    first = F.coalesce(*[F.when(apart.bitwiseAND(F.lit(m)) == 0, F.lit(i))
-                         for i, m in enumerate(masks)])
     return a.join(b, ["t", "key"]).where(
-        (F.col("a") < F.col("b")) & (F.bit_count(apart) <= radius) & (F.col("t") == first)) \
+        (F.col("a") < F.col("b")) & (F.bit_count(apart) <= radius) & (F.col("t") == first(apart))) \
         .select("a", "b")
 
 
-def _with_next(documents: DataFrame, docs_per_block: int) -> DataFrame:
+def near_counts(fingerprints: DataFrame, radius: int = RADIUS, chosen: int = 3,
+                per_slot: int = 4096) -> DataFrame:
+    """(fingerprint, n_near): how many other distinct fingerprints are at most ``radius`` bits apart.
+
+    The members of a table's key are packed into arrays, dealt by hash so that none grows beyond
+    about ``per_slot``; every fingerprint is compared with the arrays of its keys, and no row is made
+    for a pair.
+    """
+    checkpoint_root(fingerprints.sparkSession)
+    distinct = fingerprints.select("fingerprint").distinct().checkpoint()
+    slots = -(-distinct.count() // per_slot) or 1
+    tables, first = _block_tables(distinct, radius, chosen)
+    held = tables.groupBy("t", "key", F.pmod(F.xxhash64("fingerprint"), F.lit(slots)).alias("slot")) \
+        .agg(F.collect_list("fingerprint").alias("others"))
+
+    def near(other: Column) -> Column:
+        apart = other.bitwiseXOR(F.col("fingerprint"))
+        return (apart != 0) & (F.bit_count(apart) <= radius) & (first(apart) == F.col("t"))
+
+    return tables.join(held, ["t", "key"]).select(
+        "fingerprint", F.size(F.filter("others", near)).alias("near")).groupBy("fingerprint").agg(
+        F.sum("near").alias("n_near"))
+
+
+def _with_next(documents: DataFrame, block_bytes: int) -> DataFrame:
     """(block, extra, doc_id, text, next_text): each document with the text after it by doc_id.
 
     Blocks of ids are ordered on their own.  The first document of a block also goes to the block
     before it, as an extra row behind the others; the very first goes to the last block.
     """
-    rows, _ = with_block(documents, docs_per_block)
+    checkpoint_root(documents.sparkSession)
+    rows, n = with_block(documents, block_bytes)
     rows = rows.withColumn("text", F.coalesce("text", F.lit("")))
-    firsts = [r[1] for r in sorted(rows.where(F.col("doc_id").isNotNull()).groupBy("block")
-                                   .agg(F.min("doc_id")).collect())]
-    blocks = [r[0] for r in sorted(rows.select("block").distinct().collect())][-len(firsts):]
-    if not firsts:
-        return rows.select("block", F.lit(False).alias("extra"), "doc_id", "text",
-                           F.col("text").alias("next_text"))
-    before = documents.sparkSession.createDataFrame(
-        list(zip(firsts, [blocks[-1], *blocks[:-1]], strict=True)), "first_id long, to_block int")
+    firsts = rows.where(F.col("doc_id").isNotNull()).groupBy("block").agg(
+        F.min("doc_id").alias("first_id")).checkpoint()
+    before = ordered_scan(firsts, [], ["block"], F.floor(F.col("block") / 4096),
+                          lag={"block": "to_block"}).select(
+        "first_id", F.coalesce("to_block", F.lit(n - 1)).alias("to_block"))
+    if n <= BROADCAST_BLOCKS:
+        before = F.broadcast(before)
     places = F.array_compact(F.array(
         F.struct("block", F.lit(False).alias("extra")),
         F.when(F.col("to_block").isNotNull(),
@@ -104,15 +140,15 @@ def _with_next(documents: DataFrame, docs_per_block: int) -> DataFrame:
     return laid.withColumn("next_text", F.lead("text").over(order))
 
 
-def edit_report(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+def edit_report(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """How well fingerprints tell an edited text from another text, for every document.
 
     The edited text has its last quarter replaced by as much of the start of the next document by
     doc_id (after the last comes the first).  Columns: doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint (16 hex digits), near_edited and near_next (likeness to the edited text and
-    to the next document).
+    to the next document), n_near (other fingerprints of the corpus within ``RADIUS`` bits).
     """
-    rows = _with_next(documents, docs_per_block)
+    rows = _with_next(documents, block_bytes)
     quarter = F.floor(F.char_length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - quarter),
                       F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), quarter))
@@ -129,8 +165,10 @@ def edit_report(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK) -> D
     order = Window.partitionBy("block").orderBy("extra", "doc_id")
     both = facts.join(prints, ["block", "pair"]).withColumn("next", F.lead("own").over(order))
     hexed = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return both.where(~F.col("extra")).select(
-        "doc_id", "n_chars", "edited_sha256", hexed("own").alias("fingerprint"),
-        hexed("changed").alias("edited_fingerprint"),
+    report = both.where(~F.col("extra")).select(
+        "doc_id", "n_chars", "edited_sha256", F.col("own").alias("fingerprint"), "changed",
         likeness("own", "changed").alias("near_edited"),
-        likeness("own", F.coalesce("next", "own")).alias("near_next"))
+        likeness("own", F.coalesce("next", "own")).alias("near_next")).checkpoint()
+    return report.join(near_counts(report), "fingerprint").select(
+        "doc_id", "n_chars", "edited_sha256", hexed("fingerprint").alias("fingerprint"),
+        hexed("changed").alias("edited_fingerprint"), "near_edited", "near_next", "n_near")

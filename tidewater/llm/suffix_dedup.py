@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.blocks import DOCS_PER_BLOCK, bucket_limits, in_blocks
+from tidewater.llm.blocks import BLOCK_BYTES, bucket_limits, in_blocks
 from tidewater.llm.hashing import cover, mix, prefix_sums, range_hash, text_bytes
 
 LENGTH = 200
@@ -320,9 +320,9 @@ def _texts(docs: pa.Table, r: Runs, removed: np.ndarray) -> pa.Table:
                      "n_removed": pa.array(n, pa.int64())})
 
 
-def _run(documents: DataFrame, docs_per_block: int, common: int, finish: Callable, schema: str,
+def _run(documents: DataFrame, block_bytes: int, common: int, finish: Callable, schema: str,
          *carry: str) -> DataFrame:
-    docs, n = in_blocks(documents, docs_per_block, *carry)
+    docs, n = in_blocks(documents, block_bytes, *carry)
     sent = docs.groupBy("block").applyInArrow(
         _send_runs(n), "bucket int, block int, grams binary, texts binary, twice binary")
     verdicts = sent.groupBy("bucket").applyInArrow(
@@ -336,20 +336,20 @@ def _run(documents: DataFrame, docs_per_block: int, common: int, finish: Callabl
         .applyInArrow(_cut(n, finish), schema)
 
 
-def span_report(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK,
+def span_report(documents: DataFrame, block_bytes: int = BLOCK_BYTES,
                 common: int = COMMON) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every text."""
-    return _run(documents, docs_per_block, common, _digests,
+    return _run(documents, block_bytes, common, _digests,
                 "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def cut_texts(documents: DataFrame, docs_per_block: int = DOCS_PER_BLOCK,
+def cut_texts(documents: DataFrame, block_bytes: int = BLOCK_BYTES,
               common: int = COMMON) -> DataFrame:
     """The documents with repeated strings cut from ``text``, and ``n_removed``, the bytes cut."""
     others = [c for c in documents.columns if c not in ("text", "n_removed")]
     rows = documents.select("doc_id", "text", F.struct(*others).alias("row"))
     kind = rows.schema["row"].dataType.simpleString()
-    cut = _run(rows, docs_per_block, common, _texts,
+    cut = _run(rows, block_bytes, common, _texts,
                f"row {kind}, text string, n_removed long", "row")
     return cut.select(*[F.col("text" if c == "text" else f"row.`{c}`") for c in documents.columns
                         if c != "n_removed"], "n_removed")
