@@ -6,7 +6,8 @@ count(w) / all words, and a word that no other document has counts once.  Counts
 ``ORDER`` words are taken over the whole corpus less the document scored: otherwise each of its n-grams
 would be known and nothing would back off.  The count tables are partitioned by n-gram hash.  Blocks
 of documents join them on (hash bucket, block), with their distinct n-grams packed into arrays, and
-the word scores are summed per document.
+the word scores are summed per document.  Hashes have 56 bits: among n different n-grams, one that no
+other document has is taken for known with a chance of n / 2**56.
 
 Words are runs of ASCII letters and digits and of anything beyond ASCII, lower-cased in ASCII.
 Defined results: a null or empty text has no words, log_score 0 and a null mean; repeated rows
@@ -27,6 +28,7 @@ from tidewater.llm.hashing import Words, chunks, letters_and_digits, lower_ascii
 
 BACKOFF = 0.4
 ORDER = 3
+HASH_BITS = ~np.uint64(0xFF)  # the upper 56 bits of an n-gram's hash are kept
 ALL_WORDS = np.zeros(1, np.uint64)  # the entry that carries the number of words
 
 
@@ -42,7 +44,7 @@ def _grams(docs: pa.Table, order: int) -> tuple[np.ndarray, list[np.ndarray], li
         counts.append(w.counts())
         for n in range(order):
             start, h = w.ngrams(n + 1)
-            hashes[n].append(h)
+            hashes[n].append(h & HASH_BITS)
             last[n].append(start + seen + n)
         seen += len(w.hash)
     return np.concatenate(counts), [np.concatenate(x) for x in hashes], \
