@@ -30,8 +30,9 @@ def _leaf(*values):
     return sha(*["-" if t is None else f"{len(t.encode())}:{t}" for t in texts])
 
 
-@pytest.mark.parametrize("arity", [2, 3])
-def test_roots_and_proofs(spark, arity):
+@pytest.mark.parametrize("arity, run", [(2, 256), (3, 256), (2, 4), (3, 2)])
+def test_roots_and_proofs(spark, monkeypatch, arity, run):
+    monkeypatch.setattr(manifest, "RUN", run)
     rows = [(k * 7 % 50, f"text é {k}", ("en", "de", "fr")[k % 7 % 3], "web", k, "x", k)
             for k in range(41)]
     rows += [(60, None, None, None, None, "x", 1), (61, "", "one", "-", 0, None, 2),
@@ -75,3 +76,16 @@ def test_no_documents(spark):
     assert manifest.manifest(spark.createDataFrame([], SCHEMA)).count() == 0
     one = manifest.manifest(spark.createDataFrame([(1, "t", "en", "web", 1, None, 0)], SCHEMA))
     assert [(r.leaf == r.subroot == r.root, r.proof) for r in one.collect()] == [(True, [])]
+
+
+def test_jobs_do_not_follow_the_levels_of_the_tree(spark):
+    def jobs(rows):
+        docs = spark.range(rows).selectExpr("id as doc_id", "'t' as text", "'en' as lang",
+                                            "'web' as source", "1L as n_chars")
+        spark.sparkContext.setJobGroup(f"manifest of {rows}", "")
+        try:
+            assert manifest.manifest(docs).count() == rows
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"manifest of {rows}"))
+    assert jobs(2000) <= jobs(3) + 12  # nine levels more

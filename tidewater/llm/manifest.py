@@ -1,10 +1,9 @@
 """Merkle manifest of a dataset: one root digest, and a proof for every row.
 
 Rows are the leaves of one tree per language, in the order of their ids; the trees' roots are the
-leaves of a last tree.  Level by level, each node meets the other nodes of its parent by equijoins
-on computed positions, and the first child emits the parent.  Proofs are then put together from the
-top down, so each level moves its own nodes only.  A row can later be checked against the root with
-its proof alone.
+leaves of a last tree.  Neighbours meet in runs of up to ``RUN`` nodes, which build several levels at
+once and hand on one node each, so even billions of rows need few passes.  Proofs are then put together
+from the top down.  A row can later be checked against the root with its proof alone.
 
 Digests are SHA-256 and hashed as lowercase hex text.  A node without siblings has a parent of its
 own until one node is left; a single leaf is its own root.
@@ -16,8 +15,6 @@ null one; an empty table gives no rows; columns not named as carried are ignored
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +22,7 @@ from tidewater.session import checkpoint_root
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 2
+RUN = 256  # the carried columns of so many rows lie together
 STEP = "struct<before: binary, after: binary>"
 
 
@@ -51,66 +49,79 @@ def _placed(rows: DataFrame, *order: str) -> DataFrame:
 
     Rows are sorted in ranges and counted per range, so no tree has to fit in one task.
     """
-    ranges = rows.repartitionByRange("tree", *order).withColumn("part", F.spark_partition_id()) \
-        .checkpoint()
-    counts = ranges.groupBy("tree", "part").agg(F.count("*").alias("n"))
+    # The upper bits of the id number the range, the lower 33 the row in it.
+    ranges = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order).withColumn(
+        "at", F.monotonically_increasing_id()).withColumn("part", F.shiftright("at", 33)).checkpoint()
+    counts = ranges.groupBy("tree", "part").agg(F.count("*").alias("n"), F.min("at").alias("least"))
     tree = Window.partitionBy("tree")
     before = tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("tree", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"),
+    starts = counts.select("tree", "part", (F.coalesce(F.sum("n").over(before), F.lit(0))
+                                            - F.col("least")).alias("shift"),
                            F.sum("n").over(tree).alias("width"))
-    at = F.row_number().over(Window.partitionBy("tree", "part").orderBy(*order)) - 1
-    return ranges.withColumn("at", at).join(starts, ["tree", "part"]).withColumn(
-        "place", F.col("first") + F.col("at")).drop("part", "first", "at")
-
-
-def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
-    """Each node with the digests of its parent's other children before and after it."""
-    slot = F.col("place") % arity
-    joined = nodes
-    for shift in range(1, arity):
-        other = (F.col("place").bitwiseXOR(F.lit(1)) if arity == 2 else
-                 F.col("place") - slot + (slot + shift) % arity)
-        sibling = nodes.select("tree", F.col("place").alias(f"place_{shift}"),
-                               F.col("node").alias(f"node_{shift}"))
-        joined = joined.withColumn(f"place_{shift}", other).join(
-            sibling, ["tree", f"place_{shift}"], "left")
-    empty = F.lit(b"")
-    # A sibling at a distance of ``shift`` comes after the node, unless the count wrapped around.
-    wraps = lambda shift: slot + shift >= arity
-    after = [F.when(~wraps(k), F.coalesce(f"node_{k}", empty)).otherwise(empty)
-             for k in range(1, arity)]
-    before = [F.when(wraps(k), F.coalesce(f"node_{k}", empty)).otherwise(empty)
-              for k in range(1, arity)]
-    return joined.select(*nodes.columns, F.concat(*before).alias("before"),
-                         F.concat(*after).alias("after"))
-
-
-def _grow(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
-    """(tree, root) of all trees, and the leaves with their proofs."""
-    nodes = leaves
-    left = leaves.agg(F.max("width")).first()[0] or 0
-    roots, levels = [nodes.where("width = 1").select("tree", "node")], []
-    while left > 1:
-        level = _with_siblings(nodes.where("width > 1"), arity).checkpoint()
-        levels.append(level)
-        nodes = level.where(F.col("place") % arity == 0).select(
-            "tree", F.expr(f"place div {arity}").alias("place"),
-            F.ceil(F.col("width") / arity).alias("width"), digest("node", "after").alias("node"))
-        roots.append(nodes.where("width = 1").select("tree", "node"))
-        left = -(-left // arity)
-    none = F.array().cast(f"array<{STEP}>")
-    proven = None
-    for level in reversed(levels):
-        below = level.withColumn("proof", F.array(F.struct("before", "after"))).drop("before", "after")
-        if proven is not None:
-            above = proven.select("tree", F.col("place").alias("parent"), F.col("proof").alias("rest"))
-            below = below.withColumn("parent", F.expr(f"place div {arity}")).join(
-                above, ["tree", "parent"], "left").withColumn(
-                "proof", F.concat("proof", F.coalesce("rest", none))).drop("parent", "rest")
-        proven = below
-    alone = leaves.where("width = 1").withColumn("proof", none)
-    return (reduce(DataFrame.unionByName, roots).withColumnRenamed("node", "root"),
-            alone if proven is None else proven.unionByName(alone))
+    return ranges.join(starts, ["tree", "part"]).withColumn(
+        "place", F.col("at") + F.col("shift")).drop("part", "at", "shift")
+
+
+def _parents(level: Column, arity: int) -> Column:
+    others = lambda k: [F.coalesce(F.get(level, k * arity + n), F.lit(b"")) for n in range(1, arity)]
+    firsts = F.filter(level, lambda _, k: k % arity == 0)
+    return F.transform(firsts, lambda node, k: digest(node, *others(k)))
+
+
+def _siblings(levels: Column, place: Column, arity: int) -> Column:
+    """For each level but the last, the other children of the parent on the way up from a place."""
+    def step(level: Column, height: Column) -> Column:
+        at = F.floor(place / F.pow(F.lit(arity), height)).cast("int")
+        child = lambda n: F.coalesce(F.get(level, at - at % arity + n), F.lit(b""))
+        pick = lambda wanted, n: F.when(wanted, child(n)).otherwise(F.lit(b""))
+        return F.struct(F.concat(*[pick(at % arity > n, n) for n in range(arity - 1)]).alias("before"),
+                        F.concat(*[pick(at % arity < n, n) for n in range(1, arity)]).alias("after"))
+    return F.transform(F.slice(levels, 1, F.size(levels) - 1), step)
+
+
+def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
+    """The runs of neighbours on the way up, and (tree, place, node) of all roots.
+
+    A run has the ``levels`` of the tree over its members, which end with one node.  Those nodes are
+    the members of the next runs.
+    """
+    height = 1
+    while arity ** (height + 1) <= RUN:
+        height += 1
+    size = arity ** height
+    # A tree that is narrower than a run ends with its root.
+    steps = sum((F.col("width") > arity ** k).cast("int") for k in range(height))
+    runs, left = [], None
+    while left is None or left > 1:
+        members = F.array_sort(F.collect_list(F.struct("place", "node", "carried")),
+                               lambda a, b: (a["place"] - b["place"]).cast("int"))
+        run = nodes.groupBy("tree", "width", F.expr(f"place div {size}").alias("run")).agg(
+            members.alias("members")).select(
+            "tree", F.col("run").alias("place"), F.ceil(F.col("width") / size).alias("width"), "members",
+            F.aggregate(F.array_repeat(F.lit(0), steps), F.array("members.node"),
+                        lambda levels, _: F.concat(levels, F.array(_parents(
+                            F.element_at(levels, -1), arity)))).alias("levels")).checkpoint()
+        runs.append(run)
+        nodes = run.select("tree", "place", "width", F.element_at("levels", -1)[0].alias("node"),
+                           F.lit(None).alias("carried"))
+        left = -(-left // size) if left else run.agg(F.max("width")).first()[0] or 0
+    return runs, nodes.select("tree", "place", "node")
+
+
+def _descend(runs: list[DataFrame], roots: DataFrame, arity: int) -> DataFrame:
+    """(tree, place, node, carried, top, proof) of the lowest runs' members.
+
+    ``roots`` has (tree, place, top, proof), where the proof leads on from the root of the tree.
+    """
+    above = roots
+    for run in reversed(runs):
+        proven = F.transform("members", lambda member, k: F.struct(
+            member["place"].alias("place"), member["node"].alias("node"),
+            member["carried"].alias("carried"),
+            F.concat(_siblings(F.col("levels"), k, arity), F.col("proof")).alias("proof")))
+        above = run.join(above.select("tree", "place", "top", "proof"), ["tree", "place"]).select(
+            "tree", "top", F.inline(proven))
+    return above
 
 
 def manifest(documents: DataFrame, *carried: str, arity: int = ARITY) -> DataFrame:
@@ -124,16 +135,16 @@ def manifest(documents: DataFrame, *carried: str, arity: int = ARITY) -> DataFra
     tree = F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit("-"))
     rows = documents.select(tree.alias("tree"), "doc_id", leaf(*map(F.col, FIELDS)).alias("node"),
                             F.struct("doc_id", *carried).alias("carried")).checkpoint()
-    subroots, leaves = _grow(_placed(rows, "doc_id", "node").checkpoint(), arity)
-    languages = subroots.select(F.lit("all").alias("tree"), F.col("tree").alias("language"),
-                                F.col("root").alias("node"))
-    top, languages = _grow(_placed(languages, "language").checkpoint(), arity)
-    upper = languages.join(top, "tree").select(
-        F.col("language").alias("tree"), F.col("node").alias("subroot"), "root",
-        F.col("proof").alias("upper"))
-    return leaves.join(upper, "tree").select(
-        "doc_id", *[F.col("carried")[c].alias(c) for c in carried], F.col("node").alias("leaf"),
-        "subroot", "root", F.concat("proof", "upper").alias("proof"))
+    leaves, subroots = _climb(_placed(rows, "doc_id", "node"), arity)
+    languages, root = _climb(_placed(subroots.select(
+        F.lit("all").alias("tree"), F.col("tree").alias("carried"), "node"), "carried"), arity)
+    none = F.array().cast(f"array<{STEP}>")
+    upper = _descend(languages, root.select("tree", "place", F.col("node").alias("top"),
+                                            none.alias("proof")), arity)
+    rows = _descend(leaves, upper.select(
+        F.col("carried").alias("tree"), F.lit(0).cast("long").alias("place"),
+        F.struct(F.col("node").alias("subroot"), F.col("top").alias("root")).alias("top"), "proof"), arity)
+    return rows.select("carried.*", F.col("node").alias("leaf"), "top.*", "proof")
 
 
 def check_rows(documents: DataFrame, seen: str, arity: int = ARITY) -> DataFrame:
