@@ -5,6 +5,7 @@ import math
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -152,6 +153,21 @@ def test_backoff_scores(docs, per_block, order):
         assert r.n_backed_off == sum(len(g) > 1 and not n[g] for g in grams)
 
 
+def test_scoring_a_block_takes_little_memory():
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(20000)}" for _ in range(1000)) for _ in range(700)]  # 4 MB
+    block = pa.table({"doc_id": range(700), "text": texts, "block": pa.array([0] * 700, pa.int32())})
+    answers = backoff_scores._totals(backoff_scores._send(1, 3)(block))
+    tracemalloc.start()
+    try:
+        scores = backoff_scores._score(1, 3)(block, answers)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scores.num_rows == 700
+    assert peak < 25 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("per_block", [6 << 20, 600])
 def test_edit_report(docs, per_block):
     ids = sorted(TEXTS)
