@@ -1,6 +1,7 @@
 """Recommendations over made-up tastes: each group of people goes to its own group of places."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -53,3 +54,12 @@ def test_recommendations_are_new_open_and_ranked(town):
 def test_no_reviews_give_no_recommendations(spark):
     empty = spark.createDataFrame([], "user_id string, business_id string, stars double, is_open long")
     assert business_recommendations(empty, empty, empty).count() == 0
+
+
+def test_visits_are_not_shuffled_with_the_traits_of_related_places(spark):
+    rows = [(f"u{k}", f"b{n}", 4.0, 1) for k in range(6) for n in range(k, k + 3)]
+    seen = spark.createDataFrame(rows, "user_id string, business_id string, stars double, is_open long")
+    plan = business_recommendations(seen, seen, seen)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved and not [m for m in moved if "user" in m and "offers#" in m]

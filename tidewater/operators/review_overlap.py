@@ -15,21 +15,23 @@ PER_SLOT = 256
 
 
 def shared_reviewers(review: DataFrame, per_slot: int = PER_SLOT) -> DataFrame:
-    """(a, b, shared) for businesses a < b with common reviewers."""
+    """(a, b, n_a, n_b, shared) for businesses a < b with common reviewers, and the reviewers of each."""
     visits = review.where("user_id is not null and business_id is not null").select(
         "user_id", "business_id").distinct()
+    # Sizes join the visits, as there are far fewer of them than pairs.
+    visits = visits.join(visits.groupBy("business_id").agg(F.count("*").alias("n")), "business_id")
     slots = visits.groupBy("user_id").agg(F.ceil(F.count("*") / per_slot).cast("int").alias("slots")) \
         .where("slots > 1")
     placed = visits.join(slots, "user_id", "left").withColumn(
         "slots", F.coalesce("slots", F.lit(1))).withColumn(
         "slot", F.pmod(F.xxhash64("business_id"), F.col("slots")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("other")
-    left = placed.select("user_id", F.col("business_id").alias("a"), F.col("slot").alias("i"),
-                         other).withColumnRenamed("other", "j")
-    right = placed.select("user_id", F.col("business_id").alias("b"), F.col("slot").alias("j"),
-                          other).withColumnRenamed("other", "i")
-    return left.join(right, ["user_id", "i", "j"]).where("a < b").groupBy("a", "b").agg(
-        F.count("*").alias("shared"))
+    left = placed.select("user_id", F.col("business_id").alias("a"), F.col("n").alias("n_a"),
+                         F.col("slot").alias("i"), other).withColumnRenamed("other", "j")
+    right = placed.select("user_id", F.col("business_id").alias("b"), F.col("n").alias("n_b"),
+                          F.col("slot").alias("j"), other).withColumnRenamed("other", "i")
+    return left.join(right, ["user_id", "i", "j"]).where("a < b").groupBy(
+        "a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
 
 
 def business_also_reviewed(review: DataFrame, top: int = 10, per_slot: int = PER_SLOT) -> DataFrame:
@@ -37,11 +39,7 @@ def business_also_reviewed(review: DataFrame, top: int = 10, per_slot: int = PER
 
     Ties go to more common reviewers, then to the smaller id.
     """
-    pairs = shared_reviewers(review, per_slot)
-    sizes = review.where("user_id is not null").groupBy("business_id").agg(
-        F.countDistinct("user_id").alias("reviewers"))
-    of = lambda side: sizes.select(F.col("business_id").alias(side), F.col("reviewers").alias(f"n_{side}"))
-    rated = pairs.join(of("a"), "a").join(of("b"), "b").withColumn(
+    rated = shared_reviewers(review, per_slot).withColumn(
         "overlap", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared")))
     pair = lambda one, other: F.struct(F.col(one).alias("business_id"),
                                        F.col(other).alias("other_business_id"))
