@@ -224,6 +224,34 @@ def test_landing_pairs_equal_a_batch_join_in_any_arrival_order(spark, scratch, d
                                                                  key=repr)
 
 
+def test_landing_batches_send_no_table_through_the_driver(spark, scratch, monkeypatch):
+    plans = []
+    for name in ("_pair", "_unseen"):
+        def keep(*sides, made=getattr(enrichment, name)):
+            joined = made(*sides)
+            plans.append(joined._jdf.queryExecution().executedPlan().toString())
+            return joined
+        monkeypatch.setattr(enrichment, name, keep)
+    batch = spark.createDataFrame([("device", 1, 5, "m", None, None), ("subscription", 1, 6, None, "Basic",
+                                                                       "Active")],
+                                  "side string, user_id long, dt_current_timestamp long, model string, "
+                                  "plan string, status string")
+    columns = {c: F.lit(None).cast("string") for c in {*enrichment.DEVICE_KEY, *enrichment.SUBSCRIPTION_KEY}
+               - {*batch.columns}}
+    enrichment._landing_batch(f"{scratch}/out", f"{scratch}/seen", "ck")(batch.withColumns(columns), 0)
+    assert len(plans) == 4 and not [p for p in plans if "Broadcast" in p]
+    assert enrichment.read_landing_pairs(spark, f"{scratch}/out").count() == 1
+
+
+def test_one_file_of_any_store_is_a_stream(spark, scratch):
+    spark.range(5).coalesce(1).write.parquet(f"{scratch}/table")
+    (name,) = [f for f in os.listdir(f"{scratch}/table") if f.endswith(".parquet")]
+    rows = file_stream(spark, f"file://{scratch}/table/{name}", spark.range(1).schema)
+    rows.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(
+        availableNow=True).start(f"{scratch}/out").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 5
+
+
 def test_kafka_columns_map_to_the_envelope_and_back(spark):
     from tidewater.streaming.sources import envelope_from_kafka, kafka_from_envelope
     # Rows shaped like Spark's Kafka source, made up for the test.

@@ -6,7 +6,8 @@
 * ``landing_enrich``: device and subscription landing rows arrive as two streams.  The distinct
   rows seen so far are kept in buckets of users.  Each batch pairs its new rows with those of its own
   users' buckets, so files may land in any order and however late.  All a batch writes lies in folders
-  of its own number, which a batch that runs again replaces.
+  of its own number, which a batch that runs again replaces.  Both sides of its joins are shuffled: sent
+  to every task, they would pass through the driver in each batch.
 """
 
 from __future__ import annotations
@@ -39,13 +40,19 @@ def review_enrich(reviews: DataFrame, business: DataFrame, reviewer: DataFrame,
 def _pair(subscriptions: DataFrame, devices: DataFrame) -> DataFrame:
     owned = devices.select("user_id", "model",
                            F.timestamp_millis("dt_current_timestamp").alias("device_time"))
-    return subscriptions.join(owned, "user_id").select(
+    return subscriptions.join(owned.hint("merge"), "user_id").select(
         "user_id", "plan", plan_price("plan").alias("price"),
         plan_importance("plan").alias("importance"), "status", "model",
         F.timestamp_millis("dt_current_timestamp").alias("subscription_time"), "device_time",
         F.current_timestamp().alias("event_time"))
 
 
+def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that were not seen before; null values are equal."""
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rows.columns]
+    return rows.distinct().alias("new").join(seen.alias("old").hint("merge"), same, "left_anti")
+
+
 def _landing_batch(out_path: str, seen_path: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, name = batch.sparkSession, batch_name(checkpoint, batch_id)
@@ -58,10 +65,9 @@ def _landing_batch(out_path: str, seen_path: str, checkpoint: str):
             folder = f"{seen_path}/{side}"
             seen = read_spans(spark, folder, rows.schema, spans)
             before[side] = seen.where(F.col("batch") != name).select(*key)
-            write_batch(rows.subtract(before[side]).select("*", bucket).repartition("span"), folder,
+            write_batch(_unseen(rows, before[side]).select("*", bucket).repartition("span"), folder,
                         name)
-            new[side] = read_spans(spark, folder, rows.schema, spans).where(
-                F.col("batch") == name).select(*key)
+            new[side] = read_spans(spark, folder, rows.schema, spans, name).select(*key)
         pairs = _pair(new["subscription"], before["device"].unionByName(new["device"])).unionByName(
             _pair(before["subscription"], new["device"]))
         pairs.write.mode("overwrite").parquet(f"{out_path}/batch={name}")

@@ -11,8 +11,11 @@ from pyspark.sql import types as T
 from tidewater.sources.tables import ENVELOPE_SCHEMA, TABLE_SCHEMAS, table_path
 
 
-def _is_local_file(path: str) -> bool:
-    return "://" not in path and os.path.isfile(path)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file, in any store that the session can read."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(hpath) and store.getFileStatus(hpath).isFile()
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -21,7 +24,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_local_file(path):
+    if _is_file(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)

@@ -44,9 +44,9 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def read_spans(spark: SparkSession, path: str, schema: T.StructType,
-               spans: Iterable[int]) -> DataFrame:
-    """The rows of these spans, and their ``batch``; no other folder is listed."""
-    folders = [f"{path}/span={s}" for s in sorted(spans)]
+               spans: Iterable[int], batch: str | None = None) -> DataFrame:
+    """The rows of these spans (of one batch, if named), and their ``batch``; no other folder is listed."""
+    folders = [f"{path}/span={s}" + (f"/batch={batch}" if batch else "") for s in sorted(spans)]
     there = [f for f in folders if path_exists(spark, f)]
     full = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
     if not there:
